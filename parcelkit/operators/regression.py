@@ -24,16 +24,22 @@ Tweedie (log link)
 from __future__ import annotations
 
 import itertools
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelkit.operators.features import monomial_expr, monomials
 
+# The per-task functions below are shipped with each job by value, so executors
+# run them without parcelkit being installed on their Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Monomial = tuple[str, ...]
 
 # Relative singular-value cut-off that decides which design directions are dependent.
