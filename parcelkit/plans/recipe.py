@@ -286,3 +286,40 @@ ACQUIRED_SQL = (
     + " ".join(f"LEFT JOIN {name} ON pp.{code} = {name}.{code}" for name, (code, _) in LOOKUPS.items())
     + " WHERE pp.latitude IS NOT NULL AND NOT isnan(pp.latitude)"
 )
+
+
+def jdbc_acquire(
+    spark: SparkSession,
+    url: str,
+    user: str,
+    password: str,
+    year: str = SALE_YEAR,
+    partitions: int = 8,
+    driver: str | None = None,
+) -> DataFrame:
+    """The acquired table read straight from a relational database holding the nine tables.
+
+    Address and credentials are arguments, never stored with the job.  The
+    parcel and sale tables are read in ``partitions`` parallel ranges of
+    parcelid (together covering every row once); the lookups in one read
+    each.  The year filter is a DataFrame predicate that Spark pushes into the
+    database query as a compiled, escaped comparison; no value is pasted into
+    query text.
+    """
+    from parcelkit.sources.tables import SALE_SCHEMA, PROPERTY_SCHEMA, lookup_schema, nan_to_null
+    from parcelkit.sources.text import bounds_of, cast_to, read_jdbc_table
+
+    props = {"user": user, "password": password}
+    if driver:
+        props["driver"] = driver
+
+    def ranged(table: str, schema) -> DataFrame:
+        whole = read_jdbc_table(spark, url, table, props)
+        b = bounds_of(whole, "parcelid")
+        df = read_jdbc_table(spark, url, table, props, "parcelid", b, partitions) if b else whole
+        return nan_to_null(cast_to(df, schema))
+
+    properties = ranged("properties_2017", PROPERTY_SCHEMA)
+    sales = ranged("predictions_2017", SALE_SCHEMA)
+    lookups = {name: cast_to(read_jdbc_table(spark, url, name, props), lookup_schema(name)) for name in LOOKUPS}
+    return acquire(properties, sales, lookups, year)

@@ -1,10 +1,10 @@
 """Whole-table snapshots and published tables on a shared file system.
 
-A snapshot counts only when Spark's job commit has written its ``_SUCCESS``
+A table counts only when Spark's job commit has written its ``_SUCCESS``
 marker, so a run stopped part way leaves nothing that a later run would
-trust.  Published tables go one step further: every write goes to a new
-version folder and readers take the newest complete one, so a stopped write
-leaves the previous complete table in place.
+trust.  Every write goes to a new version folder and readers take the newest
+complete one, so a stopped write leaves the previous complete table in place,
+and no write ever removes an existing folder.
 """
 
 from __future__ import annotations
@@ -42,26 +42,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write a table as a whole; it counts as complete only after the job commit."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def cached_table(
-    spark: SparkSession, path: str, build: Callable[[], DataFrame], schema: T.StructType | None = None
+    spark: SparkSession, root: str, build: Callable[[], DataFrame], schema: T.StructType | None = None
 ) -> DataFrame:
-    """Rows of the complete snapshot at ``path``; without one, build it, write it and read it back.
+    """Rows of the complete snapshot below ``root``; without one, build it, write it and read it back.
 
-    The snapshot never expires: while it is complete, ``build`` is not called
-    and its sources are not read.
+    The snapshot never expires: while a complete version exists, ``build`` is
+    not called and its sources are not read.  A write stopped part way leaves
+    a version without ``_SUCCESS``, which is never read, so the next run
+    builds a new one.
     """
-    if not is_complete(spark, path):
-        write_snapshot(build(), path)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    if latest_version(spark, root) is None:
+        publish_table(build(), root)
+    return read_published(spark, root, schema)
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -80,7 +76,7 @@ def publish_table(df: DataFrame, root: str, partition_by: list[str] | None = Non
     Readers of :func:`read_published` see either the previous complete version
     or this one, never a partial write.
     """
-    path = f"{root.rstrip('/')}/{_new_version()}"
+    path = f"{root.rstrip('/')}/{new_version()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
