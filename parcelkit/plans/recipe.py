@@ -323,3 +323,68 @@ def jdbc_acquire(
     sales = ranged("predictions_2017", SALE_SCHEMA)
     lookups = {name: cast_to(read_jdbc_table(spark, url, name, props), lookup_schema(name)) for name in LOOKUPS}
     return acquire(properties, sales, lookups, year)
+
+
+def _clean_sql() -> str:
+    """The clean table in plain SQL (DuckDB dialect), over the source tables as views.
+
+    Which columns survive the sparsity rule depends on the data, so the SQL
+    computes a kept flag per judged column from counts and applies the row
+    rule and the final completeness rule only to kept columns.
+    """
+    acquired = [c for c, _ in ACQUIRED_COLUMNS]
+    judged = [c for c in acquired if c not in PREPARE_DROP and c != "parcelid"]
+    land_use = ", ".join(str(v) for v in SINGLE_UNIT_LAND_USE)
+    counts = ", ".join(f"count({c}) AS n_{c}" for c in judged)
+    kept = ", ".join(f"(n_{c} >= round_even(0.3 * n, 0)) AS k_{c}" for c in judged)
+    n_kept = " + ".join(f"k_{c}::INT" for c in judged)
+    present = " + ".join(f"(k_{c} AND {c} IS NOT NULL)::INT" for c in judged)
+    fills = {
+        "garagecarcnt": "coalesce(garagecarcnt, 0)",
+        "airconditioningtypeid": "coalesce(airconditioningtypeid, 5)",
+        "airconditioningdesc": "coalesce(airconditioningdesc, 'None')",
+        "heatingorsystemtypeid": "coalesce(heatingorsystemtypeid, 24)",
+        "heatingorsystemdesc": "coalesce(heatingorsystemdesc, 'Yes')",
+        "structuretaxvaluedollarcnt": "coalesce(structuretaxvaluedollarcnt, taxvaluedollarcnt - landtaxvaluedollarcnt)",
+    }
+    filled = ", ".join(f"{fills.get(c, c)} AS {c}" for c in judged)
+    county = "CASE fips " + " ".join(f"WHEN {k} THEN '{v}'" for k, v in COUNTY_NAMES.items()) + " END"
+    text = "CAST(rawcensustractandblock AS VARCHAR)"
+    padded = f"CASE WHEN length({text}) >= 18 THEN {text} ELSE rpad({text}, 18, '0') END"
+    complete = " AND ".join(f"(NOT k_{c} OR {c} IS NOT NULL)" for c in judged if c != "fips")
+    repaired = (
+        "CASE WHEN roomcnt < bathroomcnt + bedroomcnt THEN bedroomcnt + round_even(bathroomcnt, 0) ELSE roomcnt END"
+    )
+    out = {
+        "parcelid": "parcelid", "yearbuilt": "yearbuilt", "age": f"{AS_OF_YEAR} - yearbuilt",
+        "old_home": f"{AS_OF_YEAR} - yearbuilt > {OLD_HOME_AGE}", "bathroomcnt": "bathroomcnt",
+        "bedroomcnt": "bedroomcnt", "roomcnt": "roomcnt", "garagecarcnt": "garagecarcnt",
+        "has_garage": "garagecarcnt > 0", "calculatedfinishedsquarefeet": "calculatedfinishedsquarefeet",
+        "latitude": "latitude", "longitude": "longitude", "county": "county",
+        "regionidzip": "CAST(regionidzip AS BIGINT)", "rtb_tract": "rtb_tract",
+        "propertylandusedesc": "propertylandusedesc", "airconditioningdesc": "airconditioningdesc",
+        "heatingorsystemdesc": "heatingorsystemdesc", "taxvaluedollarcnt": "taxvaluedollarcnt",
+        "structuretaxvaluedollarcnt": "structuretaxvaluedollarcnt", "landtaxvaluedollarcnt": "landtaxvaluedollarcnt",
+        "taxamount": "taxamount", "logerror": "logerror",
+        "trx_month": "CAST(substr(transactiondate, 6, 2) AS BIGINT)", "trx_date": "substr(transactiondate, 6, 5)",
+        "transactiondate": "transactiondate",
+    }
+    final = ", ".join(f"{expr} AS {name}" for name, expr in out.items())
+    return (
+        f"WITH acq AS ({ACQUIRED_SQL}), "
+        f"f1 AS (SELECT * FROM acq WHERE (unitcnt IS NULL OR unitcnt = 1) AND propertylandusetypeid IN ({land_use})), "
+        f"cnt AS (SELECT count(*) AS n, {counts} FROM f1), "
+        f"kf AS (SELECT *, {kept} FROM cnt), "
+        f"kn AS (SELECT *, {n_kept} AS n_kept FROM kf), "
+        f"f3 AS (SELECT f1.*, kn.* FROM f1, kn WHERE {present} >= round_even(0.75 * n_kept, 0)), "
+        f"f4 AS (SELECT parcelid, {filled}, {', '.join('k_' + c for c in judged)} FROM f3), "
+        f"f5 AS (SELECT *, {county} AS county, CAST(substr({padded}, 5, 7) AS DOUBLE) AS rtb_tract FROM f4), "
+        f"f6 AS (SELECT * FROM f5 WHERE regionidzip IS NOT NULL AND regionidzip < {ZIP_LIMIT} "
+        f"AND {complete} AND county IS NOT NULL AND rtb_tract IS NOT NULL), "
+        f"f7 AS (SELECT * REPLACE ({repaired} AS roomcnt) FROM f6) "
+        f"SELECT {final} FROM f7 WHERE roomcnt > 0"
+    )
+
+
+# The clean modelling table in plain SQL (DuckDB dialect), over the source tables as views.
+CLEAN_SQL = _clean_sql()
