@@ -27,7 +27,8 @@ from parcelkit.operators.ranks import approx_quantiles, exact_quantiles, midrank
 from parcelkit.operators.stats import corr_matrix, rank_within, shape_stats
 from parcelkit.plans import recipe
 from parcelkit.plans.explore import correlated_cols, numeric_cols
-from parcelkit.sources.tables import read_properties
+from parcelkit.plans.recipe import CLEAN_COLUMNS, CLEAN_SQL
+from parcelkit.sources.tables import PROPERTY_COLUMNS, read_properties
 
 KEY = "parcelid"
 # The eleven columns whose 1.5 IQR outliers are removed by the IQR filter.
@@ -153,3 +154,180 @@ def corr_ranking_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def shape_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = recipe.clean_parcels(spark, source_dir)
     return shape_stats(clean, numeric_cols(clean))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+#
+# Plain SQL over the source tables as views, stating what each profile returns.
+
+
+
+def _clean_value(c: str, t: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if t == "double" else c
+
+
+_RAW_NUMERIC = [(c, t) for c, t in PROPERTY_COLUMNS if t in ("int", "bigint", "double")]
+_RAW_TEXT = [c for c, t in PROPERTY_COLUMNS if t == "string"]
+_CLEAN_NUMERIC = [c for c, t in CLEAN_COLUMNS if t in ("double", "bigint") and c != KEY]
+
+
+def _long_raw(cols) -> str:
+    parts = [f"SELECT '{c}' AS col, CAST({_clean_value(c, t)} AS DOUBLE) AS x FROM properties_2017" for c, t in cols]
+    return " UNION ALL ".join(parts)
+
+
+def _long_clean(cols, source: str = "clean") -> str:
+    return " UNION ALL ".join(f"SELECT '{c}' AS col, CAST({c} AS DOUBLE) AS x, parcelid FROM {source}" for c in cols)
+
+
+DESCRIBE_NUMERIC_SQL = (
+    f"SELECT col AS \"column\", count(x) AS count, avg(x) AS mean, CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS std, "
+    f"min(x) AS min, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, "
+    f"max(x) AS max FROM ({_long_raw(_RAW_NUMERIC)}) GROUP BY col"
+)
+
+NULLS_BY_COL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {_clean_value(c, t)} IS NULL) AS num_rows_missing, "
+    f"100.0 * count(*) FILTER (WHERE {_clean_value(c, t)} IS NULL) / count(*) AS percent_rows_missing FROM properties_2017"
+    for c, t in PROPERTY_COLUMNS
+)
+
+_MISSING_PER_ROW = " + ".join(f"({_clean_value(c, t)} IS NULL)::INT" for c, t in PROPERTY_COLUMNS)
+NULLS_BY_ROW_SQL = (
+    f"SELECT id, CAST({_MISSING_PER_ROW} AS INT) AS num_cols_missing, "
+    f"100.0 * ({_MISSING_PER_ROW}) / {len(PROPERTY_COLUMNS)} AS percent_cols_missing FROM properties_2017"
+)
+
+TABLE_INFO_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST({i + 1} AS INT) AS position, '{t}' AS data_type, "
+    f"count({_clean_value(c, t)}) AS non_null, count(*) AS rows, CAST({len(PROPERTY_COLUMNS)} AS INT) AS columns FROM properties_2017"
+    for i, (c, t) in enumerate(PROPERTY_COLUMNS)
+)
+
+VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {c} AS value, count(*) AS count, count(*) / (SELECT count(*) FROM properties_2017) AS share "
+    f"FROM properties_2017 GROUP BY {c}"
+    for c in _RAW_TEXT
+)
+
+ZIP_VALUE_SUMMARY_SQL = (
+    "SELECT regionidzip, count(*) AS n_rows, count(DISTINCT parcelid) AS n_parcels, count(v) AS n_valued, "
+    "avg(v) AS mean_value, max(v) AS max_value FROM (SELECT regionidzip, parcelid, "
+    "CASE WHEN isnan(taxvaluedollarcnt) THEN NULL ELSE taxvaluedollarcnt END AS v FROM properties_2017) GROUP BY regionidzip"
+)
+
+_RTB_TEXT = "CAST(rawcensustractandblock AS VARCHAR)"
+_RTB_FULL = f"CASE WHEN length({_RTB_TEXT}) >= 18 THEN {_RTB_TEXT} ELSE rpad({_RTB_TEXT}, 18, '0') END"
+CENSUS_CODE_PARTS_SQL = (
+    f"SELECT id, rtb_full, substr(rtb_full, 5, 7) AS rtb_tract, substr(rtb_full, 12, 4) AS rtb_block, "
+    f"substr(rtb_full, 16) AS rtb_extra FROM (SELECT id, {_RTB_FULL} AS rtb_full FROM properties_2017)"
+)
+
+_PROBS_SQL = ", ".join(str(p) for p in PROFILE_PROBS)
+EXACT_QUANTILES_SQL = (
+    f"WITH clean AS ({CLEAN_SQL}), long AS ({_long_clean(_CLEAN_NUMERIC)}), "
+    f"q AS (SELECT col, [{_PROBS_SQL}] AS ps, quantile_cont(x, [{_PROBS_SQL}]) AS qs FROM long WHERE x IS NOT NULL GROUP BY col) "
+    f"SELECT col AS \"column\", unnest(ps) AS p, unnest(qs) AS value FROM q"
+)
+
+_FENCES = (
+    "SELECT col, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM long WHERE x IS NOT NULL GROUP BY col"
+)
+OUTLIER_COUNTS_SQL = (
+    f"WITH clean AS ({CLEAN_SQL}), long AS ({_long_clean(_CLEAN_NUMERIC)}), f AS ({_FENCES}), "
+    f"g AS (SELECT col, q1, q3, q1 - {IQR_K} * (q3 - q1) AS lower, q3 + {IQR_K} * (q3 - q1) AS upper FROM f) "
+    f"SELECT g.col AS \"column\", q1, q3, lower, upper, count(*) FILTER (WHERE x < lower) AS n_low, "
+    f"count(*) FILTER (WHERE x > upper) AS n_high, count(*) FILTER (WHERE x < lower OR x > upper) AS n_outliers "
+    f"FROM g JOIN long USING (col) GROUP BY g.col, q1, q3, lower, upper"
+)
+
+_CLEAN_NAMES = ", ".join(c for c, _ in CLEAN_COLUMNS)
+IQR_FILTER_SQL = (
+    f"WITH clean AS ({CLEAN_SQL}), long AS ({_long_clean(IQR_COLUMNS)}), f AS ({_FENCES}), "
+    f"bad AS (SELECT DISTINCT parcelid FROM long JOIN f USING (col) "
+    f"WHERE x > q3 + {IQR_K} * (q3 - q1) OR x < q1 - {IQR_K} * (q3 - q1)) "
+    f"SELECT {_CLEAN_NAMES} FROM clean WHERE parcelid NOT IN (SELECT parcelid FROM bad)"
+)
+
+MIDRANK_SQL = (
+    f"WITH clean AS ({CLEAN_SQL}) SELECT parcelid, "
+    "CAST(rank() OVER (ORDER BY logerror) + (count(*) OVER (PARTITION BY logerror) - 1) / 2.0 AS DOUBLE) AS logerror_rank, "
+    "CAST(rank() OVER (ORDER BY taxvaluedollarcnt) + (count(*) OVER (PARTITION BY taxvaluedollarcnt) - 1) / 2.0 AS DOUBLE) "
+    "AS value_rank FROM clean"
+)
+
+ZIP_LOGERROR_MEAN_SQL = (
+    f"WITH clean AS ({CLEAN_SQL}) SELECT regionidzip, count(*) AS zip_count, avg(logerror) AS logerror_mean "
+    "FROM clean GROUP BY regionidzip"
+)
+
+
+def histogram_sql(source: str, cols, bins: int, with_column: bool = True) -> str:
+    """Equal-width bins over each column's range, every bin listed, over the rows of ``source``."""
+    colsel = 'col AS "column", ' if with_column else ""
+    return (
+        f"long AS ({_long_clean(cols, source)}), "
+        "r0 AS (SELECT col, min(x) AS lo0, max(x) AS hi0 FROM long WHERE x IS NOT NULL GROUP BY col), "
+        "r AS (SELECT col, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS a, "
+        "CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS b FROM r0), "
+        f"binned AS (SELECT col, CAST(least({bins}, floor({bins} * (x - a) / (b - a)) + 1) AS INT) AS bin "
+        "FROM long JOIN r USING (col) WHERE x IS NOT NULL), "
+        "c AS (SELECT col, bin, count(*) AS n FROM binned GROUP BY col, bin), "
+        f"grid AS (SELECT col, a, b, CAST(unnest(range(1, {bins + 1})) AS INT) AS bin FROM r) "
+        f"SELECT {colsel}grid.bin AS bin, a + (grid.bin - 1) * (b - a) / {bins} AS lo, a + grid.bin * (b - a) / {bins} AS hi, "
+        "coalesce(c.n, 0) AS count FROM grid LEFT JOIN c USING (col, bin)"
+    )
+
+
+HISTOGRAM_SQL = f"WITH clean AS ({CLEAN_SQL}), " + histogram_sql("clean", _CLEAN_NUMERIC, 20)
+
+SHAPE_CHECK_SQL = (
+    f"WITH clean AS ({CLEAN_SQL}), long AS ({_long_clean(_CLEAN_NUMERIC)}), "
+    "m AS (SELECT col, count(x) AS n, var_pop(x) AS m2, skewness(x) AS sk, kurtosis(x) AS ku FROM long GROUP BY col) "
+    "SELECT col AS \"column\", n, CASE WHEN n >= 4 AND m2 > 0 THEN sk END AS skew, "
+    "CASE WHEN n >= 4 AND m2 > 0 THEN ku END AS kurtosis, "
+    "CASE WHEN n >= 4 AND m2 > 0 THEN abs(sk) <= 2 AND abs(ku) <= 7 END AS within FROM m"
+)
+
+ONE_HOT_COUNTY_SQL = f"WITH clean AS ({CLEAN_SQL}) SELECT parcelid, county, " + ", ".join(
+    f"CAST(coalesce(county = '{lv}', false) AS INT) AS county_{lv}" for lv in COUNTY_LEVELS
+) + " FROM clean"
+
+
+def _poly_sql() -> str:
+    from parcelkit.operators.features import monomial_name, monomials
+
+    terms = []
+    for m in monomials(POLY_FEATURES, 2):
+        expr = " * ".join(f"CAST({c} AS DOUBLE)" for c in m) if m else "1.0"
+        terms.append(f"{expr} AS {monomial_name(m)}")
+    return f"WITH clean AS ({CLEAN_SQL}) SELECT parcelid, {', '.join(terms)} FROM clean"
+
+
+POLYNOMIAL_FEATURES_SQL = _poly_sql()
+
+_CORR_COLS = [c for c, t in CLEAN_COLUMNS if c != KEY and t in ("double", "bigint", "boolean")]
+_CORR_LONG = " UNION ALL ".join(f"SELECT parcelid, '{c}' AS col, CAST(CAST({c} AS INT) AS DOUBLE) AS x FROM clean"
+                                if t == "boolean" else f"SELECT parcelid, '{c}' AS col, CAST({c} AS DOUBLE) AS x FROM clean"
+                                for c, t in CLEAN_COLUMNS if c in _CORR_COLS)
+CORR_MATRIX_SQL = (
+    f"WITH clean AS ({CLEAN_SQL}), long AS ({_CORR_LONG}) "
+    "SELECT a.col AS col_a, b.col AS col_b, CASE WHEN stddev_samp(a.x) > 0 AND stddev_samp(b.x) > 0 "
+    "THEN CASE WHEN a.col = b.col THEN 1.0 ELSE covar_samp(a.x, b.x) / (stddev_samp(a.x) * stddev_samp(b.x)) END END AS r "
+    "FROM long a JOIN long b ON a.parcelid = b.parcelid AND a.x IS NOT NULL AND b.x IS NOT NULL GROUP BY a.col, b.col"
+)
+
+CORR_RANKING_SQL = (
+    f"SELECT col_a, col_b, r, CAST(row_number() OVER (PARTITION BY col_a ORDER BY r DESC NULLS LAST, col_b) AS INT) AS rank "
+    f"FROM ({CORR_MATRIX_SQL})"
+)
+
+SCATTER_DENSITY_SQL = (
+    f"WITH clean AS ({CLEAN_SQL}), p AS (SELECT logerror AS x, calculatedfinishedsquarefeet AS y FROM clean "
+    "WHERE logerror IS NOT NULL AND calculatedfinishedsquarefeet IS NOT NULL), "
+    "r0 AS (SELECT min(x) AS xa0, max(x) AS xb0, min(y) AS ya0, max(y) AS yb0 FROM p), "
+    "r AS (SELECT CASE WHEN xa0 = xb0 THEN xa0 - 0.5 ELSE xa0 END AS xa, CASE WHEN xa0 = xb0 THEN xb0 + 0.5 ELSE xb0 END AS xb, "
+    "CASE WHEN ya0 = yb0 THEN ya0 - 0.5 ELSE ya0 END AS ya, CASE WHEN ya0 = yb0 THEN yb0 + 0.5 ELSE yb0 END AS yb FROM r0) "
+    "SELECT CAST(least(20, floor(20 * (x - xa) / (xb - xa)) + 1) AS INT) AS x_bin, "
+    "CAST(least(20, floor(20 * (y - ya) / (yb - ya)) + 1) AS INT) AS y_bin, count(*) AS count FROM p, r GROUP BY x_bin, y_bin"
+)
