@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from fractions import Fraction
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -29,9 +30,13 @@ def split_hash(key: Column, seed: int = SPLIT_SEED) -> Column:
 
 
 def split_sizes(n: int, test_share: float = 0.2, validate_share: float = 0.25) -> tuple[int, int, int]:
-    """(train, validate, test) sizes: test ``ceil(0.2 n)``, validate ``ceil(0.25 (n - test))``."""
-    test_n = math.ceil(test_share * n)
-    validate_n = math.ceil(validate_share * (n - test_n))
+    """(train, validate, test) sizes: test ``ceil(0.2 n)``, validate ``ceil(0.25 (n - test))``.
+
+    The shares are taken as the exact decimals they are written as, so no
+    floating-point error moves a size across an integer.
+    """
+    test_n = math.ceil(Fraction(str(test_share)) * n)
+    validate_n = math.ceil(Fraction(str(validate_share)) * (n - test_n))
     return n - test_n - validate_n, validate_n, test_n
 
 

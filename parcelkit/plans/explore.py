@@ -186,3 +186,31 @@ def scatter_density_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = recipe.clean_parcels(spark, source_dir)
     return histogram(clean, numeric_cols(clean), COLUMN_BINS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+
+def _train_sql(select: str) -> str:
+    from parcelkit.plans.modelling import SPLIT_CTES
+
+    return f"WITH {SPLIT_CTES}, train AS (SELECT * FROM split WHERE split = 'train') {select}"
+
+
+def _value_histogram_sql() -> str:
+    from parcelkit.plans.modelling import SPLIT_CTES
+    from parcelkit.plans.profiles import histogram_sql
+
+    return f"WITH {SPLIT_CTES}, train AS (SELECT * FROM split WHERE split = 'train'), " + histogram_sql(
+        "train", [VALUE], VALUE_BINS, with_column=False
+    )
+
+
+# Assessed value of train rows in 200 equal-width bins.
+VALUE_HISTOGRAM_SQL = _value_histogram_sql()
+# Train parcels per county and 0.05 degree cell.
+GEO_VALUE_GRID_SQL = _train_sql(
+    "SELECT county, CAST(floor(latitude / 50000.0) AS BIGINT) AS lat_cell, CAST(floor(longitude / 50000.0) AS BIGINT) AS lon_cell, "
+    f"count(*) AS n, avg({VALUE}) AS mean_value, max({VALUE}) AS max_value, avg(abs({TARGET})) AS mean_abs_logerror "
+    "FROM train WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL"
+)

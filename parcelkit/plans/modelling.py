@@ -425,3 +425,75 @@ def holdout_evaluation_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def prediction_errors_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return prediction_errors(model_table(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+
+def _split_ctes() -> str:
+    """CTEs ``clean``, the three trims and ``split`` over the source tables as views."""
+    from parcelkit.operators.features import SPLIT_SEED
+
+    r1, r2, r3 = TRIM_RULES
+    return (
+        f"clean AS ({recipe.CLEAN_SQL}), "
+        f"q1 AS (SELECT quantile_cont({r1.column}, {r1.lower}) AS lo, quantile_cont({r1.column}, {r1.upper}) AS hi FROM clean), "
+        f"t1 AS (SELECT clean.* FROM clean, q1 WHERE {r1.column} > lo AND {r1.column} < hi), "
+        f"q2 AS (SELECT quantile_cont({r2.column}, {r2.upper}) AS hi FROM t1), "
+        f"t2 AS (SELECT t1.* FROM t1, q2 WHERE {r2.column} < hi), "
+        f"q3 AS (SELECT quantile_cont({r3.column}, {r3.upper}) AS hi FROM t2), "
+        f"trimmed AS (SELECT t2.* FROM t2, q3 WHERE {r3.column} < hi), "
+        f"hashed AS (SELECT *, CAST('0x' || substr(md5('{SPLIT_SEED}:' || CAST(parcelid AS VARCHAR)), 1, 8) AS UBIGINT) AS _h "
+        "FROM trimmed), "
+        "sizes AS (SELECT n, CAST(ceil(n / 5.0) AS BIGINT) AS test_n FROM (SELECT count(*) AS n FROM trimmed)), "
+        "sizes2 AS (SELECT n, test_n, CAST(ceil((n - test_n) / 4.0) AS BIGINT) AS validate_n FROM sizes), "
+        "pos AS (SELECT hashed.*, row_number() OVER (ORDER BY _h, parcelid) AS _pos, n - test_n - validate_n AS train_n, "
+        "validate_n FROM hashed, sizes2), "
+        "split AS (SELECT * EXCLUDE (_h, _pos, train_n, validate_n), CASE WHEN _pos <= train_n THEN 'train' "
+        "WHEN _pos <= train_n + validate_n THEN 'validate' ELSE 'test' END AS split FROM pos)"
+    )
+
+
+SPLIT_CTES = _split_ctes()
+_CLEAN_NAMES = ", ".join(c for c, _ in recipe.CLEAN_COLUMNS)
+
+# Rows surviving the three quantile trims.
+QUANTILE_TRIM_SQL = f"WITH {SPLIT_CTES} SELECT {_CLEAN_NAMES} FROM trimmed"
+# The trimmed rows with their split.
+SPLIT_DATA_SQL = f"WITH {SPLIT_CTES} SELECT {_CLEAN_NAMES}, split FROM split"
+
+
+def _scaled_sql(kind: str) -> str:
+    ind = ", ".join(f"CASE WHEN county = '{lv}' THEN 1.0 ELSE 0.0 END AS {name}" for name, lv in COUNTY_INDICATORS.items())
+    if kind == "minmax":
+        stats = ", ".join(f"min({c}) AS c_{c}, max({c}) - min({c}) AS s_{c}" for c in MODEL_FEATURES)
+    elif kind == "standard":
+        stats = ", ".join(f"avg({c}) AS c_{c}, stddev_pop({c}) AS s_{c}" for c in MODEL_FEATURES)
+    else:
+        stats = ", ".join(
+            f"quantile_cont({c}, 0.5) AS c_{c}, quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25) AS s_{c}" for c in MODEL_FEATURES
+        )
+    scaled_cols = ", ".join(
+        f"({c} - c_{c}) / CASE WHEN s_{c} = 0 OR s_{c} IS NULL THEN 1 ELSE s_{c} END AS {c}_s" for c in MODEL_FEATURES
+    )
+    return (
+        f"WITH {SPLIT_CTES}, feat AS (SELECT *, {ind} FROM split), st AS (SELECT {stats} FROM feat WHERE split = 'train') "
+        f"SELECT parcelid, split, {scaled_cols}, {TARGET} FROM feat, st"
+    )
+
+
+MINMAX_SCALE_SQL = _scaled_sql("minmax")
+STANDARD_SCALE_SQL = _scaled_sql("standard")
+ROBUST_SCALE_SQL = _scaled_sql("robust")
+
+MEAN_BASELINE_SQL = (
+    f"WITH {SPLIT_CTES}, m AS (SELECT avg({TARGET}) AS train_mean FROM split WHERE split = 'train'), "
+    f"e AS (SELECT split, {TARGET} AS y, train_mean, avg({TARGET}) OVER (PARTITION BY split) AS own FROM split, m "
+    "WHERE split IN ('train', 'validate')), "
+    "s AS (SELECT split, any_value(train_mean) AS train_mean, sqrt(avg((y - train_mean) ^ 2)) AS rmse, "
+    "CASE WHEN sum((y - own) ^ 2) > 0 THEN 1 - sum((y - train_mean) ^ 2) / sum((y - own) ^ 2) "
+    "WHEN sum((y - train_mean) ^ 2) = 0 THEN 1.0 ELSE 0.0 END AS r2 FROM e GROUP BY split) "
+    "SELECT 'bl_mean' AS model, max(train_mean) AS train_mean, max(rmse) FILTER (WHERE split = 'train') AS rmse_tr, "
+    "max(rmse) FILTER (WHERE split = 'validate') AS rmse_v, max(r2) FILTER (WHERE split = 'train') AS r2_tr, "
+    "max(r2) FILTER (WHERE split = 'validate') AS r2_v FROM s"
+)

@@ -388,3 +388,22 @@ def _clean_sql() -> str:
 
 # The clean modelling table in plain SQL (DuckDB dialect), over the source tables as views.
 CLEAN_SQL = _clean_sql()
+
+
+def _sparse_report_sql() -> str:
+    remaining = [c for c, _ in ACQUIRED_COLUMNS if c not in PREPARE_DROP]
+    land_use = ", ".join(str(v) for v in SINGLE_UNIT_LAND_USE)
+    parts = " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", count({c}) AS non_null, "
+        f"CAST(round_even({COLUMN_KEEP_SHARE} * count(*), 0) AS BIGINT) AS threshold, "
+        f"count({c}) >= round_even({COLUMN_KEEP_SHARE} * count(*), 0) AS kept FROM f1"
+        for c in remaining
+    )
+    return (
+        f"WITH acq AS ({ACQUIRED_SQL}), "
+        f"f1 AS (SELECT * FROM acq WHERE (unitcnt IS NULL OR unitcnt = 1) AND propertylandusetypeid IN ({land_use})) {parts}"
+    )
+
+
+# Present values of each column after the single-home filter and column drops, against the keep threshold.
+SPARSE_COLUMN_REPORT_SQL = _sparse_report_sql()
