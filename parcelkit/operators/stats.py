@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelkit.functions.pvalues import chi2_upper, normal_upper, student_t_two_sided
+from parcelkit.operators.moments import moment_matrices, pairwise_pearson
 from parcelkit.operators.ranks import attach_midranks, long_values, rank_table
 
 
@@ -39,28 +40,17 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = (), include_bool: bo
 
 
 def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(col_a, col_b, r)`` over rows where both are present, in one pass.
+    """``(col_a, col_b, r)`` over rows where both are present, from one pass of moment matrices.
 
     ``r`` is null when either column is constant over those rows or fewer than
-    two rows remain; ``r(a, a)`` is exactly 1 otherwise.
+    two rows remain; ``r(a, a)`` is exactly 1 otherwise.  Booleans count as 0/1.
     """
-    exprs = []
-    for i, (a, b) in enumerate(pairs):
-        xa, xb = _as_double(df, a), _as_double(df, b)
-        both = xa.isNotNull() & xb.isNotNull()
-        pa = F.when(both, xa)
-        pb = F.when(both, xb)
-        sa, sb = F.stddev_samp(pa), F.stddev_samp(pb)
-        if a == b:
-            r = F.when(sa > 0, F.lit(1.0))
-        else:
-            r = F.when((sa > 0) & (sb > 0), F.covar_samp(pa, pb) / (sa * sb))
-        exprs.append(r.alias(f"_r{i}"))
-    one = df.agg(*exprs)
-    rows = F.array(
-        *[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"_r{i}").alias("r")) for i, (a, b) in enumerate(pairs)]
-    )
-    return one.select(F.explode(rows).alias("_p")).select("_p.col_a", "_p.col_b", F.col("_p.r").cast("double").alias("r"))
+    cols = list(dict.fromkeys(c for pair in pairs for c in pair))
+    index = {c: i for i, c in enumerate(cols)}
+    prepared = df.select(*[_as_double(df, c).alias(c) for c in cols])
+    m = moment_matrices(prepared, cols)
+    rows = [(a, b, pairwise_pearson(m, index[a], index[b])) for a, b in pairs]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
