@@ -191,10 +191,11 @@ def histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 
-def _train_sql(select: str) -> str:
+def _train_sql(rest: str) -> str:
+    """``rest`` after the CTEs ending in ``train``: a SELECT, or further CTEs starting with a comma."""
     from parcelkit.plans.modelling import SPLIT_CTES
 
-    return f"WITH {SPLIT_CTES}, train AS (SELECT * FROM split WHERE split = 'train') {select}"
+    return f"WITH {SPLIT_CTES}, train AS (SELECT * FROM split WHERE split = 'train'){rest if rest.startswith(',') else ' ' + rest}"
 
 
 def _value_histogram_sql() -> str:
@@ -214,3 +215,24 @@ GEO_VALUE_GRID_SQL = _train_sql(
     f"count(*) AS n, avg({VALUE}) AS mean_value, max({VALUE}) AS max_value, avg(abs({TARGET})) AS mean_abs_logerror "
     "FROM train WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL"
 )
+
+
+def _correlation_bars_sql() -> str:
+    from parcelkit.plans.recipe import CLEAN_COLUMNS
+
+    cols = [(c, t) for c, t in CLEAN_COLUMNS if c != KEY and t in ("double", "bigint", "boolean")]
+    long = " UNION ALL ".join(
+        f"SELECT parcelid, '{c}' AS col, CAST({f'CAST({c} AS INT)' if t == 'boolean' else c} AS DOUBLE) AS x FROM train"
+        for c, t in cols
+    )
+    return _train_sql(
+        f", long AS ({long}), y AS (SELECT parcelid, {TARGET} AS y FROM train WHERE {TARGET} IS NOT NULL), "
+        "r AS (SELECT col, CASE WHEN stddev_samp(x) > 0 AND stddev_samp(y) > 0 THEN CASE WHEN col = "
+        f"'{TARGET}' THEN 1.0 ELSE covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END END AS r "
+        "FROM long JOIN y USING (parcelid) WHERE x IS NOT NULL GROUP BY col) "
+        'SELECT col AS "column", r, CAST(row_number() OVER (ORDER BY r DESC NULLS LAST, col) AS INT) AS rank FROM r'
+    )
+
+
+# Correlation of each numeric and boolean train column with log error, ranked.
+LOGERROR_CORRELATION_BARS_SQL = _correlation_bars_sql()

@@ -132,3 +132,11 @@ def clean_to_csv(clean: DataFrame, root: str) -> DataFrame:
 def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_dir(spark, "exports", source_tag(source_dir), "clean_parcels_csv")
     return clean_to_csv(recipe.clean_parcels(spark, source_dir), root)
+
+
+# The validated sale table in plain SQL (DuckDB dialect): real YYYY-MM-DD dates, keys present, once per id.
+VALID_SALES_SQL = (
+    "SELECT DISTINCT id, parcelid, logerror, transactiondate FROM predictions_2017 "
+    "WHERE id IS NOT NULL AND parcelid IS NOT NULL AND regexp_full_match(transactiondate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND strftime(try_strptime(transactiondate, '%Y-%m-%d'), '%Y-%m-%d') = transactiondate"
+)

@@ -331,3 +331,16 @@ SCATTER_DENSITY_SQL = (
     "SELECT CAST(least(20, floor(20 * (x - xa) / (xb - xa)) + 1) AS INT) AS x_bin, "
     "CAST(least(20, floor(20 * (y - ya) / (yb - ya)) + 1) AS INT) AS y_bin, count(*) AS count FROM p, r GROUP BY x_bin, y_bin"
 )
+
+OUTLIER_FLAGS_SQL = (
+    f"WITH clean AS ({CLEAN_SQL}), long AS ({_long_clean(_CLEAN_NUMERIC)}), f AS ({_FENCES}), "
+    + ", ".join(
+        f"f_{c} AS (SELECT q1 - {IQR_K} * (q3 - q1) AS lo, q3 + {IQR_K} * (q3 - q1) AS hi FROM f WHERE col = '{c}')"
+        for c in _CLEAN_NUMERIC
+    )
+    + " SELECT parcelid, "
+    + ", ".join(
+        f"coalesce({c} > (SELECT hi FROM f_{c}) OR {c} < (SELECT lo FROM f_{c}), false) AS {c}_outliers" for c in _CLEAN_NUMERIC
+    )
+    + " FROM clean"
+)

@@ -407,3 +407,39 @@ def _sparse_report_sql() -> str:
 
 # Present values of each column after the single-home filter and column drops, against the keep threshold.
 SPARSE_COLUMN_REPORT_SQL = _sparse_report_sql()
+
+
+def _basic_sql() -> str:
+    """The second cleaning recipe in plain SQL (DuckDB dialect); parcelid counts in the row rule."""
+    acquired = [c for c, _ in ACQUIRED_COLUMNS]
+    judged = [c for c in acquired if c not in PREPARE_BASIC_DROP]
+    land_use = ", ".join(str(v) for v in SINGLE_UNIT_LAND_USE)
+    counts = ", ".join(f"count({c}) AS n_{c}" for c in judged)
+    kept = ", ".join(f"(n_{c} >= round_even(0.3 * n, 0)) AS k_{c}" for c in judged)
+    n_kept = " + ".join(f"k_{c}::INT" for c in judged)
+    present = " + ".join(f"(k_{c} AND {c} IS NOT NULL)::INT" for c in judged)
+    fills = {
+        "fullbathcnt": "coalesce(fullbathcnt, round_even(bathroomcnt, 0) - 1)",
+        "garagecarcnt": "coalesce(garagecarcnt, 0)",
+        "airconditioningtypeid": "coalesce(airconditioningtypeid, 5)",
+        "airconditioningdesc": "coalesce(airconditioningdesc, 'None')",
+        "heatingorsystemtypeid": "coalesce(heatingorsystemtypeid, 24)",
+        "heatingorsystemdesc": "coalesce(heatingorsystemdesc, 'Yes')",
+        "structuretaxvaluedollarcnt": "coalesce(structuretaxvaluedollarcnt, taxvaluedollarcnt - landtaxvaluedollarcnt)",
+    }
+    filled = ", ".join(f"{fills.get(c, c)} AS {c}" for c in judged)
+    complete = " AND ".join(f"(NOT k_{c} OR {c} IS NOT NULL)" for c in judged)
+    return (
+        f"WITH acq AS ({ACQUIRED_SQL}), "
+        f"f1 AS (SELECT * FROM acq WHERE (unitcnt IS NULL OR unitcnt = 1) AND propertylandusetypeid IN ({land_use})), "
+        f"cnt AS (SELECT count(*) AS n, {counts} FROM f1), "
+        f"kf AS (SELECT *, {kept} FROM cnt), "
+        f"kn AS (SELECT *, {n_kept} AS n_kept FROM kf), "
+        f"f3 AS (SELECT f1.*, kn.* FROM f1, kn WHERE {present} >= round_even(0.75 * n_kept, 0)), "
+        f"f4 AS (SELECT {filled}, {', '.join('k_' + c for c in judged)} FROM f3) "
+        f"SELECT {', '.join(BASIC_COLUMNS)} FROM f4 WHERE {complete}"
+    )
+
+
+# The second cleaning recipe in plain SQL (DuckDB dialect), over the source tables as views.
+BASIC_SQL = _basic_sql()
