@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from parcelkit.plans import explore, modelling, profiles, recipe
+from parcelkit.plans import explore, feeds, modelling, profiles, recipe
 from tests.conftest import assert_frames_match, duck
 
 CASES = {
@@ -38,6 +38,12 @@ CASES = {
     "mean_baseline": (modelling.mean_baseline_job, modelling.MEAN_BASELINE_SQL),
     "value_histogram": (explore.value_histogram_job, explore.VALUE_HISTOGRAM_SQL),
     "geo_value_grid": (explore.geo_value_grid_job, explore.GEO_VALUE_GRID_SQL),
+    "outlier_flags": (profiles.outlier_flags_job, profiles.OUTLIER_FLAGS_SQL),
+    "logerror_correlation_bars": (explore.logerror_correlation_bars_job, explore.LOGERROR_CORRELATION_BARS_SQL),
+    "prepare_basic": (recipe.prepare_properties_basic, recipe.BASIC_SQL),
+    "ingest_sales": (feeds.ingest_sales, feeds.VALID_SALES_SQL),
+    "csv_sink": (feeds.csv_sink, recipe.CLEAN_SQL),
+    "wrangle": (recipe.wrangle_properties, recipe.CLEAN_SQL),
 }
 
 
@@ -50,7 +56,7 @@ def test_small_tables(spark, small_dir, name):
     spark.catalog.clearCache()
 
 
-@pytest.mark.parametrize("name", ["acquire", "prepare", "describe", "nulls_by_row", "value_counts", "zip_value_summary",
+@pytest.mark.parametrize("name", ["acquire", "prepare", "prepare_basic", "ingest_sales", "describe", "nulls_by_row", "value_counts", "zip_value_summary",
                                   "census_code_parts", "iqr_filter", "split_data", "minmax_scale"])
 def test_odd_tables(spark, odd_dir, name):
     job, sql = CASES[name]
