@@ -14,7 +14,9 @@ total ``n``.  From it follow
 How the running count stays distributed: duplicates are first collapsed by a
 map-side combined ``groupBy(column, value)``, so a value held by a third of all
 rows becomes one row.  Distinct values are then cut into monotone *log buckets*
-(256 per power of two, a 0.27 % band of values each), the running sum is taken
+(4096 per power of two, a 0.017 % band of values each, so even a column whose
+values span a few percent, such as latitude, spreads over hundreds of window
+partitions), the running sum is taken
 inside each bucket by a window partitioned on ``(column, bucket)``, and the
 totals of earlier buckets, a table of at most columns x buckets rows, are added
 back.  No step holds a whole column in one task, and no sampling pass is needed
@@ -29,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Log buckets per power of two; monotone in the value, so bucket order is value order.
-BUCKETS_PER_OCTAVE = 256
+BUCKETS_PER_OCTAVE = 4096
 _LOG2_CLAMP = 1100.0
 
 

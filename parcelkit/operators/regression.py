@@ -307,7 +307,8 @@ def tweedie_fit_many(
         if p < 0 or 0 < p < 1:
             raise ValueError("Tweedie power must be 0 or at least 1")
     base = sorted({c for f, _, _ in candidates for c in f})
-    rows = train.select(*[F.col(c).cast("double").alias(c) for c in base], F.col(y).cast("double").alias("_y")).dropna()
+    # Every Newton pass reads these rows again, so they are kept for the duration of the fit.
+    rows = train.select(*[F.col(c).cast("double").alias(c) for c in base], F.col(y).cast("double").alias("_y")).dropna().persist()
     n = rows.count()
     if n == 0:
         raise ValueError("no training rows")
@@ -381,6 +382,7 @@ def tweedie_fit_many(
                 s["done"] = True
                 continue
             s["b"] = s["b"] + step
+    rows.unpersist()
     out = []
     for (feats, p, a), s in zip(candidates, state):
         b = s["prev"] if s["prev"] is not None else s["b"]
