@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from parcelkit.plans import explore, feeds, modelling, profiles, recipe
+from parcelkit.plans import explore, feeds, modelling, profiles, recipe, reports
 from tests.conftest import assert_frames_match, duck
 
 CASES = {
@@ -44,6 +44,8 @@ CASES = {
     "ingest_sales": (feeds.ingest_sales, feeds.VALID_SALES_SQL),
     "csv_sink": (feeds.csv_sink, recipe.CLEAN_SQL),
     "wrangle": (recipe.wrangle_properties, recipe.CLEAN_SQL),
+    "county_month_value_index": (reports.county_month_value_index_job, reports.COUNTY_MONTH_VALUE_INDEX_SQL),
+    "zip_error_drift": (reports.zip_error_drift_job, reports.ZIP_ERROR_DRIFT_SQL),
 }
 
 
@@ -57,7 +59,8 @@ def test_small_tables(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", ["acquire", "prepare", "prepare_basic", "ingest_sales", "describe", "nulls_by_row", "value_counts", "zip_value_summary",
-                                  "census_code_parts", "iqr_filter", "split_data", "minmax_scale"])
+                                  "census_code_parts", "iqr_filter", "split_data", "minmax_scale",
+                                  "zip_error_drift"])
 def test_odd_tables(spark, odd_dir, name):
     job, sql = CASES[name]
     got = job(spark, odd_dir).toPandas()
