@@ -148,12 +148,8 @@ def group_ttest(
     )
 
 
-def spearman(df: DataFrame, xs: Sequence[str], y: str, key: str) -> DataFrame:
-    """Spearman's rho of each ``x`` with ``y`` and its two-sided p-value.
-
-    Rows with a null in ``x`` or ``y`` are left out for that ``x``; ranks are
-    midranks among the remaining rows; ``rho`` is Pearson's r of the ranks.
-    """
+def _rank_pairs_per_column(df: DataFrame, xs: Sequence[str], y: str, key: str) -> DataFrame:
+    """``(key, column, rx, ry)`` with both ranks taken over the rows where that x and y are present."""
     pairs = F.explode(
         F.array(
             *[
@@ -164,12 +160,44 @@ def spearman(df: DataFrame, xs: Sequence[str], y: str, key: str) -> DataFrame:
     ).alias("_p")
     long_df = df.select(key, pairs).select(key, "_p.column", "_p.xv", "_p.yv").where(
         F.col("xv").isNotNull() & F.col("yv").isNotNull()
-    ).cache()
+    )
     lx = long_df.select(key, "column", F.col("xv").alias("value"))
     ly = long_df.select(key, "column", F.col("yv").alias("value"))
     rx = attach_midranks(lx, rank_table(lx), row_key=[key, "column"]).select(key, "column", F.col("midrank").alias("rx"))
     ry = attach_midranks(ly, rank_table(ly), row_key=[key, "column"]).select(key, "column", F.col("midrank").alias("ry"))
-    both = rx.join(ry, on=[key, "column"], how="inner")
+    return rx.join(ry, on=[key, "column"], how="inner")
+
+
+def _rank_pairs_shared_y(df: DataFrame, xs: Sequence[str], y: str, key: str) -> DataFrame:
+    """``(key, column, rx, ry)`` for x columns present on every row where y is: y is ranked once for all of them."""
+    lx = long_values(df, xs, keep=[key])
+    rx = attach_midranks(lx, rank_table(lx), row_key=[key]).select(key, "column", F.col("midrank").alias("rx"))
+    ly = long_values(df, [y], keep=[key])
+    ry = attach_midranks(ly, rank_table(ly), row_key=[key]).select(key, F.col("midrank").alias("ry"))
+    return rx.join(ry, on=key, how="inner")
+
+
+def spearman(df: DataFrame, xs: Sequence[str], y: str, key: str) -> DataFrame:
+    """Spearman's rho of each ``x`` with ``y`` and its two-sided p-value.
+
+    Rows with a null in ``x`` or ``y`` are left out for that ``x``; ranks are
+    midranks among the remaining rows; ``rho`` is Pearson's r of the ranks.
+    One small aggregate first finds the x columns that are present wherever
+    ``y`` is; for those, ``y`` is ranked once and shared.  Only x columns with
+    gaps rank ``y`` again over their own rows.
+    """
+    base = df.select(key, *[_as_double(df, x).alias(x) for x in xs], _as_double(df, y).alias("_y")).where(
+        F.col("_y").isNotNull()
+    ).persist()
+    counts = base.agg(F.count("*").alias("_n"), *[F.count(x).alias(x) for x in xs]).collect()[0]
+    complete = [x for x in xs if counts[x] == counts["_n"]]
+    gaps = [x for x in xs if x not in complete]
+    parts = []
+    if complete:
+        parts.append(_rank_pairs_shared_y(base, complete, "_y", key))
+    if gaps:
+        parts.append(_rank_pairs_per_column(base, gaps, "_y", key))
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     agg = both.groupBy("column").agg(
         F.count("*").alias("n"),
         F.stddev_samp("rx").alias("_sx"),
@@ -178,9 +206,10 @@ def spearman(df: DataFrame, xs: Sequence[str], y: str, key: str) -> DataFrame:
     )
     rho = F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_cxy") / (F.col("_sx") * F.col("_sy")))
     rho = F.when(rho > 1.0, F.lit(1.0)).when(rho < -1.0, F.lit(-1.0)).otherwise(rho)
-    return agg.select(F.col("column").alias("x"), "n", rho.alias("rho")).withColumn(
-        "p_value", rho_p_value(F.col("rho"), F.col("n"))
-    )
+    found = agg.select(F.col("column").alias("x"), "n", rho.alias("rho"))
+    names = df.sparkSession.createDataFrame([(x,) for x in xs], "x string")
+    out = names.join(found, "x", "left").select("x", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "rho")
+    return out.withColumn("p_value", rho_p_value(F.col("rho"), F.col("n")))
 
 
 def rho_p_value(rho: Column, n: Column) -> Column:

@@ -166,3 +166,21 @@ def test_padded_code(spark, value):
     got = df.select(padded_code(F.col("x")).alias("t")).collect()[0]["t"]
     assert got == plain_padded(value)
     assert plain_padded(60371011.101001) == "60371011.101001000"
+
+
+def test_spearman_with_gaps_and_constant_column(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(500):
+        y = float(np.round(rng.normal(), 1))
+        a = float(np.round(y + rng.normal(), 0))
+        b = None if i % 7 == 0 else float(rng.integers(0, 5))
+        rows.append((i, a, b, 3.0, None if i % 50 == 0 else y))
+    df = spark.createDataFrame(rows, "k long, a double, b double, c double, y double")
+    got = {r["x"]: r for r in spearman(df, ["a", "b", "c"], "y", "k").collect()}
+    for x, idx in (("a", 1), ("b", 2)):
+        pairs = [(r[idx], r[4]) for r in rows if r[idx] is not None and r[4] is not None]
+        xv, yv = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])
+        assert got[x]["n"] == len(pairs)
+        assert got[x]["rho"] == pytest.approx(np.corrcoef(midranks(xv), midranks(yv))[0, 1], abs=1e-12)
+    assert got["c"]["rho"] is None and got["c"]["p_value"] is None
