@@ -200,7 +200,7 @@ def _train_sql(rest: str) -> str:
 
 def _value_histogram_sql() -> str:
     from parcelkit.plans.modelling import SPLIT_CTES
-    from parcelkit.plans.profiles import histogram_sql
+    from parcelkit.plans.sqltext import histogram_sql
 
     return f"WITH {SPLIT_CTES}, train AS (SELECT * FROM split WHERE split = 'train'), " + histogram_sql(
         "train", [VALUE], VALUE_BINS, with_column=False

@@ -28,6 +28,7 @@ from parcelkit.operators.stats import corr_matrix, rank_within, shape_stats
 from parcelkit.plans import recipe
 from parcelkit.plans.explore import correlated_cols, numeric_cols
 from parcelkit.plans.recipe import CLEAN_COLUMNS, CLEAN_SQL
+from parcelkit.plans.sqltext import histogram_sql, long_clean as _long_clean
 from parcelkit.sources.tables import PROPERTY_COLUMNS, read_properties
 
 KEY = "parcelid"
@@ -176,10 +177,6 @@ def _long_raw(cols) -> str:
     return " UNION ALL ".join(parts)
 
 
-def _long_clean(cols, source: str = "clean") -> str:
-    return " UNION ALL ".join(f"SELECT '{c}' AS col, CAST({c} AS DOUBLE) AS x, parcelid FROM {source}" for c in cols)
-
-
 DESCRIBE_NUMERIC_SQL = (
     f"SELECT col AS \"column\", count(x) AS count, avg(x) AS mean, CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS std, "
     f"min(x) AS min, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, "
@@ -262,23 +259,6 @@ ZIP_LOGERROR_MEAN_SQL = (
 )
 
 
-def histogram_sql(source: str, cols, bins: int, with_column: bool = True) -> str:
-    """Equal-width bins over each column's range, every bin listed, over the rows of ``source``."""
-    colsel = 'col AS "column", ' if with_column else ""
-    return (
-        f"long AS ({_long_clean(cols, source)}), "
-        "r0 AS (SELECT col, min(x) AS lo0, max(x) AS hi0 FROM long WHERE x IS NOT NULL GROUP BY col), "
-        "r AS (SELECT col, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS a, "
-        "CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS b FROM r0), "
-        f"binned AS (SELECT col, CAST(least({bins}, floor({bins} * (x - a) / (b - a)) + 1) AS INT) AS bin "
-        "FROM long JOIN r USING (col) WHERE x IS NOT NULL), "
-        "c AS (SELECT col, bin, count(*) AS n FROM binned GROUP BY col, bin), "
-        f"grid AS (SELECT col, a, b, CAST(unnest(range(1, {bins + 1})) AS INT) AS bin FROM r) "
-        f"SELECT {colsel}grid.bin AS bin, a + (grid.bin - 1) * (b - a) / {bins} AS lo, a + grid.bin * (b - a) / {bins} AS hi, "
-        "coalesce(c.n, 0) AS count FROM grid LEFT JOIN c USING (col, bin)"
-    )
-
-
 HISTOGRAM_SQL = f"WITH clean AS ({CLEAN_SQL}), " + histogram_sql("clean", _CLEAN_NUMERIC, 20)
 
 SHAPE_CHECK_SQL = (

@@ -184,3 +184,36 @@ def test_spearman_with_gaps_and_constant_column(spark):
         assert got[x]["n"] == len(pairs)
         assert got[x]["rho"] == pytest.approx(np.corrcoef(midranks(xv), midranks(yv))[0, 1], abs=1e-12)
     assert got["c"]["rho"] is None and got["c"]["p_value"] is None
+
+
+def test_approx_iqr_filter_bounds(spark, mid_dir):
+    from parcelkit.plans import profiles, recipe
+
+    clean = recipe.prepare_properties(spark, mid_dir).toPandas()
+    got = set(profiles.approx_iqr_filter_job(spark, mid_dir).toPandas().parcelid)
+    eps = 0.001
+    surely_kept = np.ones(len(clean), dtype=bool)
+    surely_dropped = np.zeros(len(clean), dtype=bool)
+    for c in profiles.IQR_COLUMNS:
+        v = clean[c].to_numpy(dtype=float)
+        xs = np.sort(v[~np.isnan(v)])
+        n = len(xs)
+
+        def allowed(p):
+            cand = np.unique(xs)
+            at_most = np.searchsorted(xs, cand, "right")
+            below = np.searchsorted(xs, cand, "left")
+            ok = (at_most >= p * n - eps * n) & (below <= p * n + eps * n)
+            return cand[ok].min(), cand[ok].max()
+
+        q1a, q1b = allowed(0.25)
+        q3a, q3b = allowed(0.75)
+        lower_lo, lower_hi = 2.5 * q1a - 1.5 * q3b, 2.5 * q1b - 1.5 * q3a
+        upper_lo, upper_hi = 2.5 * q3a - 1.5 * q1b, 2.5 * q3b - 1.5 * q1a
+        present = ~np.isnan(v)
+        surely_kept &= ~present | ((v >= lower_hi) & (v <= upper_lo))
+        surely_dropped |= present & ((v < lower_lo) | (v > upper_hi))
+    ids = clean.parcelid.to_numpy()
+    assert set(ids[surely_kept]) <= got
+    assert not (set(ids[surely_dropped]) & got)
+    spark.catalog.clearCache()
