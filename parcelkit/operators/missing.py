@@ -83,3 +83,17 @@ def drop_incomplete_rows(df: DataFrame, exclude: Sequence[str] = ()) -> DataFram
     for c in judged:
         cond = cond & present(df, c)
     return df.where(cond)
+
+
+def data_prep(
+    df: DataFrame,
+    columns_to_remove: Sequence[str] = (),
+    prop_required_columns: float = 0.5,
+    prop_required_rows: float = 0.75,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Drop the named columns (unknown names raise), then sparse columns and sparse rows."""
+    unknown = [c for c in columns_to_remove if c not in df.columns]
+    if unknown:
+        raise ValueError(f"unknown columns: {unknown}")
+    return handle_missing_values(df.drop(*columns_to_remove), prop_required_columns, prop_required_rows, keep)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.functions.census import code_tract, padded_code
+from parcelkit.functions.codes import map_codes
 from parcelkit.operators.missing import (
     drop_incomplete_rows,
     drop_sparse_columns,
@@ -126,10 +127,7 @@ def single_unit_homes(df: DataFrame) -> DataFrame:
 
 def county_name(fips: F.Column) -> F.Column:
     """County name of a FIPS code, null for other codes."""
-    expr = F.lit(None).cast("string")
-    for code, name in COUNTY_NAMES.items():
-        expr = F.when(fips == code, F.lit(name)).otherwise(expr)
-    return expr
+    return map_codes(fips, COUNTY_NAMES)
 
 
 def _fill_common(df: DataFrame) -> DataFrame:
@@ -251,9 +249,9 @@ def clean_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def handle_missing_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sparse columns (under 50% present) and then sparse rows (under 75%) removed from the acquired table."""
-    from parcelkit.operators.missing import handle_missing_values
+    from parcelkit.operators.missing import data_prep
 
-    return handle_missing_values(acquire_from(spark, source_dir), 0.5, 0.75, keep=["parcelid"])
+    return data_prep(acquire_from(spark, source_dir), (), 0.5, 0.75, keep=["parcelid"])
 
 
 def sparse_column_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
