@@ -1,10 +1,11 @@
 """Feeds into kept tables: sale validation, parcel upserts, incremental acquire, CSV exchange.
 
-Kept tables are published versions (:mod:`parcelkit.sources.snapshot`): each
-merge writes a complete new version and readers take the newest complete one,
-so a stopped run leaves the previous table in place, and running a merge again
-after a stop neither loses nor doubles a batch.  Every merge here is
-idempotent (a keyed maximum), so re-applying a batch changes nothing.
+Keyed tables are kept as a compacted base plus a log of committed delta
+folders (:class:`parcelkit.sources.keyed.KeyedLog`): a merge writes only the
+batch, a stopped write leaves nothing that is read, and running a merge again
+after a stop neither loses nor doubles a batch.  Every merge is idempotent (a
+keyed maximum), so re-applying a batch changes nothing.  The validated sale
+table and exports are whole published versions.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.operators.relational import latest_per_key
 from parcelkit.plans import recipe
 from parcelkit.session import source_tag, work_dir
-from parcelkit.sources.snapshot import latest_version, new_version, publish_table, read_published
+from parcelkit.sources.keyed import KeyedLog
+from parcelkit.sources.snapshot import new_version, publish_table, read_published
 from parcelkit.sources.tables import (
     PROPERTY_SCHEMA,
     SALE_SCHEMA,
@@ -69,49 +70,53 @@ def ingest_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def newest_assessment(rows: DataFrame) -> DataFrame:
     """One row per parcelid: the largest assessmentyear (null lowest), then the largest id."""
+    from parcelkit.operators.relational import latest_per_key
+
     return latest_per_key(rows, "parcelid", [F.col("assessmentyear").desc_nulls_last(), F.col("id").desc()])
 
 
+def parcel_table(spark: SparkSession, root: str) -> KeyedLog:
+    """The current-parcel table kept at ``root``: per parcelid the newest assessment."""
+    return KeyedLog(spark, root, PROPERTY_SCHEMA, ["parcelid"], [F.col("assessmentyear").desc_nulls_last(), F.col("id").desc()])
+
+
 def merge_parcels(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of parcel rows into the table kept at ``root`` and return the new table.
+    """Merge a batch of parcel rows into the table kept at ``root`` and return the current table.
 
-    Values are kept exactly as delivered (NaN stays NaN).
+    Only the batch is written; values are kept exactly as delivered (NaN stays NaN).
     """
-    current = latest_version(spark, root)
-    rows = batch.select(*PROPERTY_SCHEMA.fieldNames())
-    if current is not None:
-        rows = spark.read.schema(PROPERTY_SCHEMA).parquet(current).unionByName(rows)
-    publish_table(newest_assessment(rows), root)
-    return read_published(spark, root, PROPERTY_SCHEMA)
+    table = parcel_table(spark, root)
+    table.append(batch)
+    return table.current()
 
 
 def merge_parcel_batches(spark: SparkSession, root: str, batches: list[DataFrame]) -> DataFrame:
-    out = None
+    table = parcel_table(spark, root)
     for b in batches:
-        out = merge_parcels(spark, root, b)
-    return out if out is not None else read_published(spark, root, PROPERTY_SCHEMA)
+        table.append(b)
+    return table.current()
 
 
 # ---------------------------------------------------------------- incremental acquire
 
 
+def acquired_table(spark: SparkSession, root: str) -> KeyedLog:
+    """The acquired table kept at ``root``: per parcelid the row of its winning 2017 sale."""
+    return KeyedLog(spark, root, recipe.ACQUIRED_SCHEMA, ["parcelid"], [F.col("transactiondate").desc(), F.col("sale_id").desc()])
+
+
 def merge_sale_batch(spark: SparkSession, source_dir: str, root: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of sales into the acquired table kept at ``root``; return the new table.
+    """Merge a batch of sales into the acquired table kept at ``root``; return the current table.
 
     The batch's winning 2017 sale per parcel is joined to its parcel row and
-    lookups exactly as the full acquire does; a stored parcel row is replaced
-    only when the new sale wins (later date, then larger sale id).
+    lookups exactly as the full acquire does, and only those rows are written;
+    a stored parcel row is superseded only when the new sale wins (later date,
+    then larger sale id).
     """
-    properties = read_properties(spark, source_dir)
-    lookups = read_lookups(spark, source_dir)
-    fresh = recipe.acquire(properties, batch, lookups)
-    current = latest_version(spark, root)
-    rows = fresh
-    if current is not None:
-        rows = spark.read.schema(recipe.ACQUIRED_SCHEMA).parquet(current).unionByName(fresh)
-    merged = latest_per_key(rows, "parcelid", [F.col("transactiondate").desc(), F.col("sale_id").desc()])
-    publish_table(merged, root)
-    return read_published(spark, root, recipe.ACQUIRED_SCHEMA)
+    fresh = recipe.acquire(read_properties(spark, source_dir), batch, read_lookups(spark, source_dir))
+    table = acquired_table(spark, root)
+    table.append(fresh)
+    return table.current()
 
 
 # ---------------------------------------------------------------- CSV exchange

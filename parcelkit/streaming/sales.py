@@ -5,19 +5,20 @@ sales arrive).  Each job reads it with the declared sale schema, keeps its
 progress and operator state in a checkpoint folder on the shared file system,
 and can be stopped and restarted at any point: Spark replays an unfinished
 micro-batch from the checkpoint, and every sink write here is either an
-exactly-once file-sink append or an idempotent keyed merge into a published
-table version, so no sale is lost or applied twice.
+exactly-once file-sink append or an idempotent append to a keyed log of
+committed folders, so no sale is lost or applied twice.
 
 * :func:`dedup_sales` keeps one row per sale id in streaming state (no
   watermark: a repeat is dropped however late it arrives) and appends new
   sales to a Parquet file sink.
 * :func:`latest_sales` keeps each parcel's best 2017 sale as streaming state
-  (a ``max`` of ``(date, id, logerror)``) and merges the changed parcels into
-  the latest-sale table after each micro-batch.
+  (a ``max`` of ``(date, id, logerror)``) and appends the changed parcels to
+  the latest-sale table's log after each micro-batch
+  (:class:`parcelkit.sources.keyed.KeyedLog`: O(batch) per write).
 * :func:`zip_error_stats` joins sales to the parcels' zip (a static table,
   one row per parcel), drops repeats, and keeps per zip and month the sale
   count, the count of present log errors and their sum; changed groups are
-  merged into the statistics table after each micro-batch.
+  appended to the statistics table's log after each micro-batch.
 
 For large deployments set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelkit.operators.relational import latest_per_key
-from parcelkit.sources.snapshot import latest_version, publish_table, read_published
+from parcelkit.sources.keyed import KeyedLog
 from parcelkit.sources.tables import SALE_SCHEMA, nan_to_null, read_properties
 
 LATEST_SCHEMA = T.StructType(
@@ -67,13 +68,15 @@ def _run(query_builder, available_now: bool = True):
     return q
 
 
-def merge_keyed(spark: SparkSession, root: str, updates: DataFrame, keys: list[str], schema: T.StructType, order: list) -> None:
-    """Merge ``updates`` into the table at ``root``: per key the row largest by ``order`` wins."""
-    current = latest_version(spark, root)
-    rows = updates.select(*schema.fieldNames())
-    if current is not None:
-        rows = spark.read.schema(schema).parquet(current).unionByName(rows)
-    publish_table(latest_per_key(rows, keys, order), root)
+def latest_sales_log(spark: SparkSession, table_root: str) -> KeyedLog:
+    return KeyedLog(spark, table_root, LATEST_SCHEMA, ["parcelid"], [F.col("transactiondate").desc(), F.col("sale_id").desc()])
+
+
+def zip_stats_log(spark: SparkSession, table_root: str) -> KeyedLog:
+    # A group's running counts only grow, so the larger count is the newer value.
+    return KeyedLog(
+        spark, table_root, ZIP_STATE_SCHEMA, ["regionidzip", "month"], [F.col("n_sales").desc(), F.col("n_logerror").desc()]
+    )
 
 
 # ---------------------------------------------------------------- dedup
@@ -100,13 +103,10 @@ def latest_sales(
     picked = best.select("parcelid", "_best.sale_id", "_best.logerror", "_best.transactiondate")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_keyed(
-            batch.sparkSession, table_root, batch, ["parcelid"], LATEST_SCHEMA,
-            [F.col("transactiondate").desc(), F.col("sale_id").desc()],
-        )
+        latest_sales_log(batch.sparkSession, table_root).append(batch)
 
     _run(picked.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("update"))
-    return read_published(spark, table_root, LATEST_SCHEMA)
+    return latest_sales_log(spark, table_root).current()
 
 
 # ---------------------------------------------------------------- zip and month statistics
@@ -132,14 +132,10 @@ def zip_error_stats(
     )
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        # A group's running counts only grow, so the larger count is the newer value.
-        merge_keyed(
-            batch.sparkSession, table_root, batch, ["regionidzip", "month"], ZIP_STATE_SCHEMA,
-            [F.col("n_sales").desc(), F.col("n_logerror").desc()],
-        )
+        zip_stats_log(batch.sparkSession, table_root).append(batch)
 
     _run(stats.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("update"))
-    kept = read_published(spark, table_root, ZIP_STATE_SCHEMA)
+    kept = zip_stats_log(spark, table_root).current()
     return kept.select(
         "regionidzip", "month", "n_sales", "n_logerror",
         F.when(F.col("n_logerror") > 0, F.col("sum_logerror") / F.col("n_logerror")).alias("mean_logerror"),

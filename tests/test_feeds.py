@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelkit.plans import feeds, recipe
 from parcelkit.session import work_dir
-from parcelkit.sources.snapshot import latest_version, read_published
+from parcelkit.sources.snapshot import latest_version
 from parcelkit.sources.tables import PROPERTY_SCHEMA, SALE_SCHEMA, read_sales, table_path
 from parcelkit.streaming import sales as streams
 from tests.conftest import assert_frames_match
@@ -50,10 +50,8 @@ def test_parcel_upserts_any_order_idempotent(spark, odd_dir):
     want = feeds.newest_assessment(raw).toPandas()
     parts = batches_of(raw, "id", 4)
     root = fresh(spark, "upsert")
-    feeds.merge_parcel_batches(spark, root, list(reversed(parts)))
-    once = read_published(spark, root, PROPERTY_SCHEMA).toPandas()
-    feeds.merge_parcels(spark, root, parts[2])
-    twice = read_published(spark, root, PROPERTY_SCHEMA).toPandas()
+    once = feeds.merge_parcel_batches(spark, root, list(reversed(parts))).toPandas()
+    twice = feeds.merge_parcels(spark, root, parts[2]).toPandas()
     assert_frames_match(once, want)
     assert_frames_match(twice, want)
     assert once.parcelid.is_unique
@@ -146,3 +144,17 @@ def test_stream_zip_stats(spark, odd_dir, stream_runs):
         F.count("*").alias("n_sales"), F.count("logerror").alias("n_logerror"), F.avg("logerror").alias("mean_logerror")
     )
     assert_frames_match(stream_runs["zip"].toPandas(), want.toPandas())
+
+
+def test_keyed_log_compacts_and_ignores_covered_replays(spark):
+    from parcelkit.sources.keyed import KeyedLog
+
+    schema = "k long, v long, tag string"
+    log = KeyedLog(spark, fresh(spark, "keyed"), spark.createDataFrame([], schema).schema, ["k"], [F.col("v").desc()],
+                   compact_every=3)
+    for i in range(7):
+        log.append(spark.createDataFrame([(j, i * 10 + j, f"b{i}") for j in range(5)], schema))
+    log.append(spark.createDataFrame([(0, 1, "replay of an old batch")], schema), seq=0)
+    got = {r["k"]: (r["v"], r["tag"]) for r in log.current().collect()}
+    assert got == {j: (60 + j, "b6") for j in range(5)}
+    assert log._base()[0] >= 2
