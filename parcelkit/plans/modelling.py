@@ -497,3 +497,39 @@ MEAN_BASELINE_SQL = (
     "max(rmse) FILTER (WHERE split = 'validate') AS rmse_v, max(r2) FILTER (WHERE split = 'train') AS r2_tr, "
     "max(r2) FILTER (WHERE split = 'validate') AS r2_v FROM s"
 )
+
+
+# ---------------------------------------------------------------- the modelling job
+
+WORKFLOW_TABLES = ("model_search", "preset_mvp", "preset_final", "holdout", "prediction_errors")
+
+
+def value_model_workflow_to(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Encode county, split, scale, search, fit both preset sets and score the holdout.
+
+    The scaled model table is built once and kept for every fit; each result
+    is published as a table below ``root``.  Returns one row per result table:
+    its name, the path of the version written and its row count.
+    """
+    from parcelkit.sources.snapshot import publish_table
+
+    table = model_table(spark, source_dir)
+    results = {
+        "model_search": model_search(table, powers=2.0),
+        "preset_mvp": evaluate_presets(table, MVP_PRESETS),
+        "preset_final": evaluate_presets(table, FINAL_PRESETS),
+        "holdout": holdout_evaluation(table),
+        "prediction_errors": prediction_errors(table),
+    }
+    rows = []
+    for name in WORKFLOW_TABLES:
+        path = publish_table(results[name], f"{root.rstrip('/')}/{name}")
+        rows.append((name, path, spark.read.parquet(path).count()))
+    table.unpersist()
+    return spark.createDataFrame(rows, "table string, path string, rows bigint")
+
+
+def value_model_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
+    from parcelkit.session import source_tag, work_dir
+
+    return value_model_workflow_to(spark, source_dir, work_dir(spark, "tables", source_tag(source_dir), "value_models"))
