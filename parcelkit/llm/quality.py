@@ -14,6 +14,7 @@ from parcelkit.llm.work import keep, let, read_table
 
 SPACE = r"\x20\x09-\x0D"
 WINDOW = 5
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def repeated_words(words: Column) -> Column:
@@ -44,26 +45,28 @@ def repeated_words(words: Column) -> Column:
     ).cast("long")
 
 
-def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the counts that the single-text rules use; a null text counts as empty."""
-    body = F.coalesce(F.col(text), F.lit(""))
+def measure_text(text: Column, min_words: int = 10, max_repeat_percent: int = 20) -> Column:
+    """The counts that the single-text rules use and ``base_failed``, their verdict, as one struct.
+
+    A null text counts as empty, and fails.
+    """
+    body = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
-    split = docs.withColumns(
-        {"_words": F.regexp_extract_all(body, F.lit(f"[^{SPACE}]+"), F.lit(0)), "_lines": lines}
-    )
-    return split.withColumns(
-        {
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
-            "n_symbols": F.char_length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": repeated_words(F.col("_words")),
-        }
-    ).drop("_words", "_lines")
 
+    def counts(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            F.char_length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            repeated_words(words).alias("n_repeat_words"),
+        )
+
+    def judged(m: Column) -> Column:
+        failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
+        return F.struct(*[m[name].alias(name) for name in MEASURES], failed.alias("base_failed"))
 
-def fails_text_rules(min_words: int = 10, max_repeat_percent: int = 20) -> Column:
-    return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    return let(let(F.regexp_extract_all(body, F.lit(f"[^{SPACE}]+"), F.lit(0)), counts), judged)
 
 
 def _line_hash(source: Column, line: Column) -> Column:
@@ -121,11 +124,11 @@ def apply_rules(docs: DataFrame, max_removed: float = 0.8) -> DataFrame:
     ``doc_id``, ``source`` and ``text``; other columns are left out.
     """
     removed = keep(boilerplate_lines(docs).groupBy("doc_id").agg(F.sum("chars").alias("removed_chars")), "removed")
-    measured = text_measures(docs.select("doc_id", "text", F.char_length("text").alias("all_chars"))).drop("text")
-    joined = measured.join(removed, "doc_id", "left").withColumn("base_failed", fails_text_rules())
-    return joined.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.coalesce("removed_chars", F.lit(0)) <= max_removed * F.col("all_chars"))).alias("kept"),
+    measured = docs.select("doc_id", F.char_length("text").alias("all_chars"), measure_text(F.col("text")).alias("m"))
+    few_removed = F.coalesce("removed_chars", F.lit(0)) <= max_removed * F.col("all_chars")
+    return measured.join(removed, "doc_id", "left").select(
+        "doc_id", *[f"m.{name}" for name in MEASURES], "m.base_failed",
+        (~F.col("m.base_failed") & few_removed).alias("kept"),
         F.coalesce("removed_chars", F.lit(0)).cast("long").alias("removed_chars"),
     )
 
@@ -140,8 +143,7 @@ def clean_documents(docs: DataFrame, max_removed: float = 0.8) -> DataFrame:
     )
     found = keep(found, "boilerplate")
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.col("text").alias("text"))
-    rows = rows.withColumn("n_chars", F.char_length("text"))
-    passed = text_measures(rows).where(~fails_text_rules()).select("doc", "id", "text", "n_chars")
+    passed = rows.where(~measure_text(F.col("text"))["base_failed"]).withColumn("n_chars", F.char_length("text"))
     joined = passed.join(found.withColumnRenamed("doc_id", "id"), "id", "left")
     joined = joined.where(F.coalesce("chars", F.lit(0)) <= max_removed * F.col("n_chars"))
     source = F.coalesce(F.col("doc.source"), F.lit(""))
