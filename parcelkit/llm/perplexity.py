@@ -188,14 +188,16 @@ def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, max_h
     text there is no model: perplexities are null and nothing is kept.
     """
     trusted = keep(trusted.select("doc_id").distinct(), "trusted")
-    lessons = docs.select("doc_id", "text").join(trusted.where(~held_out(F.col("doc_id"))), "doc_id", "left_semi")
+    # The list grows with the corpus, so it is shuffled at every size instead of sent to each task.
+    teachers = trusted.where(~held_out(F.col("doc_id"))).hint("merge")
+    lessons = docs.select("doc_id", "text").join(teachers, "doc_id", "left_semi")
     counts = keep(continuation_counts(keep(count_ngrams(lessons), "ngrams")), "ngram-levels")
     languages = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"))
     scored = keep(score_documents(docs, counts, max_histories).join(languages, "doc_id"), "perplexity")
     known = scored.join(trusted.where(held_out(F.col("doc_id"))), "doc_id", "left_semi").where("perplexity is not null")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    own, common = known.groupBy("lang").agg(limit.alias("own")), known.agg(limit.alias("common"))
-    out = scored.join(own, "lang", "left").crossJoin(common).withColumn("threshold", F.coalesce("own", "common"))
+    own, common = known.groupBy("lang").agg(limit.alias("own")), known.agg(limit).first()[0]
+    out = scored.join(own, "lang", "left").withColumn("threshold", F.coalesce("own", F.lit(common).cast("double")))
     return out.select(
         "doc_id", "lang", "n_scored", "perplexity", "threshold",
         F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)).alias("kept"),
