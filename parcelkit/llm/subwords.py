@@ -99,16 +99,16 @@ def sample(pieces: Pieces, texts: list[str], seeds: np.ndarray) -> tuple[np.ndar
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
     word, w_start, w_size = rank[word], start[example][order], size[example][order]
-    choices, piece_of, base = _filter(pieces, codes, prefix, inverse, w_start, w_size)
+    choices, piece_of, base = _filter(pieces, prefix, inverse, w_start, w_size)
 
     token = np.full(len(codes), -1, np.int64)
-    doc_seed = np.repeat(seeds, np.diff(offsets))
+    place = np.arange(len(codes), dtype=np.uint64)
+    key = np.repeat(seeds - offsets[:-1].astype(np.uint64) * STEP, np.diff(offsets)) + place * STEP
     left, begin = size.copy(), start
     while len(word):
         end = begin + left
-        local = (end - np.repeat(offsets[:-1], np.diff(offsets))[end - 1]).astype(np.uint64)
-        draw = (mix(doc_seed[end - 1] + local * STEP) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-        row = base[word] + left - 1
+        draw = (mix(key[end - 1]) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
+        row = base[left - 1] + word
         length = (choices[row] <= draw[:, None]).sum(axis=1)
         token[end - 1] = piece_of[row, length]
         left = left - length - 1
@@ -117,36 +117,36 @@ def sample(pieces: Pieces, texts: list[str], seeds: np.ndarray) -> tuple[np.ndar
     return _spell(pieces, codes, token, offsets)
 
 
-def _filter(pieces, codes, prefix, inverse, start, size) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _filter(pieces, prefix, inverse, start, size) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward pass over distinct words, sorted by falling length.
 
-    For each word and end position: cumulated chances of the last piece's length, and the piece of
-    each length.  Chances are renewed at each step, so words of any length keep their precision.
+    For each position and word: cumulated chances of the length of the piece that ends there, and
+    the piece of each length.  The rows of one position lie together, from ``base[position]`` on.
+    Chances are renewed at each step, so words of any length keep their precision.
     """
-    base = np.cumsum(size) - size
-    total = int(size.sum())
-    at = np.repeat(start - base, size) + np.arange(total)  # place of each character in the batch
-    rest = np.repeat(base + size, size) - np.arange(total)  # characters to the end of its word
+    reaching = np.searchsorted(-size, -np.arange(1, int(size[0]) + 1), "right")
+    base = np.cumsum(reaching) - reaching
+    position = np.repeat(np.arange(len(reaching)), reaching)
+    word = np.arange(len(position)) - base[position]
+    at, rest = start[word] + position, size[word] - position
     longest = min(pieces.longest, int(size[0]))
-    weight = np.zeros((total, longest), np.float32)
-    piece_of = np.full((total, longest), -2, np.int32)
-    where = np.arange(total)
+    weight = np.zeros((len(position), longest), np.float32)
+    piece_of = np.full((len(position), longest), -2, np.int32)
     for n in range(1, longest + 1):
-        where = where[rest[where] >= n]
-        p = at[where]
-        hit, piece = pieces.look_up((prefix[p + n] - prefix[p]) * inverse[p])
-        row = where[hit] + n - 1
+        inside = rest >= n
+        at, rest, position, word = at[inside], rest[inside], position[inside], word[inside]
+        hit, piece = pieces.look_up((prefix[at + n] - prefix[at]) * inverse[at])
+        row = base[position[hit] + n - 1] + word[hit]
         weight[row, n - 1], piece_of[row, n - 1] = pieces.weights[piece], pieces.ids[piece]
     weight[piece_of[:, 0] == -2, 0] = pieces.fallback
     reach = np.zeros((len(size), longest))
     reach[:, 0] = 1
-    words = np.searchsorted(-size, -np.arange(1, int(size[0]) + 1), "right")
-    for t, n in enumerate(words):
-        row = base[:n] + t
-        ways = np.cumsum(reach[:n] * weight[row], axis=1)
-        all_ways = ways[:, -1:]
-        weight[row] = ways / all_ways
-        reach[:n, 1:] = reach[:n, :-1] / all_ways
+    for first, n in zip(base, reaching, strict=True):
+        ways = reach[:n] * weight[first : first + n]
+        np.cumsum(ways, axis=1, out=ways)
+        ways_here = ways[:, -1:].copy()
+        np.divide(ways, ways_here, out=weight[first : first + n], casting="same_kind")
+        reach[:n, 1:] = reach[:n, :-1] / ways_here
         reach[:n, 0] = 1
     weight[:, -1] = 2  # a draw always ends at the last length
     return weight, piece_of, base
