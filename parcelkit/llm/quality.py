@@ -92,7 +92,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     second = first.withColumn(
         "second", F.array_min(F.transform(F.filter("lines", lambda x: x["line"] != F.col("first")), lambda x: x["line"]))
     )
-    return second.select("doc_id", "source", "first", "second", F.explode("lines").alias("x")).select(
+    return second.select("doc_id", "source", "first", "second", F.explode_outer("lines").alias("x")).where("x is not null").select(
         "doc_id", "source", "x.line", "x.chars",
         F.when(F.col("x.line") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("mark"),
     )

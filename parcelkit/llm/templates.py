@@ -51,6 +51,8 @@ TOKEN = (
 def walk(page: str) -> Iterator[tuple[str, str, bool, bool, bool, bool]]:
     """Pieces of text with their place: token, raw text, furniture, in an article, in a link, new block.
 
+    Each block element also gives one piece without text, where it starts.
+
     Unclosed and wrongly nested elements are closed where the next block or the end of an outer
     element shows that they must have ended.
     """
@@ -89,6 +91,7 @@ def walk(page: str) -> Iterator[tuple[str, str, bool, bool, bool, bool]]:
             or bool(names and name not in ARTICLE and name not in ("html", "body") and FURNITURE_NAMES.search(names))
         )
         stack.append((name, f"{parent}>{name}.{names}" if names else f"{parent}>{name}", furniture, article or name in ARTICLE))
+        yield stack[-1][1], "", furniture, stack[-1][3], link, True
     if at < len(page):
         _, token, furniture, article = stack[-1]
         yield token, page[at:], furniture, article, link, fresh
@@ -98,6 +101,8 @@ def main_text(page: str, slots: frozenset[str] = frozenset()) -> str:
     """The blocks of the page's article, or of the whole page without one, less furniture and ``slots``."""
     blocks: list[tuple[bool, list[str]]] = []
     for token, text, furniture, article, _, fresh in walk(page):
+        if not text:
+            continue
         if fresh or not blocks or blocks[-1][0] != article:
             blocks.append((article, []))
         if not furniture and (article or not slots or not any(token == s or token.startswith(s + ">") for s in slots)):
@@ -115,14 +120,13 @@ def _count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for token, text, furniture, article, link, _ in walk(page):
                 if not (furniture or article):
                     words = "".join(text.split())
-                    if words or token not in seen:
-                        x = seen.setdefault(token, [0, 0, 0])
-                        x[0] += len(words)
-                        x[1] += len(words) * link
-                        x[2] = crc32(words.encode("utf-8", "replace"), x[2])
+                    x = seen.setdefault(token, [0, 0, 0, 0])
+                    x[0] += len(words)
+                    x[1] += len(words) * link
+                    x[2] = crc32(words.encode("utf-8", "replace"), x[2])
+                    x[3] += not text
             mark1, mark2 = crc32(b"1%d" % page_id), crc32(b"2%d" % page_id)
-            for token, (chars, links, digest) in seen.items():
-                n = page.count("<" + token.rpartition(">")[2].partition(".")[0])
+            for token, (chars, links, digest, n) in seen.items():
                 x = rows.setdefault((host, token), [0, 0, 0, 0, 0, digest, digest])
                 for i, value in enumerate((1, n * mark1, n * mark2, chars, links)):
                     x[i] += value
