@@ -65,10 +65,6 @@ def split_data(df: DataFrame, key: str, seed: int = SPLIT_SEED, test_share: floa
     return numbered.withColumn("split", split).drop("_h", "_b", "_rn", "_off")
 
 
-def split_frames(df: DataFrame, column: str = "split") -> tuple[DataFrame, DataFrame, DataFrame]:
-    return tuple(df.where(F.col(column) == s) for s in ("train", "validate", "test"))
-
-
 # ---------------------------------------------------------------- scaling
 
 
@@ -104,7 +100,7 @@ def fit_scaler(train: DataFrame, columns: Sequence[str], kind: str) -> Scaler:
             if kind == "minmax":
                 aggs += [F.min(x).alias(f"a_{c}"), (F.max(x) - F.min(x)).alias(f"b_{c}")]
             else:
-                aggs += [F.avg(x).alias(f"a_{c}"), F.stddev_pop(x).alias(f"b_{c}")]
+                aggs += [F.avg(x).alias(f"a_{c}"), F.when(F.max(x) > F.min(x), F.stddev_pop(x)).otherwise(0.0).alias(f"b_{c}")]
         row = train.agg(*aggs).collect()[0]
         return Scaler(kind, {c: row[f"a_{c}"] for c in cols}, {c: row[f"b_{c}"] for c in cols})
     if kind == "robust":
@@ -126,20 +122,18 @@ def scale_splits(df: DataFrame, columns: Sequence[str], kind: str, split_col: st
 # ---------------------------------------------------------------- encoding
 
 
-def fit_levels(df: DataFrame, columns: Sequence[str], max_levels: int = 10_000) -> dict[str, list[str]]:
-    """Sorted distinct non-null levels of each column; more than ``max_levels`` in a column raises."""
+def fit_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-null levels of each column."""
     cols = list(columns)
     if not cols:
         return {}
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level")) for c in cols]))
     levels = df.select(stacked.alias("_l")).select("_l.*").where(F.col("level").isNotNull()).distinct()
-    rows = levels.limit(max_levels * len(cols) + 1).collect()
+    rows = levels.collect()  # as many rows as the encoded table will have columns
     out: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:
         out[r["column"]].append(r["level"])
-    for c, lv in out.items():
-        if len(lv) > max_levels:
-            raise ValueError(f"column {c} has more than {max_levels} levels")
+    for lv in out.values():
         lv.sort()
     return out
 
@@ -149,13 +143,12 @@ def one_hot(
     columns: Sequence[str] | None = None,
     levels: dict[str, list[str]] | None = None,
     drop_first: bool = False,
-    max_levels: int = 10_000,
 ) -> DataFrame:
     """Append an int ``<col>_<level>`` per level (sorted); null gives all zeros; originals kept."""
     from pyspark.sql import types as T
 
     cols = list(columns) if columns is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    levels = levels or fit_levels(df, cols, max_levels)
+    levels = levels or fit_levels(df, cols)
     new = {}
     for c in cols:
         lv = levels[c][1:] if drop_first else levels[c]

@@ -114,8 +114,9 @@ def quantiles_from_ranks(ranks: DataFrame, probs: Sequence[float], group: Sequen
 
     For sorted values ``x_0 <= ... <= x_(n-1)`` and ``h = p (n - 1)`` the result
     is ``x_floor(h) + (h - floor(h)) (x_ceil(h) - x_floor(h))``.  The targets,
-    groups x probabilities rows, are broadcast; each rank row is probed only
-    against the targets of its own group.
+    groups x probabilities rows, are broadcast where the groups are columns, whose
+    number the schema bounds; each rank row is probed only against the targets
+    of its own group.
     """
     g = list(group)
     spark = ranks.sparkSession
@@ -127,7 +128,7 @@ def quantiles_from_ranks(ranks: DataFrame, probs: Sequence[float], group: Sequen
         (F.col("p") * (F.col("n") - 1)).alias("h"),
     )
     targets = targets.withColumns({"r_lo": F.floor("h"), "r_hi": F.ceil("h")})
-    t = F.broadcast(targets).alias("t")
+    t = (F.broadcast(targets) if g == ["column"] else targets).alias("t")
     r = ranks.alias("r")
     cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in g]
     last = F.col("r.cum_lt") + F.col("r.cnt") - 1

@@ -243,12 +243,6 @@ def lasso_fit(stats: LeastSquaresStats, features: Sequence[Monomial], alpha: flo
     return np.concatenate([[ybar - means @ w], w])
 
 
-def lasso_objective(stats: LeastSquaresStats, features: Sequence[Monomial], coef: np.ndarray, alpha: float) -> float:
-    design = [()] + list(features)
-    n = stats.n("train")
-    return stats.sse("train", design, coef) / (2 * n) + alpha * float(np.sum(np.abs(coef[1:])))
-
-
 # ---------------------------------------------------------------- Tweedie
 
 
@@ -390,24 +384,6 @@ def tweedie_fit_many(
     return out
 
 
-def tweedie_objective(train: DataFrame, y: str, model: TweedieModel) -> float:
-    """The penalised objective of a fitted model, recomputed in one pass (for checks)."""
-    eta = F.lit(float(model.coef[0]))
-    for c, w in zip(model.features, model.coef[1:]):
-        eta = eta + F.lit(float(w)) * F.col(c)
-    mu = F.exp(eta)
-    yv = F.col(y).cast("double")
-    p = model.power
-    if p == 2:
-        dev = F.log(mu / yv) + yv / mu - 1
-    elif p == 1:
-        dev = F.when(yv > 0, yv * F.log(yv / mu)).otherwise(0.0) - yv + mu
-    else:
-        dev = F.pow(yv, 2 - p) / ((1 - p) * (2 - p)) - yv * F.pow(mu, 1 - p) / (1 - p) + F.pow(mu, 2 - p) / (2 - p)
-    mean_dev = train.agg(F.avg(dev)).collect()[0][0]
-    return float(mean_dev) + 0.5 * model.alpha * float(np.sum(model.coef[1:] ** 2))
-
-
 def log_link_prediction(features: Sequence[str], coef: np.ndarray) -> Column:
     eta = F.lit(float(coef[0]))
     for c, w in zip(features, coef[1:]):
@@ -455,8 +431,3 @@ def linear_design(features: Sequence[str]) -> list[Monomial]:
 
 def poly_design(features: Sequence[str], degree: int) -> list[Monomial]:
     return monomials(features, degree)
-
-
-def canonical(design: Sequence[Monomial]) -> list[Monomial]:
-    """Monomials with factors sorted, so subset designs index into a larger expansion."""
-    return [tuple(sorted(m)) for m in design]

@@ -51,28 +51,5 @@ def latest_struct_per_key(df: DataFrame, key: str, order: Sequence[str], payload
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in fields])
 
 
-def attach_statistics(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Put the columns of a one-row statistics frame beside every row.
-
-    The statistics frame is an aggregate without grouping, so it has exactly one
-    row and its broadcast is bounded.
-    """
-    return df.crossJoin(F.broadcast(stats))
-
-
-def drop_columns(df: DataFrame, columns: Iterable[str], strict: bool = True) -> DataFrame:
-    """Drop named columns; unknown names raise unless ``strict`` is false."""
-    cols = list(columns)
-    if strict:
-        missing = [c for c in cols if c not in df.columns]
-        if missing:
-            raise ValueError(f"unknown columns: {missing}")
-    return df.drop(*cols)
-
-
 def drop_by_suffix(df: DataFrame, suffix: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.endswith(suffix)])
-
-
-def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)

@@ -89,7 +89,7 @@ def shape_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.count(x).alias(f"{c}__n"),
             F.skewness(x).alias(f"{c}__g1"),
             F.kurtosis(x).alias(f"{c}__g2"),
-            F.var_pop(x).alias(f"{c}__m2"),
+            F.when(F.max(x) > F.min(x), F.var_pop(x)).otherwise(0.0).alias(f"{c}__m2"),
         ]
     one = df.agg(*aggs)
     rows = F.array(
@@ -132,12 +132,14 @@ def group_ttest(
     g_name, n_name, m_name, t_name, p_name = names
     x = F.col(value).cast("double")
     per = df.where(x.isNotNull()).groupBy(group).agg(
-        F.count(x).alias("_n"), F.avg(x).alias("_mean"), F.stddev_samp(x).alias("_sd")
+        F.count(x).alias("_n"), F.avg(x).alias("_mean"), F.stddev_samp(x).alias("_sd"),
+        # Rounding can leave equal values a tiny spread, so the range tells whether they vary.
+        (F.max(x) > F.min(x)).alias("_varies"),
     )
     overall = df.agg(F.avg(x).alias("_overall"))
     joined = per.crossJoin(F.broadcast(overall))
     n = F.col("_n").cast("double")
-    ok = (F.col("_n") >= 2) & (F.col("_sd") > 0)
+    ok = (F.col("_n") >= 2) & F.col("_varies") & (F.col("_sd") > 0)
     t = F.when(ok, (F.col("_mean") - F.col("_overall")) / (F.col("_sd") / F.sqrt(n)))
     return joined.select(
         F.col(group).alias(g_name),
@@ -281,7 +283,7 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, levels: Sequence[str]
     one = h_parts.crossJoin(ties)
     nn = F.col("nn")
     raw = 12.0 / (nn * (nn + 1)) * F.col("s") - 3 * (nn + 1)
-    denom = 1 - F.col("ties") / (nn * nn * nn - nn)
+    denom = 1 - F.try_divide(F.col("ties"), nn * nn * nn - nn)
     h = F.when(denom > 0, raw / denom)
     return one.select(
         nn.cast("long").alias("n"),
@@ -305,15 +307,6 @@ def line_fit(df: DataFrame, x: str, y: str) -> DataFrame:
         F.min(F.when(yv.isNotNull(), xv)).alias("min_x"),
         F.max(F.when(yv.isNotNull(), xv)).alias("max_x"),
     )
-    sse = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
+    sse = F.greatest(F.col("syy") - F.coalesce(F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx")), F.lit(0.0)), F.lit(0.0))
     r2 = F.when(F.col("syy") > 0, 1 - sse / F.col("syy"))
     return one.select("n", "slope", "intercept", r2.alias("r2"), "sxx", sse.alias("sse"), "mean_x", "min_x", "max_x")
-
-
-def t_p_two_sided_value(t: float, dof: float) -> float:
-    """Two-sided p of a t statistic as a Python number (for driver-side summaries)."""
-    from parcelkit.functions.pvalues import regularized_beta
-
-    if dof <= 0 or t is None or math.isnan(t):
-        return float("nan")
-    return regularized_beta(dof / (dof + t * t), dof / 2.0, 0.5)

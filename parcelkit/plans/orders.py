@@ -8,8 +8,6 @@ the parcel workflow's acquire -> trim -> test shape on a second data set.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +21,10 @@ ORDER_TRIM = [TrimRule("o_totalprice", 0.005, 0.99)]
 
 def latest_orders_of_year(orders: DataFrame, customers: DataFrame, nations: DataFrame, year: int) -> DataFrame:
     """Each customer's latest order dated in ``year`` with its nation's name (null if none)."""
-    start = dt.datetime(year, 1, 1)
-    end = dt.datetime(year + 1, 1, 1)
+    # Timestamp literals follow the session's time zone, wherever the driver runs.
+    start, end = (F.expr(f"TIMESTAMP '{y:04d}-01-01 00:00:00'") for y in (year, year + 1))
     in_year = orders.where(
-        (F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)) & F.col("o_totalprice").isNotNull()
+        (F.col("o_orderdate") >= start) & (F.col("o_orderdate") < end) & F.col("o_totalprice").isNotNull()
     ).select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
     latest = latest_per_key(in_year, "o_custkey", [F.col("o_orderdate").desc(), F.col("o_orderkey").asc()])
     with_cust = latest.join(customers.select(F.col("c_custkey").alias("o_custkey"), "c_nationkey"), "o_custkey")

@@ -200,8 +200,10 @@ def sparse_column_report(acquired: DataFrame) -> DataFrame:
 
 
 def acquire_properties(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The acquired parcel-sale table, one row per parcel."""
-    return acquire_from(spark, source_dir)
+    """The acquired parcel-sale table, one row per parcel, written as a table and read back."""
+    root = work_dir(spark, "tables", source_tag(source_dir), "acquired_parcels")
+    publish_table(acquire_from(spark, source_dir), root)
+    return read_published(spark, root, ACQUIRED_SCHEMA)
 
 
 def snapshot_path(spark: SparkSession, source_dir: str) -> str:
@@ -258,10 +260,6 @@ def sparse_column_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sparse_column_report(acquire_from(spark, source_dir))
 
 
-def threshold_of(rows: int, share: float = COLUMN_KEEP_SHARE) -> int:
-    return half_even(share * rows)
-
-
 
 def _nan_free(alias: str, name: str, typ: str) -> str:
     return f"CASE WHEN isnan({alias}.{name}) THEN NULL ELSE {alias}.{name} END AS {name}" if typ == "double" else f"{alias}.{name}"

@@ -5,10 +5,12 @@
 * :func:`zip_error_drift`: per zip, the mean log error of 2017 sales in its
   first and last quarter with sales, and the change between them, to spot
   where the value estimate drifts.
+* :func:`zip_value_quantile_bands`: per zip, the exact 10th, 50th and 90th
+  percentile of assessed value and the share of parcels sold in the year.
 * :func:`duplicate_parcel_report`: parcels loaded more than once, with the
   columns whose values differ between their rows.
 
-All three are grouped aggregates (map-side combined) or exact grouped
+All of them are grouped aggregates (map-side combined) or exact grouped
 quantiles from the distributed rank table; no group is gathered into one task.
 """
 
@@ -37,6 +39,36 @@ def county_month_value_index(clean: DataFrame) -> DataFrame:
     return counts.join(medians, ["county", "month"]).select("county", "month", "n", "median_value")
 
 
+def zip_value_quantile_bands(properties: DataFrame, sales: DataFrame, year: str = SALE_YEAR) -> DataFrame:
+    """Per zip: parcels, those with a value, exact value percentiles and the share sold in ``year``.
+
+    A parcel counts by its row of the latest assessment year, then the largest
+    id.  Parcels without a zip form a group of their own.
+    """
+    newest = latest_per_key(
+        properties.select("id", "parcelid", "regionidzip", "assessmentyear", "taxvaluedollarcnt"),
+        "parcelid", [F.col("assessmentyear").desc_nulls_last(), F.col("id").desc()],
+    )
+    sold = sales.where(F.col("transactiondate").startswith(year)).select("parcelid", F.lit(1).alias("sold")).distinct()
+    rows = newest.join(sold, "parcelid", "left").withColumn("zip", F.coalesce("regionidzip", F.lit(-1.0)))
+    value = F.col("taxvaluedollarcnt")
+    counts = rows.groupBy("zip").agg(
+        F.max("regionidzip").alias("regionidzip"), F.count("*").alias("n_parcels"), F.count(value).alias("n_valued"),
+        (F.count("sold") / F.count("*")).alias("sold_share"),
+    )
+    ranks = rank_table(rows.where(value.isNotNull()).select("zip", value.alias("value")), group=("zip",))
+    bands = quantiles_from_ranks(ranks, [0.1, 0.5, 0.9], group=("zip",)).groupBy("zip").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for name, p in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9))]
+    )
+    return counts.join(bands, "zip", "left").select(
+        "regionidzip", "n_parcels", "n_valued", "p10", "p50", "p90", "sold_share"
+    )
+
+
+def zip_value_quantile_bands_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return zip_value_quantile_bands(read_properties(spark, source_dir), read_sales(spark, source_dir))
+
+
 def zip_error_drift(properties: DataFrame, sales: DataFrame, year: str = SALE_YEAR) -> DataFrame:
     """Per zip: sales of ``year``, the first and last quarter with sales, their mean log errors and the change.
 
@@ -132,3 +164,13 @@ ZIP_ERROR_DRIFT_SQL = (
     "FROM b JOIN q f ON f.regionidzip = b.regionidzip AND f.quarter = b.first_quarter "
     "JOIN q l ON l.regionidzip = b.regionidzip AND l.quarter = b.last_quarter"
 )
+
+ZIP_VALUE_QUANTILE_BANDS_SQL = (
+    "WITH p AS (SELECT *, CASE WHEN isnan(taxvaluedollarcnt) THEN NULL ELSE taxvaluedollarcnt END AS v, "
+    "CASE WHEN isnan(regionidzip) THEN NULL ELSE regionidzip END AS zip FROM properties_2017 "
+    "QUALIFY row_number() OVER (PARTITION BY parcelid ORDER BY assessmentyear DESC NULLS LAST, id DESC) = 1), "
+    "s AS (SELECT DISTINCT parcelid AS sold FROM predictions_2017 WHERE transactiondate LIKE '2017%') "
+    "SELECT zip AS regionidzip, count(*) AS n_parcels, count(v) AS n_valued, quantile_cont(v, 0.1) AS p10, "
+    "quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.9) AS p90, count(sold) / count(*) AS sold_share "
+    "FROM p LEFT JOIN s ON p.parcelid = s.sold GROUP BY zip"
+)

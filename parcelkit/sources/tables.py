@@ -77,9 +77,6 @@ LOOKUPS: dict[str, tuple[str, str]] = {
     "typeconstructiontype": ("typeconstructiontypeid", "typeconstructiondesc"),
 }
 
-# Largest lookup the jobs will broadcast; a lookup above it is shuffle-joined instead.
-LOOKUP_BROADCAST_MAX_ROWS = 100_000
-
 _TYPES = {
     "bigint": T.LongType(),
     "int": T.IntegerType(),
@@ -136,8 +133,3 @@ def read_lookup(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def read_lookups(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: read_lookup(spark, source_dir, name) for name in LOOKUPS}
-
-
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Any table of a source folder as stored (used for the shared order tables)."""
-    return nan_to_null(spark.read.parquet(table_path(source_dir, name)))

@@ -43,13 +43,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def schema_with_overrides(inferred: T.StructType, overrides: Mapping[str, T.DataType]) -> T.StructType:
-    """An inferred schema with some columns forced to a declared type (such as text)."""
-    return T.StructType(
-        [T.StructField(f.name, overrides.get(f.name, f.dataType), True) for f in inferred.fields]
-    )
-
-
 def read_jdbc_table(
     spark: SparkSession,
     url: str,

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from parcelkit.operators.relational import latest_per_key
 from parcelkit.sources.keyed import KeyedLog
+from parcelkit.sources.snapshot import publish_table, read_published
 from parcelkit.sources.tables import SALE_SCHEMA, nan_to_null, read_properties
 
 LATEST_SCHEMA = T.StructType(
@@ -58,7 +59,7 @@ def sale_stream(spark: SparkSession, feed_dir: str, files_per_batch: int | None
     reader = spark.readStream.schema(SALE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return nan_to_null(reader.parquet(feed_dir))
+    return reader.parquet(feed_dir)
 
 
 def _run(query_builder, available_now: bool = True):
@@ -122,8 +123,10 @@ def zip_error_stats(
     spark: SparkSession, source_dir: str, feed_dir: str, table_root: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Per zip and sale month: distinct sales, present log errors and their mean, kept current."""
-    zips = parcel_zips(read_properties(spark, source_dir))
-    sales = sale_stream(spark, feed_dir, files_per_batch).dropDuplicates(["id"])
+    # Written once: a plan would be computed again for every micro-batch.
+    publish_table(parcel_zips(read_properties(spark, source_dir)), f"{table_root.rstrip('/')}-parcel-zips")
+    zips = read_published(spark, f"{table_root.rstrip('/')}-parcel-zips")
+    sales = nan_to_null(sale_stream(spark, feed_dir, files_per_batch)).dropDuplicates(["id"])
     joined = sales.join(zips, "parcelid", "inner").withColumn("month", F.substring("transactiondate", 1, 7))
     stats = joined.groupBy("regionidzip", "month").agg(
         F.count("*").alias("n_sales"),
