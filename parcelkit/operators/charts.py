@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelkit.functions.pvalues import student_t_quantile
 from parcelkit.operators.stats import line_fit
@@ -49,22 +50,25 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFram
 
 
 def density_grid(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
-    """``(x_bin, y_bin, count)`` of non-empty cells of an equal-width grid over rows with both values."""
-    xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
-    both = df.select(xv.alias("x"), yv.alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    r = both.agg(F.min("x").alias("xa"), F.max("x").alias("xb"), F.min("y").alias("ya"), F.max("y").alias("yb"))
-    xa, xb = _bounds(F.col("xa"), F.col("xb"))
-    ya, yb = _bounds(F.col("ya"), F.col("yb"))
-    r = r.select(xa.alias("xa"), xb.alias("xb"), ya.alias("ya"), yb.alias("yb"))
-    return (
-        both.crossJoin(F.broadcast(r))
-        .select(
-            equal_width_bin(F.col("x"), F.col("xa"), F.col("xb"), bins).alias("x_bin"),
-            equal_width_bin(F.col("y"), F.col("ya"), F.col("yb"), bins).alias("y_bin"),
-        )
-        .groupBy("x_bin", "y_bin")
-        .agg(F.count("*").alias("count"))
-    )
+    """``(x_bin, y_bin, count)`` of the non-empty cells over rows with both values.
+
+    Numbers fall into equal-width bins over their range.  Each text of a text column is a
+    level of its own.
+    """
+    both = df.select(*[F.col(c).alias(n) if is_text(df, c) else F.col(c).cast("double").alias(n) for c, n in ((x, "x"), (y, "y"))])
+    both = both.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    numbers = [n for n in ("x", "y") if not is_text(both, n)]
+    cells = {n: F.col(n) for n in ("x", "y")}
+    if numbers:
+        r = both.agg(*[f(n).alias(f"{n}_{f.__name__}") for n in numbers for f in (F.min, F.max)])
+        both = both.crossJoin(F.broadcast(r))
+        for n in numbers:
+            cells[n] = equal_width_bin(F.col(n), *_bounds(F.col(f"{n}_min"), F.col(f"{n}_max")), bins)
+    return both.groupBy(*[cells[n].alias(f"{n}_bin") for n in ("x", "y")]).agg(F.count("*").alias("count"))
+
+
+def is_text(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, T.StringType)
 
 
 def geo_grid(df: DataFrame, group: str, value: str, error: str, cell: float = 50000.0) -> DataFrame:
@@ -94,8 +98,9 @@ def trend_line(df: DataFrame, x: str, y: str, points: int = 100, level: float =
     The fit is one aggregate; the band's t quantile (one number) is found on
     the driver; the rows are made by Spark from the one-row fit.
     """
-    fit = line_fit(df, x, y).persist()
-    row = fit.collect()[0]
+    fit = line_fit(df, x, y)
+    row = fit.first()
+    fit = df.sparkSession.createDataFrame([row], fit.schema)
     n = row["n"] or 0
     tq = student_t_quantile(0.5 + level / 2.0, n - 2) if n > 2 else None
     steps = fit.sparkSession.range(points + 1).select(F.col("id").cast("int").alias("k"))

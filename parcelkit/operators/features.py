@@ -43,26 +43,27 @@ def split_sizes(n: int, test_share: float = 0.2, validate_share: float = 0.25) -
 def split_data(df: DataFrame, key: str, seed: int = SPLIT_SEED, test_share: float = 0.2, validate_share: float = 0.25) -> DataFrame:
     """Add ``split`` ('train', 'validate', 'test') with exact sizes, ordered by (hash, key).
 
-    The hash is uniform, so its leading bits cut the rows into equal buckets.
-    A window numbers rows inside each bucket, and the counts of earlier buckets
-    (a table of at most 2^bits rows) turn that into a global position.  The
-    result does not depend on row order or partitioning.
+    Only the two cuts between the splits matter.  Row counts per leading half of
+    the hash, at most 65,536 of them, show which two buckets hold the cuts; those
+    buckets alone are sorted, and every row is labelled where it lies.  ``key``
+    must be unique and never null.
     """
-    n = df.count()
-    train_n, validate_n, _ = split_sizes(n, test_share, validate_share)
-    bits = max(0, min(20, math.ceil(math.log2(max(n, 1) / 200_000)))) if n > 200_000 else 0
-    hashed = df.withColumn("_h", split_hash(F.col(key), seed)).withColumn(
-        "_b", F.shiftright(F.col("_h"), 32 - bits) if bits else F.lit(0).cast("long")
-    )
-    per_bucket = hashed.groupBy("_b").agg(F.count("*").alias("_bn"))
-    offsets = per_bucket.select(
-        "_b", F.coalesce(F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
-    )
-    w = Window.partitionBy("_b").orderBy("_h", key)
-    numbered = hashed.withColumn("_rn", F.row_number().over(w)).join(F.broadcast(offsets), "_b")
-    pos = F.col("_off") + F.col("_rn") - 1
-    split = F.when(pos < train_n, "train").when(pos < train_n + validate_n, "validate").otherwise("test")
-    return numbered.withColumn("split", split).drop("_h", "_b", "_rn", "_off")
+    h, k = split_hash(F.col(key), seed), F.col(key)
+    hashed = df.select(h.alias("h"), k.alias("k"))
+    bucket = F.shiftright("h", 16)
+    counts = sorted(tuple(r) for r in hashed.groupBy(bucket.alias("b")).count().collect())
+    train_n, validate_n, _ = split_sizes(sum(n for _, n in counts), test_share, validate_share)
+
+    def before(position: int) -> Column:
+        for b, n in counts:
+            if position < n:
+                cut = hashed.where(bucket == b).orderBy("h", "k").offset(position).first()
+                return (h < cut["h"]) | ((h == cut["h"]) & (k < cut["k"]))
+            position -= n
+        return F.lit(True)
+
+    label = F.when(before(train_n), "train").when(before(train_n + validate_n), "validate").otherwise("test")
+    return df.withColumn("split", label)
 
 
 # ---------------------------------------------------------------- scaling

@@ -65,6 +65,18 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     )
 
 
+def bucket_offsets(per_bucket: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``per_bucket`` with ``_offset``, the values in earlier buckets of the group, and ``n``, all its values."""
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return per_bucket.select(
+        *group,
+        "_bucket",
+        "_bcnt",
+        F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_bcnt").over(Window.partitionBy(*group)).alias("n"),
+    )
+
+
 def rank_table(
     long_df: DataFrame,
     group: Sequence[str] = ("column",),
@@ -87,15 +99,7 @@ def rank_table(
     )
     within = Window.partitionBy(*g, "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_cum_in", F.sum("cnt").over(within))
-    per_bucket = counts.groupBy(*g, "_bucket").agg(F.sum("cnt").alias("_bcnt"))
-    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*g)
-    offsets = per_bucket.select(
-        *g,
-        "_bucket",
-        F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_bcnt").over(whole).alias("n"),
-    )
+    offsets = bucket_offsets(counts.groupBy(*g, "_bucket").agg(F.sum("cnt").alias("_bcnt")), g).drop("_bcnt")
     out = counts.join(offsets, on=[*g, "_bucket"], how="inner")
     cum_lt = F.col("_offset") + F.col("_cum_in") - F.col("cnt")
     return out.select(
@@ -144,8 +148,26 @@ def quantiles_from_ranks(ranks: DataFrame, probs: Sequence[float], group: Sequen
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """``(column, p, value)``: exact interpolated quantiles of each column's non-null values."""
-    return quantiles_from_ranks(rank_table(long_values(df, columns)), probs)
+    """``(column, p, value)``: exact interpolated quantiles of each column's non-null values.
+
+    A first pass counts values per bucket.  That shows the buckets with a wanted
+    position, at most two for each column and probability, and only their values
+    are shuffled and ranked in the second pass.
+    """
+    values = long_values(df, columns).withColumn("_bucket", value_bucket(F.col("value")))
+    offsets = bucket_offsets(values.groupBy("column", "_bucket").agg(F.count("*").alias("_bcnt")), ["column"])
+
+    def inside(p: Column) -> Column:
+        h = p * (F.col("n") - 1)
+        return (F.ceil(h) >= F.col("_offset")) & (F.floor(h) < F.col("_offset") + F.col("_bcnt"))
+
+    wanted = offsets.where(F.exists(F.array(*[F.lit(float(p)) for p in probs]), inside))
+    counts = values.join(F.broadcast(wanted), ["column", "_bucket"]).groupBy("column", "_bucket", "_offset", "n", "value").agg(
+        F.count("*").alias("cnt")
+    )
+    earlier = Window.partitionBy("column", "_bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    cum_lt = F.col("_offset") + F.coalesce(F.sum("cnt").over(earlier), F.lit(0))
+    return quantiles_from_ranks(counts.select("column", "value", "cnt", cum_lt.alias("cum_lt"), "n"), probs)
 
 
 def collect_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, dict[float, float]]:

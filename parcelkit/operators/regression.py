@@ -222,7 +222,8 @@ def r2_of(sse: float, sst: float) -> float:
 def lasso_fit(stats: LeastSquaresStats, features: Sequence[Monomial], alpha: float, tol: float = 1e-15, max_sweeps: int = 1_000_000) -> np.ndarray:
     """Minimise ``SSE / 2n + alpha * |w|_1`` (intercept free) by coordinate descent on the Gram matrix.
 
-    Returns ``[intercept, w...]`` in the order of ``features``.
+    Returns ``[intercept, w...]`` in the order of ``features``.  A fit still moving after
+    ``max_sweeps`` is an error.
     """
     gram, xty, means, ybar, _ = stats.centred(features)
     k = len(features)
@@ -240,6 +241,10 @@ def lasso_fit(stats: LeastSquaresStats, features: Sequence[Monomial], alpha: flo
             w[j] = new
         if biggest <= tol * scale:
             break
+    else:
+        # Rounding can keep the last digits moving; anything more is an unfinished fit.
+        if biggest > 1e-9 * scale:
+            raise ArithmeticError(f"lasso fit unfinished after {max_sweeps} sweeps")
     return np.concatenate([[ybar - means @ w], w])
 
 
@@ -295,7 +300,8 @@ def tweedie_fit_many(
     intercept unpenalised.  Each pass over the training rows returns, for every
     model still moving, the objective, gradient and Hessian at its current
     coefficients (partial sums per task, added by an aggregate).  Newton steps
-    are halved when they fail to decrease the objective.
+    are halved when they fail to decrease the objective.  A model still moving
+    after ``max_passes`` is an error.
     """
     for _, p, _ in candidates:
         if p < 0 or 0 < p < 1:
@@ -370,13 +376,16 @@ def tweedie_fit_many(
                 step = -np.linalg.solve(h, g)
             except np.linalg.LinAlgError:
                 step = -np.linalg.lstsq(h, g, rcond=None)[0]
-            decrement = float(-g @ step)
+            decrement = s["decrement"] = float(-g @ step)
             s["prev"], s["f_prev"], s["f"], s["step"], s["t"] = s["b"].copy(), f, f, step, 1.0
             if decrement <= tol * max(abs(f), 1e-300):
                 s["done"] = True
                 continue
             s["b"] = s["b"] + step
     rows.unpersist()
+    for s in state:
+        if not s["done"] and not s["decrement"] <= 1e-9 * abs(s["f"]):
+            raise ArithmeticError(f"Tweedie fit unfinished after {max_passes} passes")
     out = []
     for (feats, p, a), s in zip(candidates, state):
         b = s["prev"] if s["prev"] is not None else s["b"]

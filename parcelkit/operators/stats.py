@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from parcelkit.functions.pvalues import chi2_upper, normal_upper, student_t_two_sided
 from parcelkit.operators.moments import moment_matrices, pairwise_pearson
-from parcelkit.operators.ranks import attach_midranks, long_values, rank_table
+from parcelkit.operators.ranks import attach_midranks, rank_table
 
 
 def _as_double(df: DataFrame, c: str) -> Column:
@@ -150,33 +150,22 @@ def group_ttest(
     )
 
 
-def _rank_pairs_per_column(df: DataFrame, xs: Sequence[str], y: str, key: str) -> DataFrame:
-    """``(key, column, rx, ry)`` with both ranks taken over the rows where that x and y are present."""
-    pairs = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(x).alias("column"), _as_double(df, x).alias("xv"), _as_double(df, y).alias("yv"))
-                for x in xs
-            ]
-        )
-    ).alias("_p")
-    long_df = df.select(key, pairs).select(key, "_p.column", "_p.xv", "_p.yv").where(
-        F.col("xv").isNotNull() & F.col("yv").isNotNull()
-    )
-    lx = long_df.select(key, "column", F.col("xv").alias("value"))
-    ly = long_df.select(key, "column", F.col("yv").alias("value"))
-    rx = attach_midranks(lx, rank_table(lx), row_key=[key, "column"]).select(key, "column", F.col("midrank").alias("rx"))
-    ry = attach_midranks(ly, rank_table(ly), row_key=[key, "column"]).select(key, "column", F.col("midrank").alias("ry"))
-    return rx.join(ry, on=[key, "column"], how="inner")
-
+def _x_with_y_rank(df: DataFrame, xs: Sequence[str], key: str, counts: dict[str, int], shared: bool) -> DataFrame:
+    """``(column, value, dy)`` for each x: its values and how far the rank of y lies from the mean rank.
 
-def _rank_pairs_shared_y(df: DataFrame, xs: Sequence[str], y: str, key: str) -> DataFrame:
-    """``(key, column, rx, ry)`` for x columns present on every row where y is: y is ranked once for all of them."""
-    lx = long_values(df, xs, keep=[key])
-    rx = attach_midranks(lx, rank_table(lx), row_key=[key]).select(key, "column", F.col("midrank").alias("rx"))
-    ly = long_values(df, [y], keep=[key])
-    ry = attach_midranks(ly, rank_table(ly), row_key=[key]).select(key, F.col("midrank").alias("ry"))
-    return rx.join(ry, on=key, how="inner")
+    ``shared`` ranks y once, for x columns that are present on every row.  Otherwise y is
+    ranked for each x over the rows where that x is present.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(x).alias("x"), F.col(x).alias("xv"), F.lit((counts[x] + 1) / 2.0).alias("mean")) for x in xs
+    ])).alias("p")
+    if shared:
+        y = df.select(key, *xs, F.lit("y").alias("column"), F.col("_y").alias("value"))
+        ranked = attach_midranks(y, rank_table(y), row_key=[key]).select("midrank", pairs)
+    else:
+        y = df.select(key, F.col("_y").alias("value"), pairs).where("p.xv is not null").withColumn("column", F.col("p.x"))
+        ranked = attach_midranks(y, rank_table(y), row_key=[key])
+    return ranked.select(F.col("p.x").alias("column"), F.col("p.xv").alias("value"), (F.col("midrank") - F.col("p.mean")).alias("dy"))
 
 
 def spearman(df: DataFrame, xs: Sequence[str], y: str, key: str) -> DataFrame:
@@ -184,50 +173,55 @@ def spearman(df: DataFrame, xs: Sequence[str], y: str, key: str) -> DataFrame:
 
     Rows with a null in ``x`` or ``y`` are left out for that ``x``; ranks are
     midranks among the remaining rows; ``rho`` is Pearson's r of the ranks.
+    Only y's rank is attached to rows.  Its distance from the mean is then
+    summed per value of x, and the rank table of x holds all that rho needs.
     One small aggregate first finds the x columns that are present wherever
-    ``y`` is; for those, ``y`` is ranked once and shared.  Only x columns with
-    gaps rank ``y`` again over their own rows.
+    ``y`` is: they share one ranking of ``y``.
     """
     base = df.select(key, *[_as_double(df, x).alias(x) for x in xs], _as_double(df, y).alias("_y")).where(
         F.col("_y").isNotNull()
-    ).persist()
-    counts = base.agg(F.count("*").alias("_n"), *[F.count(x).alias(x) for x in xs]).collect()[0]
+    )
+    counts = base.agg(F.count("*").alias("_n"), *[F.count(x).alias(x) for x in xs]).first().asDict()
     complete = [x for x in xs if counts[x] == counts["_n"]]
     gaps = [x for x in xs if x not in complete]
-    parts = []
-    if complete:
-        parts.append(_rank_pairs_shared_y(base, complete, "_y", key))
-    if gaps:
-        parts.append(_rank_pairs_per_column(base, gaps, "_y", key))
+    parts = [_x_with_y_rank(base, part, key, counts, part is complete) for part in (complete, gaps) if part]
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    agg = both.groupBy("column").agg(
-        F.count("*").alias("n"),
-        F.stddev_samp("rx").alias("_sx"),
-        F.stddev_samp("ry").alias("_sy"),
-        F.covar_samp("rx", "ry").alias("_cxy"),
+    ranks = rank_table(both.withColumn("dy2", F.col("dy") * F.col("dy")), sums=["dy", "dy2"])
+    dx = F.col("midrank") - (F.col("n") + 1) / 2.0
+    agg = ranks.groupBy("column").agg(
+        F.max("n").alias("n"),
+        F.sum(F.col("cnt") * dx * dx).alias("_sxx"),
+        F.sum("dy2").alias("_syy"),
+        F.sum(dx * F.col("dy")).alias("_sxy"),
     )
-    rho = F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_cxy") / (F.col("_sx") * F.col("_sy")))
-    rho = F.when(rho > 1.0, F.lit(1.0)).when(rho < -1.0, F.lit(-1.0)).otherwise(rho)
+    rho = F.when((F.col("_sxx") > 0) & (F.col("_syy") > 0), F.col("_sxy") / (F.sqrt("_sxx") * F.sqrt("_syy")))
+    # Rounding can leave ranks that agree fully a hair below or above 1.
+    rho = F.when(F.abs(rho) > 1 - 1e-15, F.signum(rho)).otherwise(rho)
     found = agg.select(F.col("column").alias("x"), "n", rho.alias("rho"))
     names = df.sparkSession.createDataFrame([(x,) for x in xs], "x string")
     out = names.join(found, "x", "left").select("x", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "rho")
     return out.withColumn("p_value", rho_p_value(F.col("rho"), F.col("n")))
 
 
-def rho_p_value(rho: Column, n: Column) -> Column:
-    """Two-sided p-value of a correlation with ``n - 2`` degrees of freedom; 0 when ``|rho| = 1``."""
+def rho_p_value(rho: Column, n: Column, alternative: str = "two-sided") -> Column:
+    """P-value of a correlation with ``n - 2`` degrees of freedom.
+
+    ``greater`` asks for a positive correlation, ``less`` for a negative one.
+    """
     dof = n.cast("double") - 2
     t = rho * F.sqrt(dof / (1 - rho * rho))
-    return F.when(rho.isNull() | (n < 3), F.lit(None).cast("double")).when(F.abs(rho) >= 1.0, F.lit(0.0)).otherwise(
-        student_t_two_sided(t, dof)
-    )
+    p = F.when(F.abs(rho) >= 1.0, F.lit(0.0)).otherwise(student_t_two_sided(t, dof))
+    if alternative != "two-sided":
+        expected = rho >= 0 if alternative == "greater" else rho <= 0
+        p = F.when(expected, p / 2).otherwise(1 - p / 2)
+    return F.when(rho.isNotNull() & (n >= 3), p)
 
 
-def mann_whitney(df: DataFrame, flags: Sequence[str], value: str, against: str = "all") -> DataFrame:
-    """Mann-Whitney U of ``value`` for rows where each flag is true against all rows (or the rest).
+def rank_sums(df: DataFrame, flags: Sequence[str], value: str, against: str = "all") -> DataFrame:
+    """``flag, n1, n2, u, sigma``: U of ``value`` for rows where each flag is true, and its tie-corrected spread.
 
-    With ``against='all'`` a flagged row belongs to both samples.  Two-sided,
-    with continuity correction and tie-corrected normal approximation.
+    With ``against='all'`` the other sample is all rows, so a flagged row belongs to both;
+    with ``'rest'`` it is the rows without the flag.
     """
     if against not in ("all", "rest"):
         raise ValueError("against must be 'all' or 'rest'")
@@ -248,20 +242,35 @@ def mann_whitney(df: DataFrame, flags: Sequence[str], value: str, against: str =
     )
     n1, nn = F.col("n1"), F.col("nn")
     n2 = nn - n1
-    u = F.col("ra") - n1 * (n1 + 1) / 2
-    m = F.greatest(u, n1 * n2 - u)
-    sigma = F.sqrt(n1 * n2 / 12.0 * ((nn + 1) - F.col("ties") / (nn * (nn - 1))))
-    z = (m - n1 * n2 / 2.0 - 0.5) / sigma
-    p = F.when(sigma > 0, F.least(F.lit(1.0), 2.0 * normal_upper(z)))
+    sigma = F.sqrt(n1 * n2 / 12.0 * ((nn + 1) - F.try_divide(F.col("ties"), nn * (nn - 1))))
     return s.select(
         F.col("column").alias("flag"),
         n1.cast("long").alias("n1"),
         n2.cast("long").alias("n2"),
-        u.alias("u"),
-        p.alias("p_value"),
+        (F.col("ra") - n1 * (n1 + 1) / 2).alias("u"),
+        sigma.alias("sigma"),
     )
 
 
+def normal_tail(alternative: str = "two-sided") -> Column:
+    """P-value over the columns of :func:`rank_sums`, by the normal approximation with continuity correction.
+
+    ``greater`` asks whether flagged values are higher, ``less`` whether they are lower.
+    """
+    u, pairs = F.col("u"), F.col("n1").cast("double") * F.col("n2")
+    v = {"greater": u, "less": pairs - u, "two-sided": F.greatest(u, pairs - u)}[alternative]
+    tail = normal_upper((v - pairs / 2.0 - 0.5) / F.col("sigma"))
+    return F.when(F.col("sigma") > 0, F.least(F.lit(1.0), 2.0 * tail) if alternative == "two-sided" else tail)
+
+
+def mann_whitney(
+    df: DataFrame, flags: Sequence[str], value: str, against: str = "all", alternative: str = "two-sided"
+) -> DataFrame:
+    """Mann-Whitney U of ``value`` for rows where each flag is true against all rows (or the rest)."""
+    sums = rank_sums(df, flags, value, against)
+    return sums.select("flag", "n1", "n2", "u", normal_tail(alternative).alias("p_value"))
+
+
 def kruskal_wallis(df: DataFrame, group: str, value: str, levels: Sequence[str] | None = None) -> DataFrame:
     """Tie-corrected Kruskal-Wallis H of ``value`` across the groups of ``group``.
 

@@ -8,7 +8,7 @@ done by the generic operators in Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.operators.charts import density_grid, geo_grid, histogram, trend_line
@@ -19,11 +19,14 @@ from parcelkit.operators.stats import (
     line_fit,
     mann_whitney,
     numeric_columns,
+    normal_tail,
+    rank_sums,
     rank_within,
+    rho_p_value,
     spearman,
 )
 from parcelkit.plans import recipe
-from parcelkit.plans.modelling import KEY, split
+from parcelkit.plans.modelling import KEY, split_parcels
 
 TARGET = "logerror"
 VALUE = "taxvaluedollarcnt"
@@ -48,7 +51,7 @@ def correlated_cols(df: DataFrame) -> list[str]:
 
 
 def train_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return split(recipe.clean_parcels(spark, source_dir)).where(F.col("split") == "train").persist()
+    return split_parcels(spark, source_dir).where(F.col("split") == "train")
 
 
 # ---------------------------------------------------------------- tests on train rows
@@ -63,6 +66,27 @@ def mann_whitney_flags(train: DataFrame) -> DataFrame:
     return mann_whitney(train, FLAGS, TARGET, against="all")
 
 
+def one_sided_error_tests(train: DataFrame) -> DataFrame:
+    """Does log error rise or fall with each column, and is it higher or lower for flagged parcels?"""
+
+    def both_ways(p_value) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(a).alias("alternative"), p_value(a).alias("p_value")) for a in ("greater", "less")]))
+
+    rho = spearman_logerror(train)
+    rho = rho.select(F.lit("spearman").alias("test"), "x", "n", F.col("rho").alias("statistic"),
+                     both_ways(lambda a: rho_p_value(F.col("rho"), F.col("n"), a)).alias("p"))
+    sums = rank_sums(train, FLAGS, TARGET)
+    flags = sums.select(F.lit("mann_whitney").alias("test"), F.col("flag").alias("x"), F.col("n1").alias("n"),
+                        F.col("u").alias("statistic"), both_ways(normal_tail).alias("p"))
+    return rho.unionByName(flags).select("test", "x", "p.alternative", "n", "statistic", "p.p_value")
+
+
+def aircon_error_density(train: DataFrame) -> DataFrame:
+    """Parcels per bin of log error and air-conditioning description."""
+    grid = density_grid(train, TARGET, "airconditioningdesc", COLUMN_BINS)
+    return grid.select("x_bin", F.col("y_bin").alias("airconditioningdesc"), "count")
+
+
 def kruskal_county(train: DataFrame, value: str = TARGET) -> DataFrame:
     return kruskal_wallis(train, "county", value, COUNTIES)
 
@@ -136,6 +160,14 @@ def mann_whitney_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return mann_whitney_flags(train_rows(spark, source_dir))
 
 
+def one_sided_error_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return one_sided_error_tests(train_rows(spark, source_dir))
+
+
+def aircon_error_density_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return aircon_error_density(train_rows(spark, source_dir))
+
+
 def kruskal_wallis_county_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return kruskal_county(train_rows(spark, source_dir))
 

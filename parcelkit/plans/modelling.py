@@ -8,7 +8,7 @@ statistics of the train split only.
 All least-squares and lasso models of one run are fitted from a single pass
 over the scaled rows: every task reduces its rows to the triangular factor of
 the widest design needed, factors are merged per split, and every candidate's
-fit and scores are read from those small matrices on the driver
+fit and scores are read from those small matrices
 (:mod:`parcelkit.operators.regression`).  Tweedie models need their own
 passes, but all candidates share each pass.  Result tables are small (one row
 per model or split) and are built from the fitted numbers.
@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,8 +118,13 @@ def trimmed(clean: DataFrame) -> DataFrame:
 
 
 def split(clean: DataFrame) -> DataFrame:
-    """Trim, then split; the result is persisted, since every later step reads it more than once."""
-    return split_data(trimmed(clean), KEY).persist()
+    """Trim, then split."""
+    return split_data(trimmed(clean), KEY)
+
+
+def split_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trimmed and split clean table, built once for each state of the sources."""
+    return recipe.built_once(spark, source_dir, "split", lambda: split(recipe.clean_parcels(spark, source_dir)))
 
 
 def with_county_indicators(df: DataFrame) -> DataFrame:
@@ -135,8 +141,8 @@ def scaled(split_df: DataFrame, kind: str = "minmax") -> DataFrame:
 
 
 def model_table(spark: SparkSession, source_dir: str, kind: str = "minmax") -> DataFrame:
-    """The scaled model table of a source folder, persisted for the fits that follow."""
-    return scaled(split(recipe.clean_parcels(spark, source_dir)), kind).persist()
+    """The scaled model table of a source folder."""
+    return scaled(split_parcels(spark, source_dir), kind)
 
 
 # ---------------------------------------------------------------- least squares
@@ -249,18 +255,16 @@ def model_search(
     alphas: float | Sequence[float] = 1.0,
     degrees: int | Sequence[int] = 2,
     powers: float | Sequence[float] | None = None,
-    max_features: int = 12,
 ) -> DataFrame:
     """Baseline, then per non-empty feature subset: OLS, lasso per alpha, polynomial per degree.
 
     With ``powers``, a Tweedie log-link model per alpha and power is added for
     each subset.  rmse is rounded half to even to 2 decimals and r2 to 4.
     Every least-squares and lasso candidate is read from one set of factors,
-    so the data is read once however many candidates there are.
+    so the data is read once however many candidates there are.  The factors
+    are small, and Spark tasks fit the subsets from them.
     """
     feats = list(features)
-    if len(feats) > max_features:
-        raise ValueError(f"{len(feats)} features give {2 ** len(feats) - 1} subsets; raise max_features to allow it")
     alphas, degrees = _as_list(alphas), _as_list(degrees)
     spark = df.sparkSession
     base = mean_baseline(df).collect()[0]
@@ -274,19 +278,25 @@ def model_search(
         _, rmse_v, r2_v = stats.score("validate", design, coef)
         return _round_scores(rmse_tr, rmse_v, r2_tr, r2_v)
 
-    tweedie_candidates = []
-    for subset in subsets(feats):
-        lin = linear_design(subset)
-        rows.append(("LinearRegression", list(subset), "None", *scores(lin, stats.fit(lin))))
-        for a in alphas:
-            rows.append(("LassoLars", list(subset), f"alpha={a:g}", *scores(lin, lasso_fit(stats, lin[1:], float(a)))))
-        for d in degrees:
-            design = poly_design(subset, int(d))
-            rows.append(("PolynomialFeature", list(subset), f"degree={d}", *scores(design, stats.fit(design))))
-        if powers is not None:
-            for a in alphas:
-                for p in _as_list(powers):
-                    tweedie_candidates.append((subset, float(p), float(a)))
+    def fit_subsets(batches):
+        for batch in batches:
+            found = []
+            for mask in batch["id"]:
+                subset = [f for i, f in enumerate(feats) if int(mask) >> i & 1]
+                lin = linear_design(subset)
+                found.append(("LinearRegression", subset, "None", *scores(lin, stats.fit(lin))))
+                for a in alphas:
+                    found.append(("LassoLars", subset, f"alpha={a:g}", *scores(lin, lasso_fit(stats, lin[1:], float(a)))))
+                for d in degrees:
+                    design = poly_design(subset, int(d))
+                    found.append(("PolynomialFeature", subset, f"degree={d}", *scores(design, stats.fit(design))))
+            yield pd.DataFrame(found, columns=_SEARCH_SCHEMA.names)
+
+    n_subsets = (1 << len(feats)) - 1
+    fitted = spark.range(1, n_subsets + 1, 1, 1 + n_subsets // 64).mapInPandas(fit_subsets, _SEARCH_SCHEMA)
+    tweedie_candidates = [
+        (subset, float(p), float(a)) for subset in subsets(feats) for a in alphas for p in _as_list(powers)
+    ] if powers is not None else []
     if tweedie_candidates:
         train = df.where(F.col("split") == "train")
         models = tweedie_fit_many(train, TARGET, tweedie_candidates)
@@ -301,7 +311,7 @@ def model_search(
             rows.append(
                 ("TweedieRegressor", list(m.features), f"power={m.power:g},alpha={m.alpha:g}", *_round_scores(rmse_tr, rmse_v, r2_tr, r2_v))
             )
-    return spark.createDataFrame(rows, _SEARCH_SCHEMA)
+    return spark.createDataFrame(rows, _SEARCH_SCHEMA).unionByName(fitted)
 
 
 _PRESET_SCHEMA = "model string, rmse_tr double, rmse_v double, r2_tr double, r2_v double"
@@ -364,15 +374,15 @@ def prediction_errors(df: DataFrame, spec: ModelSpec = HOLDOUT_MODELS[0]) -> Dat
 
 
 def minmax_scale(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scaled(split(recipe.clean_parcels(spark, source_dir)), "minmax")
+    return scaled(split_parcels(spark, source_dir), "minmax")
 
 
 def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scaled(split(recipe.clean_parcels(spark, source_dir)), "standard")
+    return scaled(split_parcels(spark, source_dir), "standard")
 
 
 def robust_scale(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scaled(split(recipe.clean_parcels(spark, source_dir)), "robust")
+    return scaled(split_parcels(spark, source_dir), "robust")
 
 
 def split_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -507,8 +517,7 @@ WORKFLOW_TABLES = ("model_search", "preset_mvp", "preset_final", "holdout", "pre
 def value_model_workflow_to(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Encode county, split, scale, search, fit both preset sets and score the holdout.
 
-    The scaled model table is built once and kept for every fit; each result
-    is published as a table below ``root``.  Returns one row per result table:
+    Every fit reads the kept split table; each result is published as a table below ``root``.  Returns one row per result table:
     its name, the path of the version written and its row count.
     """
     from parcelkit.sources.snapshot import publish_table
@@ -525,7 +534,6 @@ def value_model_workflow_to(spark: SparkSession, source_dir: str, root: str) ->
     for name in WORKFLOW_TABLES:
         path = publish_table(results[name], f"{root.rstrip('/')}/{name}")
         rows.append((name, path, spark.read.parquet(path).count()))
-    table.unpersist()
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
 
 

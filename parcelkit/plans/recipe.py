@@ -13,8 +13,11 @@ hold at most a few rows per parcelid, so no key can be hot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelkit.functions.census import code_tract, padded_code
 from parcelkit.functions.codes import map_codes
@@ -29,7 +32,7 @@ from parcelkit.operators.missing import (
 )
 from parcelkit.operators.relational import latest_per_key, latest_struct_per_key, lookup_enrich
 from parcelkit.session import source_tag, work_dir
-from parcelkit.sources.snapshot import cached_table, publish_table, read_published
+from parcelkit.sources.snapshot import cached_table, files_state, publish_table, read_published
 from parcelkit.sources.tables import (
     LOOKUPS,
     PROPERTY_COLUMNS,
@@ -141,7 +144,7 @@ def prepare(acquired: DataFrame) -> DataFrame:
     Order matters: sparsity is judged after the single-home filter and before
     the fills, and the final null drop sees every surviving column.
     """
-    narrowed = single_unit_homes(acquired).drop(*PREPARE_DROP).persist()
+    narrowed = single_unit_homes(acquired).drop(*PREPARE_DROP)
     step3 = drop_sparse_rows(
         drop_sparse_columns(narrowed, COLUMN_KEEP_SHARE, keep=["parcelid"]), ROW_KEEP_SHARE, exclude=["parcelid"]
     )
@@ -175,7 +178,7 @@ def prepare(acquired: DataFrame) -> DataFrame:
 
 def prepare_basic(acquired: DataFrame) -> DataFrame:
     """The second recipe: same filters, sparsity and fills; keeps ids, codes and full baths."""
-    narrowed = single_unit_homes(acquired).drop(*PREPARE_BASIC_DROP).persist()
+    narrowed = single_unit_homes(acquired).drop(*PREPARE_BASIC_DROP)
     step3 = drop_sparse_rows(drop_sparse_columns(narrowed, COLUMN_KEEP_SHARE), ROW_KEEP_SHARE)
     with_baths = fill_from(step3, "fullbathcnt", F.bround(F.col("bathroomcnt"), 0) - 1)
     complete = drop_incomplete_rows(_fill_common(with_baths))
@@ -220,12 +223,35 @@ def cached_acquire(spark: SparkSession, source_dir: str) -> DataFrame:
     return cached_acquire_at(spark, source_dir, snapshot_path(spark, source_dir))
 
 
+def built_once(
+    spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame], schema: T.StructType | None = None
+) -> DataFrame:
+    """A table that many jobs read, built by the first of them and kept in the shared folder.
+
+    It is kept under the state of the source files, so changed sources give a new table.
+    """
+    sources = ["properties_2017", "predictions_2017", *LOOKUPS]
+    state = files_state(spark, [f"{str(source_dir).rstrip('/')}/{source}.parquet" for source in sources])
+    root = work_dir(spark, "tables", f"{source_tag(source_dir)}-{state}", name)
+    return cached_table(spark, root, build, schema)
+
+
+def acquired_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The acquired table, built once for each state of the sources."""
+    return built_once(spark, source_dir, "acquired", lambda: acquire_from(spark, source_dir), ACQUIRED_SCHEMA)
+
+
+def clean_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean parcel table, built once for each state of the sources."""
+    return built_once(spark, source_dir, "clean", lambda: prepare(acquired_parcels(spark, source_dir)), CLEAN_SCHEMA)
+
+
 def prepare_properties(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare(acquire_from(spark, source_dir))
+    return prepare(acquired_parcels(spark, source_dir))
 
 
 def prepare_properties_basic(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare_basic(acquire_from(spark, source_dir))
+    return prepare_basic(acquired_parcels(spark, source_dir))
 
 
 def clean_table_root(spark: SparkSession, source_dir: str) -> str:
@@ -244,21 +270,15 @@ def wrangle_properties(spark: SparkSession, source_dir: str) -> DataFrame:
     return wrangle_to(spark, source_dir, snapshot_path(spark, source_dir), clean_table_root(spark, source_dir))
 
 
-def clean_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean parcel table computed from the sources and kept in memory for reuse."""
-    return prepare(acquire_from(spark, source_dir)).persist()
-
-
 def handle_missing_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sparse columns (under 50% present) and then sparse rows (under 75%) removed from the acquired table."""
     from parcelkit.operators.missing import data_prep
 
-    return data_prep(acquire_from(spark, source_dir), (), 0.5, 0.75, keep=["parcelid"])
+    return data_prep(acquired_parcels(spark, source_dir), (), 0.5, 0.75, keep=["parcelid"])
 
 
 def sparse_column_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sparse_column_report(acquire_from(spark, source_dir))
-
+    return sparse_column_report(acquired_parcels(spark, source_dir))
 
 
 def _nan_free(alias: str, name: str, typ: str) -> str:

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS = "_SUCCESS"
@@ -57,6 +58,16 @@ def cached_table(
     return read_published(spark, root, schema)
 
 
+def files_state(spark: SparkSession, paths: list[str]) -> str:
+    """A short name for the files below ``paths`` that changes with any file's path, size or change time.
+
+    Spark lists the files; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return str(files.agg(mark).first()[0]).lower()
+
+
 def new_version() -> str:
     return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 

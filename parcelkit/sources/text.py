@@ -4,7 +4,8 @@ CSV is read with a declared schema (never inferred) and ``FAILFAST``, so a
 value that does not parse as its column's type fails the read instead of
 becoming null.  Writing and reading keep leading and trailing spaces, quote
 with ``"`` and escape quotes by doubling them, so text round-trips unchanged;
-an empty field is null and an empty string is written as ``""``.
+an empty field is null and an empty string is written as ``""``.  Text may
+hold line breaks, so a file is read whole by one task; files are kept small.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ROWS_PER_FILE = 1_000_000
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -28,7 +30,7 @@ _CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder (no index column); the folder must not exist yet."""
-    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**_CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -37,6 +39,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         spark.read.schema(schema)
         .options(**_CSV_OPTIONS)
         .option("emptyValue", "")
+        .option("nullValue", "\0")  # stands for a field without quotes and text; no text equals it
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)

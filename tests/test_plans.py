@@ -12,7 +12,7 @@ def plan_text(df) -> str:
 
 
 def test_acquire_pushes_filters_and_prunes(spark, small_dir):
-    text = plan_text(recipe.acquire_properties(spark, small_dir))
+    text = plan_text(recipe.acquire_from(spark, small_dir))
     assert "StringStartsWith(transactiondate,2017)" in text
     assert "BatchEvalPython" not in text
 
@@ -33,14 +33,14 @@ def test_rank_and_group_jobs_stay_in_the_jvm(spark, small_dir, job):
 
 
 def test_lookups_are_broadcast_only_under_the_threshold(spark, small_dir):
-    text = plan_text(recipe.acquire_properties(spark, small_dir))
+    text = plan_text(recipe.acquire_from(spark, small_dir))
     assert text.count("BroadcastHashJoin") >= 7
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.adaptive.enabled", "false")
-        text = plan_text(recipe.acquire_properties(spark, small_dir))
+        text = plan_text(recipe.acquire_from(spark, small_dir))
         assert "BroadcastHashJoin" not in text
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
