@@ -281,8 +281,7 @@ def model_search(
     def fit_subsets(batches):
         for batch in batches:
             found = []
-            for mask in batch["id"]:
-                subset = [f for i, f in enumerate(feats) if int(mask) >> i & 1]
+            for subset in map(list, batch["subset"]):
                 lin = linear_design(subset)
                 found.append(("LinearRegression", subset, "None", *scores(lin, stats.fit(lin))))
                 for a in alphas:
@@ -292,8 +291,8 @@ def model_search(
                     found.append(("PolynomialFeature", subset, f"degree={d}", *scores(design, stats.fit(design))))
             yield pd.DataFrame(found, columns=_SEARCH_SCHEMA.names)
 
-    n_subsets = (1 << len(feats)) - 1
-    fitted = spark.range(1, n_subsets + 1, 1, 1 + n_subsets // 64).mapInPandas(fit_subsets, _SEARCH_SCHEMA)
+    candidates = spark.createDataFrame([(list(subset),) for subset in subsets(feats)], "subset array<string>")
+    fitted = candidates.mapInPandas(fit_subsets, _SEARCH_SCHEMA)
     tweedie_candidates = [
         (subset, float(p), float(a)) for subset in subsets(feats) for a in alphas for p in _as_list(powers)
     ] if powers is not None else []
