@@ -29,7 +29,7 @@ from parcelkit.llm.work import read_table
 GAP = 0x2581  # stands for a space in pieces
 LITERAL_GAP = 0x110001  # that character itself, when a text holds it
 NEWLINE = 10
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 SCHEMA = "doc_id long, tokens array<int>, n_tokens long, lossless boolean"
 
 
