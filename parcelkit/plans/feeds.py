@@ -112,7 +112,13 @@ def merge_sale_batch(spark: SparkSession, source_dir: str, root: str, batch: Dat
     lookups exactly as the full acquire does, and only those rows are written;
     a stored parcel row is superseded only when the new sale wins (later date,
     then larger sale id).
+
+    The batch is written first.  Its size is then known, and a small one is
+    sent to the parcels instead of shuffling them.
     """
+    arrived = f"{root.rstrip('/')}/arrived"
+    publish_table(batch.select(*SALE_SCHEMA.fieldNames()), arrived)
+    batch = read_published(spark, arrived, SALE_SCHEMA)
     fresh = recipe.acquire(read_properties(spark, source_dir), batch, read_lookups(spark, source_dir))
     table = acquired_table(spark, root)
     table.append(fresh)

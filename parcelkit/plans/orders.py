@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from parcelkit.operators.outliers import TrimRule, quantile_trim
 from parcelkit.operators.relational import latest_per_key
 from parcelkit.operators.stats import group_ttest
+from parcelkit.session import source_tag, work_dir
+from parcelkit.sources.snapshot import publish_table, read_published
 from parcelkit.sources.tables import table_path
 
 ORDER_TRIM = [TrimRule("o_totalprice", 0.005, 0.99)]
@@ -33,15 +35,19 @@ def latest_orders_of_year(orders: DataFrame, customers: DataFrame, nations: Data
     )
 
 
-def nation_order_ttest(orders: DataFrame, customers: DataFrame, nations: DataFrame, year: int = 1997) -> DataFrame:
-    latest = latest_orders_of_year(orders, customers, nations, year).persist()
-    trimmed = quantile_trim(latest, ORDER_TRIM)
-    return group_ttest(trimmed, "n_name", "o_totalprice", ("n_name", "n", "mean_price", "t", "p_value"))
+def nation_order_ttest(latest: DataFrame) -> DataFrame:
+    """Trim the latest orders by price and test each nation's mean against the overall mean."""
+    return group_ttest(quantile_trim(latest, ORDER_TRIM), "n_name", "o_totalprice", ("n_name", "n", "mean_price", "t", "p_value"))
 
 
 def latest_order_nation_ttest(spark: SparkSession, source_dir: str, year: int = 1997) -> DataFrame:
-    """Per nation: t-test of customers' latest order value of ``year`` after trimming."""
+    """Per nation: t-test of customers' latest order value of ``year`` after trimming.
+
+    The latest orders are published as a table, which the trim and the test both read.
+    """
     def read(name: str) -> DataFrame:
         return spark.read.parquet(table_path(source_dir, name))
 
-    return nation_order_ttest(read("orders"), read("customer"), read("nation"), year)
+    root = work_dir(spark, "tables", source_tag(source_dir), f"latest_orders_{year}")
+    publish_table(latest_orders_of_year(read("orders"), read("customer"), read("nation"), year), root)
+    return nation_order_ttest(read_published(spark, root))

@@ -51,27 +51,22 @@ class KeyedLog:
         self.order = list(order)
         self.compact_every = compact_every
 
-    def _complete(self, kind: str) -> list[tuple[int, str]]:
+    def _folders(self, kind: str) -> list[tuple[int, str]]:
+        """Sequence number and path of each folder, complete or not, in order."""
         folder = f"{self.root}/{kind}"
-        out = []
-        for name in list_dirs(self.spark, folder):
-            path = f"{folder}/{name}"
-            if name.startswith("s") and is_complete(self.spark, path):
-                out.append((_seq_of(name), path))
-        return sorted(out)
+        return [(_seq_of(name), f"{folder}/{name}") for name in list_dirs(self.spark, folder) if name.startswith("s")]
 
     def _base(self) -> tuple[int, str | None]:
-        bases = self._complete("base")
-        return bases[-1] if bases else (-1, None)
+        """The newest complete base; older ones are not looked at."""
+        bases = reversed(self._folders("base"))
+        return next(((s, p) for s, p in bases if is_complete(self.spark, p)), (-1, None))
 
     def _live_deltas(self) -> list[tuple[int, str]]:
         covered, _ = self._base()
-        return [(s, p) for s, p in self._complete("delta") if s > covered]
+        return [(s, p) for s, p in self._folders("delta") if s > covered and is_complete(self.spark, p)]
 
     def next_seq(self) -> int:
-        deltas = self._complete("delta")
-        covered, _ = self._base()
-        return max([covered] + [s for s, _ in deltas]) + 1
+        return max([self._base()[0], *[s for s, _ in self._live_deltas()]]) + 1
 
     def current(self) -> DataFrame:
         """The current rows: one per key."""
