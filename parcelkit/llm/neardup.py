@@ -111,7 +111,7 @@ def sketch_documents(docs: DataFrame, forest: Forest) -> DataFrame:
                     {"mark1": "Int64", "mark2": "Int64"}
                 )
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInPandas(
         run, "doc_id long, n_shingles long, mark1 long, mark2 long, path array<long>, sketch binary"
     )
@@ -169,7 +169,7 @@ def propose_links(ids: np.ndarray, sketches: np.ndarray, at_least: float) -> set
             left[i] = False
             closer = same[i] > best
             best, parent = np.where(closer, same[i], best), np.where(closer, i, parent)
-    return {(min(a, b), max(a, b)) for a, b in ((int(ids[i]), int(ids[j])) for i, j in links)}
+    return {(min(a, b), max(a, b)) for a, b in ((int(ids[i]), int(ids[j])) for i, j in links) if a != b}
 
 
 def candidate_links(sets: DataFrame, forest: Forest, threshold: float) -> DataFrame:
@@ -191,20 +191,28 @@ def candidate_links(sets: DataFrame, forest: Forest, threshold: float) -> DataFr
 
 
 def confirm_links(docs: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """The links whose full shingle sets have ``100 * intersection >= percent * union``."""
+    """The links whose full shingle sets have ``100 * intersection >= percent * union``.
+
+    Where rows share a ``doc_id``, any of their texts may make the link.
+    """
+
+    def similar(x: np.ndarray, y: np.ndarray) -> bool:
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             good = []
             for a, b, texts in zip(batch["a"], batch["b"], batch["texts"], strict=True):
-                x, y = shingle_sets(list(texts))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * both >= percent * (len(x) + len(y) - both):
+                ends = list({(t["doc_id"], t["text"]) for t in texts})
+                sets = list(zip(ends, shingle_sets([text for _, text in ends]), strict=True))
+                if any(similar(x, y) for (i, _), x in sets if i == a for (j, _), y in sets if j == b):
                     good.append((a, b))
             yield pd.DataFrame(good, columns=["a", "b"])
 
     ends = links.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
-    texts = ends.join(docs.select("doc_id", "text"), "doc_id").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
+    texts = ends.join(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id")
+    texts = texts.groupBy("a", "b").agg(F.collect_list(F.struct("doc_id", "text")).alias("texts"))
     return texts.mapInPandas(check, "a long, b long")
 
 
@@ -237,7 +245,8 @@ def group_duplicates(docs: DataFrame, percent: int = 85, forest: Forest = Forest
 
     Documents are linked when ``100 * intersection >= percent * union`` of their shingle sets, and a
     component is all that links reach.  Its smallest ``doc_id`` names it and is the one kept.  A
-    document without a word is alone in its component.  ``docs`` needs a unique ``doc_id`` and ``text``.
+    document without a word is alone in its component.  Rows that share a ``doc_id`` count as one
+    document and all stay; rows without one are left out.
     """
     sketched = keep(sketch_documents(docs, forest), "sketches")
     full = sketched.where("n_shingles > 0")

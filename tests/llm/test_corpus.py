@@ -185,3 +185,25 @@ def test_archive_round_trip(spark, tmp_path):
     assert got[2].payload == long and got[3].payload == "" and got[5].record_type == "response"
     assert got[1].payload_digest == hashlib.sha1(long.encode()).hexdigest()
     assert re.fullmatch("[0-9a-f]{40}", got[4].payload_digest)
+
+
+OPERATORS = {
+    "quality": quality.apply_rules,
+    "clean": quality.clean_documents,
+    "groups": neardup.group_duplicates,
+    "redact": pii.redact,
+    "secrets": secrets.find_secrets,
+    "licenses": licenses.find_licenses,
+    "tokens": lambda df: subwords.encode_documents(df, subwords.default_model()),
+}
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_repeated_rows_and_missing_keys(spark, name):
+    """Equal rows get equal results, a row without a key does not disturb the others."""
+    text = words(60, 3) + "\n" + words(40, 4)
+    rows = [(2**60 + 1, text, None, None, "x"), (None, text + " end", "en", "s", None), (5, words(50, 8), "en", "s", "x")]
+    plain = {r.doc_id: r for r in OPERATORS[name](spark.createDataFrame(rows[::2], DOCS)).collect()}
+    got = OPERATORS[name](spark.createDataFrame([*rows, rows[0]], DOCS)).collect()
+    assert set(plain) == {2**60 + 1, 5} <= {r.doc_id for r in got}
+    assert all(r == plain[r.doc_id] for r in got if r.doc_id is not None)
