@@ -6,14 +6,17 @@ token), so similar documents mostly take the same branch.  A node small enough i
 exhaustively and goes no deeper.  Several independent trees bring the share of missed pairs close
 to zero: a pair at the threshold misses one branch in seven.
 
-Documents with equal sets are joined as one.  Nodes are compared by sketches, which propose a few
-links for each document, and each link is confirmed on the full sets.
+Documents with equal sets are joined as one.  Nodes are compared by sketches, which propose links,
+and each link is confirmed on the full sets.  The first sweep proposes a few links for each document,
+which joins most groups.  The second proposes every similar pair that the first left apart; it cuts
+large nodes into blocks and compares each block with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,11 +35,15 @@ SPACES[[32, *range(9, 14)]] = True
 
 @dataclass(frozen=True)
 class Forest:
-    """``trees`` trees of at most ``depth`` branchings; nodes of up to ``leaf`` documents are compared."""
+    """``trees`` trees of at most ``depth`` branchings; nodes of up to ``leaf`` documents branch no further.
 
-    trees: int = 8
+    Larger nodes at full depth are compared in blocks of about ``block`` documents.
+    """
+
+    trees: int = 16
     depth: int = 4
     leaf: int = 64
+    block: int = 256
 
     def __post_init__(self):
         if self.trees * self.depth > SKETCH:
@@ -118,29 +125,23 @@ def sketch_documents(docs: DataFrame, forest: Forest) -> DataFrame:
 
 
 def grow(sets: DataFrame, forest: Forest) -> DataFrame:
-    """``node`` and ``doc_id`` of all nodes to compare, each of at most about ``forest.leaf`` documents.
+    """``node``, ``doc_id`` and the node's ``size`` for all nodes to compare.
 
-    A node that is still too large at full depth holds documents that agree in every branching.
-    Each tree deals them out by another hash, so that the groups of different trees overlap.
+    A node of more than ``forest.leaf`` documents holds those that agree in every branching.
     """
     tree = F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))
     rows = sets.select("doc_id", "path", tree.alias("tree"))
-    rows = rows.select("doc_id", "tree", F.slice("path", F.col("tree") * forest.depth + 1, forest.depth).alias("path"))
+    rows = rows.select("doc_id", F.slice("path", F.col("tree") * forest.depth + 1, forest.depth).alias("path"))
     leaves = []
     for level in range(forest.depth):
-        rows = rows.withColumn("node", F.col("path")[level])
+        rows = rows.select("doc_id", "path", F.col("path")[level].alias("node"))
         sizes = keep(rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node-sizes")
-        leaves.append(rows.join(sizes.where(F.col("size") <= forest.leaf), "node").select("node", "doc_id"))
-        rows = keep(rows.join(sizes.where(F.col("size") > forest.leaf), "node").drop("node"), "large-nodes")
-        if level + 1 < forest.depth:
-            rows = rows.drop("size")
-    parts = F.ceil(F.col("size") * 2 / forest.leaf)
-    block = F.xxhash64(F.col("path")[forest.depth - 1], F.pmod(F.xxhash64("doc_id", "tree"), parts))
-    leaves.append(rows.select(block.alias("node"), "doc_id"))
-    out = leaves[0]
-    for more in leaves[1:]:
-        out = out.unionAll(more)
-    return out
+        last = level + 1 == forest.depth
+        done = sizes if last else sizes.where(F.col("size") <= forest.leaf)
+        leaves.append(rows.join(done, "node").select("node", "doc_id", "size"))
+        if not last:
+            rows = keep(rows.join(sizes.where(F.col("size") > forest.leaf), "node").select("doc_id", "path"), "large-nodes")
+    return reduce(DataFrame.unionAll, leaves)
 
 
 def propose_links(ids: np.ndarray, sketches: np.ndarray, at_least: float) -> set[tuple[int, int]]:
@@ -172,9 +173,18 @@ def propose_links(ids: np.ndarray, sketches: np.ndarray, at_least: float) -> set
     return {(min(a, b), max(a, b)) for a, b in ((int(ids[i]), int(ids[j])) for i, j in links) if a != b}
 
 
-def candidate_links(sets: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """Distinct pairs ``a < b`` whose sketches agree nearly as often as similar sets do."""
-    at_least = threshold - 4.5 * (threshold * (1 - threshold) / SKETCH) ** 0.5
+def least_agreement(threshold: float) -> float:
+    """The share of equal sketch entries that similar sets almost never fall below."""
+    return threshold - 4.5 * (threshold * (1 - threshold) / SKETCH) ** 0.5
+
+
+def candidate_links(nodes: DataFrame, sets: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """Distinct pairs ``a < b``, a few for each document, whose sketches agree nearly as often as similar sets do.
+
+    Each tree deals the documents of a large node out by another hash, so that the parts of different
+    trees overlap.
+    """
+    at_least = least_agreement(threshold)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -185,9 +195,68 @@ def candidate_links(sets: DataFrame, forest: Forest, threshold: float) -> DataFr
                 links |= propose_links(ids, sketches, at_least)
             yield pd.DataFrame(sorted(links), columns=["a", "b"])
 
-    nodes = grow(sets, forest).join(sets.select("doc_id", "sketch"), "doc_id")
-    nodes = nodes.groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
-    return nodes.where("size(members) > 1").select("members").mapInPandas(compare, "a long, b long").distinct()
+    part = F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("size") * 2 / forest.leaf)))
+    dealt = nodes.select(F.when(F.col("size") > forest.leaf, part).otherwise(F.col("node")).alias("node"), "doc_id")
+    dealt = dealt.join(sets.select("doc_id", "sketch"), "doc_id")
+    dealt = dealt.groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
+    return dealt.where("size(members) > 1").select("members").mapInPandas(compare, "a long, b long").distinct()
+
+
+def similar_pairs(members: list, threshold: float) -> np.ndarray:
+    """Pairs ``a < b`` with different roots that may be similar by their sizes and sketches.
+
+    Members of two parts are compared across the parts, members of one part with each other.
+    """
+    part, ids, root, n = (np.array([m[k] for m in members]) for k in ("part", "doc_id", "root", "n_shingles"))
+    sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint8).reshape(len(ids), -1)
+    left = np.flatnonzero(part == part[0])
+    right = np.flatnonzero(part != part[0]) if len(left) < len(part) else left
+    found = [np.zeros((0, 2), np.int64)]
+    for i in left:
+        fits = (root[right] != root[i]) & (np.minimum(n[right], n[i]) >= (threshold - 1e-9) * np.maximum(n[right], n[i]))
+        if left is right:
+            fits &= right > i
+        near = right[fits]
+        near = near[(sketches[near] == sketches[i]).mean(axis=1) >= least_agreement(threshold)]
+        found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])], axis=1))
+    return np.concatenate(found)
+
+
+def remaining_links(nodes: DataFrame, sets: DataFrame, roots: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """Every distinct pair ``a < b`` of a node that may be similar and that ``roots`` does not join yet.
+
+    A node is cut into parts of about ``forest.block`` documents, and each part meets each other.  A
+    joined group that is larger has parts of its own, which need not meet, so a large group of
+    near duplicates costs no more than its few neighbours.
+    """
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for members in batch["members"]:
+                yield pd.DataFrame(similar_pairs(members, threshold), columns=["a", "b"])
+
+    known = sets.select("doc_id", "n_shingles", "sketch").join(roots, "doc_id", "left")
+    known = keep(known.withColumn("root", F.coalesce("root", "doc_id")), "rooted")
+    members = nodes.select("node", "doc_id").join(known.select("doc_id", "root"), "doc_id")
+    groups = keep(members.groupBy("node", "root").agg(F.count("*").alias("n")), "node-groups")
+    mixed = groups.groupBy("node").agg(F.count("*").alias("roots"), F.sum("n").alias("size")).where("roots > 1")
+    groups = groups.join(mixed, "node")
+    large = F.col("n") > forest.block
+    own = F.xxhash64("root", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / forest.block)))
+    shared = F.pmod(F.xxhash64("root"), F.ceil(F.col("size") / forest.block))
+    placed = members.join(groups, ["node", "root"]).select(
+        "node", "doc_id", F.when(large, F.col("root")).alias("owner"), F.when(large, own).otherwise(shared).alias("part")
+    )
+    placed = keep(placed, "node-parts")
+    parts = placed.select("node", "owner", "part").distinct()
+    other = parts.select("node", F.col("owner").alias("owner2"), F.col("part").alias("part2"))
+    meets = parts.join(other, "node").where("part <= part2 and not coalesce(owner = owner2, false)")
+    meets = meets.select("node", F.struct("part", "part2").alias("cell"), F.explode(F.array_distinct(F.array("part", "part2"))).alias("part"))
+    rows = placed.select("node", "part", "doc_id").join(meets, ["node", "part"]).join(known, "doc_id")
+    cells = rows.groupBy("node", "cell").agg(
+        F.collect_list(F.struct("part", "doc_id", "root", "n_shingles", "sketch")).alias("members")
+    )
+    return cells.where("size(members) > 1").select("members").mapInPandas(compare, "a long, b long").distinct()
 
 
 def confirm_links(docs: DataFrame, links: DataFrame, percent: int) -> DataFrame:
@@ -252,8 +321,12 @@ def group_duplicates(docs: DataFrame, percent: int = 85, forest: Forest = Forest
     full = sketched.where("n_shingles > 0")
     equal = keep(full.groupBy("mark1", "mark2", "n_shingles").agg(F.min("doc_id").alias("first_id")), "equal-sets")
     sets = full.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    links = keep(candidate_links(sets, forest, percent / 100), "candidates")
-    roots = components(keep(confirm_links(docs, links, percent), "confirmed"))
+    nodes = keep(grow(sets, forest), "nodes")
+    links = keep(candidate_links(nodes, sets, forest, percent / 100), "candidates")
+    good = keep(confirm_links(docs, links, percent), "confirmed")
+    rest = remaining_links(nodes, sets, components(good), forest, percent / 100).join(links, ["a", "b"], "left_anti")
+    more = keep(confirm_links(docs, keep(rest, "remaining"), percent), "confirmed")
+    roots = components(good.unionAll(more))
     named = equal.join(roots.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "mark1", "mark2", "n_shingles", F.coalesce("root", "first_id").alias("root")
     )

@@ -112,6 +112,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize("leaf", [4])
+def test_near_duplicates_among_documents_of_one_template(spark, leaf):
+    """All documents share most of their text, and each has one partner that is just similar enough."""
+    template = words(200, 1)
+    texts = [f"{template} {words(8, 100 + i // 2)} {words(17, 500 + i)}" for i in range(60)]
+    got = neardup.group_duplicates(docs(spark, texts), forest=neardup.Forest(leaf=leaf, block=16)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(60)}
+
+
 def test_leaks_survive_edits(spark):
     item = words(40, 9)
     edited = item[:50] + "Z" + item[51:120] + item[122:]
