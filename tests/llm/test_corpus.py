@@ -112,7 +112,7 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
-@pytest.mark.parametrize("leaf", [4])
+@pytest.mark.parametrize("leaf", [4, 64])
 def test_near_duplicates_among_documents_of_one_template(spark, leaf):
     """All documents share most of their text, and each has one partner that is just similar enough."""
     template = words(200, 1)
