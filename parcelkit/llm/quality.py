@@ -98,21 +98,17 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_lines(docs: DataFrame, min_documents: int = 20, min_share: float = 0.01) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, min_documents: int = 20) -> DataFrame:
     """Every occurrence of a boilerplate line: ``doc_id``, ``line`` (its hash) and ``chars``.
 
-    A line is boilerplate when more than ``min_documents`` different documents of its source and
-    more than ``min_share`` of the source's documents hold it.  Documents that agree in their
-    other lines count once.
+    A line is boilerplate when more than ``min_documents`` different documents of its source hold
+    it, however large the source is.  Documents that agree in their other lines count once.
     """
     lines = _lines(docs.select("doc_id", "source", "text"))
     common = keep(lines.groupBy("line").count().where(F.col("count") > min_documents).select("line"), "common-lines")
     seen = keep(lines.join(common, "line"), "line-occurrences")
-    sizes = docs.groupBy("source").agg(F.count("*").alias("documents"))
-    spread = seen.select("source", "line", "mark").distinct().groupBy("source", "line").agg(F.count("*").alias("n"))
-    above = spread.alias("a").join(sizes.alias("b"), F.expr("a.source <=> b.source")).where(
-        (F.col("n") > min_documents) & (F.col("n") > min_share * F.col("documents"))
-    )
+    spread = seen.select("line", "mark").distinct().groupBy("line").agg(F.count("*").alias("n"))
+    above = spread.where(F.col("n") > min_documents)
     return seen.join(above.select("line"), "line").select("doc_id", "line", "chars")
 
 

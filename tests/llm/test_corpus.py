@@ -84,6 +84,12 @@ def test_quality_measures_and_boilerplate(spark):
     assert not any(common in r.text for r in clean)
 
 
+def test_boilerplate_limit_does_not_rise_with_the_source(spark):
+    texts = [f"{words(6, i)}\nsubscribe to our letter" for i in range(25)] + [words(6, 100 + i) for i in range(2600)]
+    got = quality.boilerplate_lines(docs(spark, texts)).collect()
+    assert sorted(r.doc_id for r in got) == list(range(25))
+
+
 def test_licenses_follow_ordered_rules(spark):
     texts = [*ODD, "Text.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0. All rights reserved.", "A licence nobody knows."]
     got = {r.doc_id: (r.licenses, r.license_sentences) for r in licenses.find_licenses(docs(spark, texts)).collect()}
