@@ -76,38 +76,31 @@ def _line_hash(source: Column, line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row for each line with a word: its document, hash, length and the document's mark for it.
+    """One row for each line with a word: its document, hash and length, and a hash of all the document's lines.
 
-    The mark is the smallest hash among the document's other lines.  Copies of a document, near
-    ones too, mostly share it, so they do not make their own lines look like boilerplate.
+    Copies of a document share the last, so they do not make their own lines look like boilerplate.
     """
     source = F.coalesce(F.col("source"), F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
     hashed = docs.select(
-        "doc_id", "source",
+        "doc_id",
         F.transform(lines, lambda x: F.struct(_line_hash(source, x).alias("line"), F.char_length(x).alias("chars")))
         .alias("lines"),
     )
-    first = hashed.withColumn("first", F.array_min(F.transform("lines", lambda x: x["line"])))
-    second = first.withColumn(
-        "second", F.array_min(F.transform(F.filter("lines", lambda x: x["line"] != F.col("first")), lambda x: x["line"]))
-    )
-    return second.select("doc_id", "source", "first", "second", F.explode_outer("lines").alias("x")).where("x is not null").select(
-        "doc_id", "source", "x.line", "x.chars",
-        F.when(F.col("x.line") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("mark"),
-    )
+    whole = hashed.withColumn("whole", F.xxhash64(F.transform("lines", lambda x: x["line"])))
+    return whole.select("doc_id", "whole", F.explode("lines").alias("x")).select("doc_id", "whole", "x.line", "x.chars")
 
 
 def boilerplate_lines(docs: DataFrame, min_documents: int = 20) -> DataFrame:
     """Every occurrence of a boilerplate line: ``doc_id``, ``line`` (its hash) and ``chars``.
 
     A line is boilerplate when more than ``min_documents`` different documents of its source hold
-    it, however large the source is.  Documents that agree in their other lines count once.
+    it, however large the source is.  Copies of a document count once.
     """
     lines = _lines(docs.select("doc_id", "source", "text"))
     common = keep(lines.groupBy("line").count().where(F.col("count") > min_documents).select("line"), "common-lines")
     seen = keep(lines.join(common, "line"), "line-occurrences")
-    spread = seen.select("line", "mark").distinct().groupBy("line").agg(F.count("*").alias("n"))
+    spread = seen.select("line", "whole").distinct().groupBy("line").agg(F.count("*").alias("n"))
     above = spread.where(F.col("n") > min_documents)
     return seen.join(above.select("line"), "line").select("doc_id", "line", "chars")
 

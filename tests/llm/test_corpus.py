@@ -90,6 +90,13 @@ def test_boilerplate_limit_does_not_rise_with_the_source(spark):
     assert sorted(r.doc_id for r in got) == list(range(25))
 
 
+def test_boilerplate_counts_documents_that_share_many_lines(spark):
+    menu = "\n".join(words(3, 900 + i) for i in range(20))
+    copies = [words(20, 1) + "\n" + words(20, 2)] * 30
+    got = quality.boilerplate_lines(docs(spark, [f"{menu}\n{words(6, i)}" for i in range(30)] + copies)).collect()
+    assert sorted(r.doc_id for r in got) == [i for i in range(30) for _ in range(20)]
+
+
 def test_licenses_follow_ordered_rules(spark):
     texts = [*ODD, "Text.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0. All rights reserved.", "A licence nobody knows."]
     got = {r.doc_id: (r.licenses, r.license_sentences) for r in licenses.find_licenses(docs(spark, texts)).collect()}
