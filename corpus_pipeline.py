@@ -18,8 +18,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return neardup.drop_duplicates(docs)
+    """Keep one document of each group of near duplicates, which share four fifths of their shingles or more."""
+    return neardup.drop_duplicates(docs, percent=80)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from parcelkit.llm import decontaminate, licenses, neardup, perplexity, pii, quality, secrets, subwords, templates, warc
 
 DOCS = "doc_id long, text string, lang string, source string, spans string"
@@ -134,6 +135,13 @@ def test_near_duplicates_among_documents_of_one_template(spark, leaf):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(60)}
 
 
+def test_pipeline_drops_near_duplicates_from_a_similarity_of_four_fifths(spark):
+    base = words(200, 1).split()
+    near = ["changed" if k in (20, 60, 100, 140) else w for k, w in enumerate(base)]
+    table = docs(spark, [" ".join(base), " ".join(near), words(200, 2)])
+    assert sorted(r.doc_id for r in corpus_pipeline.near_duplicates(spark, table, "").collect()) == [0, 2]
+
+
 def test_leaks_survive_edits(spark):
     item = words(40, 9)
     edited = item[:50] + "Z" + item[51:120] + item[122:]
