@@ -15,7 +15,9 @@ from __future__ import annotations
 import hashlib
 import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -82,53 +84,65 @@ def steps(initial: str, fault: str | None) -> list[tuple[int, int, int, str]]:
     return out
 
 
-class Parse:
-    """The parses of one conversation: the cheapest for each stack, linked to the one it came from.
+def advance(tops: tuple[tuple[int, int, int], ...], initial: str, fault: str | None) -> tuple:
+    """The cheapest parses after one more turn, what all of them cost more, and the steps that led to them.
 
-    Equal costs are decided by the order of the whole action strings.  All of them end with the
-    action of the last turn, so none is the start of another, and it is enough to know their order
-    before a turn and the actions that the turn adds.
+    ``tops`` holds the stack of each parse, its cost beyond the cheapest, and its place in the order
+    of the action strings.  All of these strings end with the action of the last turn, so none is the
+    start of another: their order and the actions that the turn adds give the order after it.
+    Costs stay close together, so few different ``tops`` occur, and their results can be kept.
     """
+    now = {stack: (cost, place) for stack, cost, place in tops}
+    best: dict[int, tuple] = {}
+    for number, (before, after, cost, actions) in enumerate(steps(initial, fault)):
+        if before in now:
+            found = (now[before][0] + cost, now[before][1], actions, number)
+            best[after] = min(found, best.get(after, found))
+    least = min(found[0] for found in best.values())
+    order = sorted(best, key=lambda stack: best[stack][1:3])
+    links = [best[stack][3] if stack in best else -1 for stack in range(len(STACKS))]
+    return tuple((stack, best[stack][0] - least, place) for place, stack in enumerate(order)), least, links
+
+
+class Parse:
+    """The parses of one conversation: the cheapest for each stack, linked to the one it came from."""
 
-    def __init__(self):
-        self.tops = {0: (0, 0)}  # stack: cost, place in the order of the action strings
+    def __init__(self, advance: Callable):
+        self.advance, self.tops, self.cost = advance, ((0, 0, 0),), 0
         self.links = array("h")  # for each turn and stack: number of the step that led there
-        self.tables: list[list] = []
-
-    def take(self, table: list[tuple[int, int, int, str]]) -> None:
-        best: dict[int, tuple] = {}
-        for number, (before, after, cost, actions) in enumerate(table):
-            top = self.tops.get(before)
-            if top is not None:
-                found = (top[0] + cost, top[1], actions, number)
-                if after not in best or found < best[after]:
-                    best[after] = found
-        order = sorted(best, key=lambda stack: best[stack][1:3])
-        self.tops = {stack: (best[stack][0], place) for place, stack in enumerate(order)}
-        self.links.extend([best[stack][3] if stack in best else -1 for stack in range(len(STACKS))])
+
+    def take(self, initial: str, fault: str | None) -> None:
+        self.tops, more, links = self.advance(self.tops, initial, fault)
+        self.cost += more
+        self.links.extend(links)
 
     def finish(self) -> tuple[int, int, int]:
         """Cost, last stack and number of turns inserted at the end."""
         ends = []
-        for stack, (cost, place) in self.tops.items():
+        for stack, cost, place in self.tops:
             ends += [
-                (cost + count * INSERT_COST, place, count, stack)
+                (self.cost + cost + count * INSERT_COST, place, count, stack)
                 for count, after in inserted(STACKS[stack]) if after in WHOLE
             ]
         cost, _, count, stack = min(ends)
         return cost, stack, count
 
 
-TABLES: dict[tuple[str, str | None], list] = {}
 EDITS = "_conv long, step long, action string, new_role string, position long, cost long"
-EDIT_NAMES = [c.split()[0] for c in EDITS.split(", ")]
-# Edits handed on at a time.
-CHUNK = 100_000
+SUMMARY = "_conv long, cost long, audit string, repaired_sha256 string"
+
+
+def frames(rows: Iterator[tuple], schema: str, size: int = 10_000) -> Iterator[pd.DataFrame]:
+    """The rows in tables of bounded size."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    while chunk := list(islice(rows, size)):
+        yield pd.DataFrame(chunk, columns=names)
 
 
 def find_edits(turns: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The cheapest edits of each conversation, from turns sorted by ``_conv`` and ``position``."""
-    conversation, parse, kinds = None, Parse(), []
+    ways, ahead = cache(steps), cache(advance)
+    conversation, parse, kinds = None, Parse(ahead), []
 
     def edits():
         cost, stack, count = parse.finish()
@@ -154,16 +168,6 @@ def find_edits(turns: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             now, step = push(now, role), step + 1
             yield conversation, step, INSERT, ROLES[role], None, cost
 
-    def chunks(rows):
-        chunk = []
-        for row in rows:
-            chunk.append(row)
-            if len(chunk) == CHUNK:
-                yield pd.DataFrame(chunk, columns=EDIT_NAMES)
-                chunk = []
-        if chunk:
-            yield pd.DataFrame(chunk, columns=EDIT_NAMES)
-
     def all_edits():
         nonlocal conversation, parse, kinds
         for batch in turns:
@@ -171,16 +175,14 @@ def find_edits(turns: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if conv != conversation:
                     if kinds:
                         yield from edits()
-                    conversation, parse, kinds = conv, Parse(), []
-                kind = (initial if initial in ("s", "u", "a") else "", fault)
-                if kind not in TABLES:
-                    TABLES[kind] = steps(*kind)
-                parse.take(TABLES[kind])
-                kinds.append(TABLES[kind])
+                    conversation, parse, kinds = conv, Parse(ahead), []
+                initial = initial if initial in ("s", "u", "a") else ""
+                parse.take(initial, fault)
+                kinds.append(ways(initial, fault))
         if kinds:
             yield from edits()
 
-    yield from chunks(all_edits())
+    yield from frames(all_edits(), EDITS)
 
 
 def judged_turns(conversations: DataFrame) -> DataFrame:
@@ -207,6 +209,12 @@ def judged_turns(conversations: DataFrame) -> DataFrame:
     )
 
 
+def by_conversation(rows: DataFrame, order: str) -> DataFrame:
+    """The rows of each conversation in one task, in order.  The number of tasks is fixed, as few bytes can be much work."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "_conv").sortWithinPartitions("_conv", order)
+
+
 def repair(turns: DataFrame) -> DataFrame:
     """The cheapest repair of :func:`judged_turns` rows, action by action: ``_conv, step, action, role, text, cost``.
 
@@ -214,8 +222,8 @@ def repair(turns: DataFrame) -> DataFrame:
     whole conversation.  Without the deleted turns, whose ``role`` and ``text`` are null, this is the
     repaired conversation in order of ``step``.  Inserted turns have an empty text.
     """
-    narrow = turns.select("_conv", "position", "initial", "fault")
-    edits = keep(narrow.repartition("_conv").sortWithinPartitions("_conv", "position").mapInPandas(find_edits, EDITS), "edits")
+    narrow = by_conversation(turns.select("_conv", "position", "initial", "fault"), "position")
+    edits = keep(narrow.mapInPandas(find_edits, EDITS), "edits")
     stays = F.col("action") != DELETE
     return edits.join(turns.select("_conv", "position", "role", "text"), ["_conv", "position"], "left").select(
         "_conv", "step", "action", F.when(stays, F.coalesce("new_role", "role")).alias("role"),
@@ -225,24 +233,22 @@ def repair(turns: DataFrame) -> DataFrame:
 
 def summarise(edits: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per conversation its cost, its actions and a digest of its lines, from edits sorted by ``_conv`` and ``step``."""
-    conversation, cost, actions, digest = None, 0, [], None
-
-    def result():
-        row = (conversation, cost, "".join(actions), digest.hexdigest())
-        return pd.DataFrame([row], columns=["_conv", "cost", "audit", "repaired_sha256"])
-
-    for batch in edits:
-        for conv, paid, action, role, text in zip(*(batch[c] for c in ("_conv", "cost", "action", "role", "text"))):
-            if conv != conversation:
-                if actions:
-                    yield result()
-                conversation, cost, actions, digest, border = conv, paid, [], hashlib.sha256(), ""
-            actions.append(action)
-            if action != DELETE:
-                digest.update(f"{border}{role}:{text}".encode())
-                border = "\n"
-    if actions:
-        yield result()
+    def rows():
+        conversation, cost, actions, digest = None, 0, [], None
+        for batch in edits:
+            for conv, paid, action, role, text in zip(*(batch[c] for c in ("_conv", "cost", "action", "role", "text"))):
+                if conv != conversation:
+                    if actions:
+                        yield conversation, cost, "".join(actions), digest.hexdigest()
+                    conversation, cost, actions, digest, border = conv, paid, [], hashlib.sha256(), ""
+                actions.append(action)
+                if action != DELETE:
+                    digest.update(f"{border}{role}:{text}".encode())
+                    border = "\n"
+        if actions:
+            yield conversation, cost, "".join(actions), digest.hexdigest()
+
+    yield from frames(rows(), SUMMARY)
 
 
 def repair_report(conversations: DataFrame) -> DataFrame:
@@ -261,9 +267,7 @@ def repair_report(conversations: DataFrame) -> DataFrame:
     faults = turns.groupBy("_conv").agg(*count, F.count_if("illegal").alias("illegal"))
     missing = F.max("turn") - F.min("turn") + 1 - F.count("turn")
     gaps = turns.select("_conv", "turn").distinct().groupBy("_conv").agg(F.coalesce(missing, F.lit(0)).alias("gaps"))
-    repairs = repair(turns).repartition("_conv").sortWithinPartitions("_conv", "step").mapInPandas(
-        summarise, "_conv long, cost long, audit string, repaired_sha256 string"
-    )
+    repairs = by_conversation(repair(turns), "step").mapInPandas(summarise, SUMMARY)
     return gaps.join(faults, "_conv").join(repairs, "_conv").select(
         F.col("_conv").alias("conv_id"), "gaps", BLANK, DUPLICATE, TRUNCATED, "illegal", "cost", "audit", "repaired_sha256"
     )
