@@ -107,7 +107,7 @@ def trend_line(df: DataFrame, x: str, y: str, points: int = 100, level: float =
     xk = F.col("min_x") + F.col("k") * (F.col("max_x") - F.col("min_x")) / points
     fitted = F.col("intercept") + F.col("slope") * F.col("_x")
     s = F.sqrt(F.col("sse") / (F.col("n") - 2))
-    half = F.lit(tq) * s * F.sqrt(1.0 / F.col("n") + (F.col("_x") - F.col("mean_x")) ** 2 / F.col("sxx"))
+    half = F.lit(tq) * s * F.sqrt(1.0 / F.col("n") + F.try_divide((F.col("_x") - F.col("mean_x")) ** 2, F.col("sxx")))
     return (
         steps.crossJoin(F.broadcast(fit))
         .withColumn("_x", xk)

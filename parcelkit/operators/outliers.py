@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelkit.operators.relational import drop_by_suffix
 from parcelkit.operators.ranks import approx_quantiles, collect_quantiles
 
 
@@ -108,13 +109,12 @@ def iqr_filter(df: DataFrame, columns: Sequence[str], k: float = 1.5, rank_error
     """Drop rows that are outliers in any listed column; all fences come from the unfiltered input.
 
     Null values never cause a drop.  With ``rank_error`` the quartiles come
-    from a bounded sketch instead of the exact rank table.
+    from a bounded sketch instead of the exact rank table.  Outlier flags, those
+    of an earlier step too, are not part of the result.
     """
-    fences = fit_fences(df, columns, k, rank_error)
-    any_flag = F.lit(False)
-    for c in columns:
-        any_flag = any_flag | outlier_flag(F.col(c), fences[c])
-    return df.where(~any_flag)
+    flagged = add_outlier_flags(df, columns, k, fit_fences(df, columns, k, rank_error))
+    any_flag = F.exists(F.array(F.lit(False), *[f"{c}_outliers" for c in columns]), lambda flag: flag)
+    return drop_by_suffix(flagged.where(~any_flag), "_outliers")
 
 
 @dataclass(frozen=True)

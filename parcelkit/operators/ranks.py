@@ -113,6 +113,24 @@ def rank_table(
     )
 
 
+def false_discovery_rates(p_values: DataFrame, p: str) -> DataFrame:
+    """``p`` and ``q_value`` for each distinct p-value: the least share of false findings at which it is one.
+
+    That is the smallest ``n * p / r`` from this p-value upwards, with ``r`` the number of p-values up to
+    each, and at most 1 (Benjamini and Hochberg).  The running minimum from the far end is taken inside
+    each bucket of values, and the minima of the later buckets are added.
+    """
+    ranks = rank_table(long_values(p_values, [p])).withColumn("_bucket", value_bucket(F.col("value")))
+    ratio = F.least(F.lit(1.0), F.greatest(F.col("value"), F.col("n") * F.col("value") / (F.col("cum_lt") + F.col("cnt"))))
+    ranks = ranks.select(F.col("value").alias(p), "_bucket", ratio.alias("_ratio"))
+    later = Window.orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    buckets = ranks.groupBy("_bucket").agg(F.min("_ratio").alias("_least"))
+    beyond = buckets.select("_bucket", F.min("_least").over(later).alias("_beyond"))
+    onwards = Window.partitionBy("_bucket").orderBy(p).rowsBetween(0, Window.unboundedFollowing)
+    q_value = F.least(F.min("_ratio").over(onwards), "_beyond")
+    return ranks.join(beyond, "_bucket").select(p, q_value.alias("q_value"))
+
+
 def quantiles_from_ranks(ranks: DataFrame, probs: Sequence[float], group: Sequence[str] = ("column",)) -> DataFrame:
     """Exact interpolated quantiles ``(group..., p, value)`` from a rank table.
 

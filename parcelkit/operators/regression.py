@@ -81,6 +81,12 @@ class Factor:
     n: int
 
 
+def merge_factors(factors: Sequence[Factor]) -> Factor:
+    """The factor of all rows of several groups."""
+    width = factors[0].r.shape[1]
+    return Factor(_pad(_triangular(np.vstack([f.r for f in factors]), width), width), int(sum(f.n for f in factors)))
+
+
 def qr_factors(
     df: DataFrame,
     base: Sequence[str],
@@ -124,7 +130,9 @@ def qr_factors(
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         stack = np.vstack([np.asarray(r).reshape(width, width) for r in pdf["r"]])
         r = _pad(_triangular(stack, width), width)
-        return pd.DataFrame({"_g": [pdf["_g"].iloc[0]], "n": [int(pdf["n"].sum())], "r": [r.ravel()], "_part": [0]})
+        # The part keeps its number, so that the next level merges neighbouring parts again.
+        first = pdf.iloc[0]
+        return pd.DataFrame({"_g": [first["_g"]], "n": [int(pdf["n"].sum())], "r": [r.ravel()], "_part": [first["_part"]]})
 
     level = partial
     while parts > MERGE_FANOUT:
@@ -133,16 +141,11 @@ def qr_factors(
             .groupBy("_g", "_part")
             .applyInPandas(merge, schema + ", _part int")
         )
-        level = level.withColumn("_part", F.col("_part"))
         parts = (parts + MERGE_FANOUT - 1) // MERGE_FANOUT
     out: dict[str, list] = {}
     for row in level.select("_g", "n", "r").collect():
         out.setdefault(row["_g"], []).append(row)
-    result = {}
-    for g, rs in out.items():
-        stack = np.vstack([np.asarray(r["r"]).reshape(width, width) for r in rs])
-        result[g] = Factor(_pad(_triangular(stack, width), width), int(sum(r["n"] for r in rs)))
-    return result
+    return {g: merge_factors([Factor(np.asarray(r["r"]).reshape(width, width), r["n"]) for r in rs]) for g, rs in out.items()}
 
 
 def _sub_r(r: np.ndarray, cols: Sequence[int]) -> np.ndarray:

@@ -52,4 +52,5 @@ def latest_struct_per_key(df: DataFrame, key: str, order: Sequence[str], payload
 
 
 def drop_by_suffix(df: DataFrame, suffix: str) -> DataFrame:
+    """Every column but those whose name ends in ``suffix``."""
     return df.drop(*[c for c in df.columns if c.endswith(suffix)])

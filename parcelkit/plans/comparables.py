@@ -2,7 +2,7 @@
 
 The search runs over distinct places, so a tower with thousands of parcels is searched once.
 A place looks at the grid cells around it.  When its neighbours lie within one cell's width, no
-nearer one can be further out and the place is settled; the others go on with cells twice as wide.
+nearer one can be further out and the place is settled; the others go on with cells four times as wide.
 """
 
 from __future__ import annotations
@@ -40,12 +40,17 @@ def nearest_homes(homes: DataFrame, n: int, root: str) -> DataFrame:
     # Homes at one place are equally far from everywhere, so only the first n of them can be chosen.
     known = written(first_of_each(homes.select("latitude", "longitude", "parcelid", "price"), n, ["parcelid"]), "candidates")
     north, east = F.col("latitude") * NORTH, F.col("longitude") * EAST
-    box = known.agg(F.count("*").alias("n"), (F.max(north) - F.min(north)).alias("h"), (F.max(east) - F.min(east)).alias("w")).first()
+    middle = [F.percentile_approx(metres, [0.25, 0.75]) for metres in (north, east)]
+    box = known.agg(
+        F.count("*").alias("n"), (F.max(north) - F.min(north)).alias("h"), (F.max(east) - F.min(east)).alias("w"),
+        F.greatest(*[m[1] - m[0] for m in middle]).alias("middle"),
+    ).first()
     places = known.select("latitude", "longitude").distinct()
     if not box["n"]:
         return places.withColumn("near", F.array().cast("array<struct<metres:double,parcelid:bigint,price:double>>"))
     extent = max(box["h"], box["w"], 1.0)
-    width = extent / max(1.0, box["n"] ** 0.5) / 4
+    # Where the middle half of the homes lies tells how dense they are; a few far-off ones don't count.
+    width = 2 * max(box["middle"], 1.0) / max(1.0, box["n"] ** 0.5) / 4
 
     def cell(metres: Column) -> Column:
         return F.floor(metres / width)
@@ -75,13 +80,19 @@ def nearest_homes(homes: DataFrame, n: int, root: str) -> DataFrame:
         places = found.where(~done).select("latitude", "longitude")
         if places.isEmpty():
             break
-        width *= 2
+        width *= 4
     out = settled[0]
     for more in settled[1:]:
         out = out.unionAll(more)
     return out
 
 
+def with_others(homes: DataFrame, n: int, root: str) -> DataFrame:
+    """``homes`` with ``others``: the ``n`` homes nearest to each, as in :func:`nearest_homes`."""
+    others = F.slice(F.filter("near", lambda x: x["parcelid"] != F.col("parcelid")), 1, n)
+    return homes.join(nearest_homes(homes, n + 1, root), ["latitude", "longitude"]).withColumn("others", others).drop("near")
+
+
 def comparable_homes(clean: DataFrame, root: str, n: int = 5) -> DataFrame:
     """Each home's ``n`` nearest others and the value their median price per square foot gives it.
 
@@ -89,9 +100,7 @@ def comparable_homes(clean: DataFrame, root: str, n: int = 5) -> DataFrame:
     """
     area, value = F.col("calculatedfinishedsquarefeet"), F.col("taxvaluedollarcnt")
     homes = clean.where(area > 0).select("parcelid", "latitude", "longitude", area.alias("area"), value.alias("actual"), (value / area).alias("price"))
-    near = nearest_homes(homes, n + 1, root)
-    others = F.slice(F.filter("near", lambda x: x["parcelid"] != F.col("parcelid")), 1, n)
-    rows = homes.join(near, ["latitude", "longitude"]).select("parcelid", "area", "actual", others.alias("others"))
+    rows = with_others(homes, n, root)
     prices, count = F.sort_array(F.col("others.price")), F.size("others")
     middle = (F.get(prices, F.floor((count - 1) / 2).cast("int")) + F.get(prices, F.floor(count / 2).cast("int"))) / 2
     return rows.select(

@@ -16,6 +16,7 @@ per model or split) and are built from the fitted numbers.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelkit.operators import features, outliers, ranks
 from parcelkit.operators.features import scale_splits, split_data
 from parcelkit.operators.outliers import TrimRule, quantile_trim
 from parcelkit.operators.regression import (
@@ -124,7 +126,8 @@ def split(clean: DataFrame) -> DataFrame:
 
 def split_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trimmed and split clean table, built once for each state of the sources."""
-    return recipe.built_once(spark, source_dir, "split", lambda: split(recipe.clean_parcels(spark, source_dir)))
+    steps = [sys.modules[__name__], features, outliers, ranks]
+    return recipe.built_once(spark, source_dir, "split", lambda: split(recipe.clean_parcels(spark, source_dir)), steps=steps)
 
 
 def with_county_indicators(df: DataFrame) -> DataFrame:
@@ -249,6 +252,22 @@ def _as_list(v) -> list:
     return list(v) if isinstance(v, (list, tuple)) else [v]
 
 
+def linear_candidates(
+    subset: Sequence[str], alphas: Sequence[float], degrees: Sequence[int]
+) -> list[tuple[str, str, list[Monomial], float | None]]:
+    """Model, parameters and design of each candidate on these features; the last value is a lasso's alpha."""
+    lin = linear_design(subset)
+    return (
+        [("LinearRegression", "None", lin, None)]
+        + [("LassoLars", f"alpha={a:g}", lin, float(a)) for a in alphas]
+        + [("PolynomialFeature", f"degree={d}", poly_design(subset, int(d)), None) for d in degrees]
+    )
+
+
+def fit_candidate(stats: LeastSquaresStats, design: list[Monomial], alpha: float | None) -> np.ndarray:
+    return stats.fit(design) if alpha is None else lasso_fit(stats, design[1:], alpha)
+
+
 def model_search(
     df: DataFrame,
     features: Sequence[str] = tuple(SEARCH_FEATURES),
@@ -282,13 +301,8 @@ def model_search(
         for batch in batches:
             found = []
             for subset in map(list, batch["subset"]):
-                lin = linear_design(subset)
-                found.append(("LinearRegression", subset, "None", *scores(lin, stats.fit(lin))))
-                for a in alphas:
-                    found.append(("LassoLars", subset, f"alpha={a:g}", *scores(lin, lasso_fit(stats, lin[1:], float(a)))))
-                for d in degrees:
-                    design = poly_design(subset, int(d))
-                    found.append(("PolynomialFeature", subset, f"degree={d}", *scores(design, stats.fit(design))))
+                for model, params, design, alpha in linear_candidates(subset, alphas, degrees):
+                    found.append((model, subset, params, *scores(design, fit_candidate(stats, design, alpha))))
             yield pd.DataFrame(found, columns=_SEARCH_SCHEMA.names)
 
     candidates = spark.createDataFrame([(list(subset),) for subset in subsets(feats)], "subset array<string>")

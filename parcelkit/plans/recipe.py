@@ -13,7 +13,11 @@ hold at most a few rows per parcelid, so no key can be hot.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import inspect
+import sys
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +25,7 @@ from pyspark.sql import types as T
 
 from parcelkit.functions.census import code_tract, padded_code
 from parcelkit.functions.codes import map_codes
+from parcelkit.operators import missing, relational
 from parcelkit.operators.missing import (
     drop_incomplete_rows,
     drop_sparse_columns,
@@ -223,16 +228,28 @@ def cached_acquire(spark: SparkSession, source_dir: str) -> DataFrame:
     return cached_acquire_at(spark, source_dir, snapshot_path(spark, source_dir))
 
 
+def steps_state(steps: Sequence[ModuleType]) -> str:
+    """A short name for the code and constants of ``steps`` that changes with either."""
+    def constants(module: ModuleType) -> dict:
+        return {k: v for k, v in vars(module).items() if k.isupper() and not isinstance(v, ModuleType)}
+
+    text = [inspect.getsource(m) + repr(constants(m)) for m in steps]
+    return hashlib.sha1("".join(text).encode()).hexdigest()[:10]
+
+
 def built_once(
-    spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame], schema: T.StructType | None = None
+    spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame], schema: T.StructType | None = None,
+    steps: Sequence[ModuleType] = (),
 ) -> DataFrame:
     """A table that many jobs read, built by the first of them and kept in the shared folder.
 
-    It is kept under the state of the source files, so changed sources give a new table.
+    It is kept under the state of the source files and of the recipe (this module and further
+    ``steps``), so changed sources, constants or steps give a new table.
     """
     sources = ["properties_2017", "predictions_2017", *LOOKUPS]
     state = files_state(spark, [f"{str(source_dir).rstrip('/')}/{source}.parquet" for source in sources])
-    root = work_dir(spark, "tables", f"{source_tag(source_dir)}-{state}", name)
+    made_by = steps_state([sys.modules[__name__], missing, relational, *steps])
+    root = work_dir(spark, "tables", f"{source_tag(source_dir)}-{state}", f"{name}-{made_by}")
     return cached_table(spark, root, build, schema)
 
 

@@ -32,6 +32,16 @@ def test_changed_sources_give_a_new_clean_table(spark, small_dir, tmp_path):
     assert second.where(F.col("parcelid") == gone).count() == 0
 
 
+def test_a_changed_constant_gives_a_new_table(spark, small_dir, monkeypatch):
+    clean, split = recipe.clean_parcels(spark, small_dir), modelling.split_parcels(spark, small_dir)
+    monkeypatch.setattr(modelling, "TRIM_RULES", modelling.TRIM_RULES[:1])
+    assert modelling.split_parcels(spark, small_dir).count() > split.count()
+    assert recipe.clean_parcels(spark, small_dir).inputFiles() == clean.inputFiles()
+    monkeypatch.setattr(recipe, "AS_OF_YEAR", 2020)
+    older = recipe.clean_parcels(spark, small_dir).select("parcelid", F.col("age").alias("later"))
+    assert {r[0] for r in older.join(clean, "parcelid").select(F.col("later") - F.col("age")).collect()} == {3.0}
+
+
 def test_csv_keeps_empty_and_multi_line_text(spark, tmp_path):
     rows = [(1, ""), (2, None), (3, 'a\n"b",\r\nc'), (4, " x "), (5, '""')]
     df = spark.createDataFrame(rows, "id long, t string")
