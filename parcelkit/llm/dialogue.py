@@ -13,21 +13,17 @@ The turns stream through the parser, which remembers a few bytes of each.
 from __future__ import annotations
 
 import hashlib
-import sys
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import islice
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelkit.llm.work import keep
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The role grammar: a conversation is nothing or a "talk".
 RULES = {("s", "u", "a"): "talk", ("u", "a"): "talk", ("talk", "u", "a"): "talk"}
 WHOLE = [(), ("talk",)]

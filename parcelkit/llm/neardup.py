@@ -6,10 +6,11 @@ token), so similar documents mostly take the same branch.  A node small enough i
 exhaustively and goes no deeper.  Several independent trees bring the share of missed pairs close
 to zero: a pair at the threshold misses one branch in seven.
 
-Documents with equal sets are joined as one.  Nodes are compared by sketches, which propose links,
-and each link is confirmed on the full sets.  The first sweep proposes a few links for each document,
-which joins most groups.  The second proposes every similar pair that the first left apart; it cuts
-large nodes into blocks and compares each block with each other.
+Documents with equal sets are joined as one.  Within a node, sketches show which documents may be
+similar to another, and only those are compared on their full sets.  A node hands on just enough
+links to connect its similar documents.  The first sweep compares small parts of large nodes, which
+joins most groups.  The second compares every pair that the first left apart; it cuts large nodes into
+blocks and compares each block with each other.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit.llm.codepoints import STEP, mix, prefix_hashes, slices
@@ -29,6 +30,8 @@ from parcelkit.llm.work import keep, read_table
 WORDS = 5
 SKETCH = 128
 CHUNK = 1_000_000
+# Parts of a node hold about this many shingles at most, or a single document.
+HEAVY = 1_000_000
 SPACES = np.zeros(256, bool)
 SPACES[[32, *range(9, 14)]] = True
 
@@ -125,164 +128,173 @@ def sketch_documents(docs: DataFrame, forest: Forest) -> DataFrame:
 
 
 def grow(sets: DataFrame, forest: Forest) -> DataFrame:
-    """``node``, ``doc_id`` and the node's ``size`` for all nodes to compare.
+    """``node``, ``doc_id``, ``n_shingles`` and the node's ``size`` and ``weight`` (all its shingles) for all nodes to compare.
 
     A node of more than ``forest.leaf`` documents holds those that agree in every branching.
     """
     tree = F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))
-    rows = sets.select("doc_id", "path", tree.alias("tree"))
-    rows = rows.select("doc_id", F.slice("path", F.col("tree") * forest.depth + 1, forest.depth).alias("path"))
+    rows = sets.select("doc_id", "n_shingles", "path", tree.alias("tree"))
+    rows = rows.select("doc_id", "n_shingles", F.slice("path", F.col("tree") * forest.depth + 1, forest.depth).alias("path"))
     leaves = []
     for level in range(forest.depth):
-        rows = rows.select("doc_id", "path", F.col("path")[level].alias("node"))
-        sizes = keep(rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node-sizes")
+        rows = rows.select("doc_id", "n_shingles", "path", F.col("path")[level].alias("node"))
+        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("weight"))
+        sizes = keep(sizes.where("size > 1"), "node-sizes")
         last = level + 1 == forest.depth
         done = sizes if last else sizes.where(F.col("size") <= forest.leaf)
-        leaves.append(rows.join(done, "node").select("node", "doc_id", "size"))
+        leaves.append(rows.join(done, "node").select("node", "doc_id", "n_shingles", "size", "weight"))
         if not last:
-            rows = keep(rows.join(sizes.where(F.col("size") > forest.leaf), "node").select("doc_id", "path"), "large-nodes")
+            rows = keep(rows.join(sizes.where(F.col("size") > forest.leaf), "node").select("doc_id", "n_shingles", "path"), "large-nodes")
     return reduce(DataFrame.unionAll, leaves)
 
 
-def propose_links(ids: np.ndarray, sketches: np.ndarray, at_least: float) -> set[tuple[int, int]]:
-    """Links worth confirming among the documents of one node.
-
-    These are a spanning forest of the most similar pairs, which keeps groups connected, and each
-    document's three nearest others, in case a link of the forest fails.
-    """
-    same = (sketches[:, None, :] == sketches[None, :, :]).mean(axis=2)
-    np.fill_diagonal(same, 0)
-    links = set()
-    if len(ids) > 4:
-        near = np.argsort(-same, axis=1, kind="stable")[:, :3]
-    else:
-        near = np.tile(np.arange(len(ids)), (len(ids), 1))
-    for i, row in enumerate(near):
-        links.update((i, int(j)) for j in row if same[i, j] >= at_least)
-    if len(ids) > 4:
-        best, parent = same[0].copy(), np.zeros(len(ids), int)
-        left = np.ones(len(ids), bool)
-        left[0] = False
-        while left.any():
-            i = int(np.where(left, best, -1).argmax())
-            if best[i] >= at_least:
-                links.add((i, int(parent[i])))
-            left[i] = False
-            closer = same[i] > best
-            best, parent = np.where(closer, same[i], best), np.where(closer, i, parent)
-    return {(min(a, b), max(a, b)) for a, b in ((int(ids[i]), int(ids[j])) for i, j in links) if a != b}
-
-
 def least_agreement(threshold: float) -> float:
     """The share of equal sketch entries that similar sets almost never fall below."""
     return threshold - 4.5 * (threshold * (1 - threshold) / SKETCH) ** 0.5
 
 
-def candidate_links(nodes: DataFrame, sets: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """Distinct pairs ``a < b``, a few for each document, whose sketches agree nearly as often as similar sets do.
-
-    Each tree deals the documents of a large node out by another hash, so that the parts of different
-    trees overlap.
-    """
-    at_least = least_agreement(threshold)
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            links: set[tuple[int, int]] = set()
-            for members in batch["members"]:
-                ids = np.array([m["doc_id"] for m in members])
-                sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint8).reshape(len(ids), -1)
-                links |= propose_links(ids, sketches, at_least)
-            yield pd.DataFrame(sorted(links), columns=["a", "b"])
+def cells_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each ``cell``, from batches sorted by it."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch])
+        ends = np.flatnonzero(np.diff(rows["cell"].to_numpy())) + 1
+        for start, end in zip([0, *ends[:-1]], ends):
+            yield rows.iloc[start:end]
+        rest = rows.iloc[ends[-1] if len(ends) else 0 :]
+    if rest is not None and len(rest):
+        yield rest
 
-    part = F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("size") * 2 / forest.leaf)))
-    dealt = nodes.select(F.when(F.col("size") > forest.leaf, part).otherwise(F.col("node")).alias("node"), "doc_id")
-    dealt = dealt.join(sets.select("doc_id", "sketch"), "doc_id")
-    dealt = dealt.groupBy("node").agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
-    return dealt.where("size(members) > 1").select("members").mapInPandas(compare, "a long, b long").distinct()
 
+def sides(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows to compare: those of the first part with those of the other, or one part with itself."""
+    left = np.flatnonzero(part == part[0])
+    return left, np.flatnonzero(part != part[0]) if len(left) < len(part) else left
 
-def similar_pairs(members: list, threshold: float) -> np.ndarray:
-    """Pairs ``a < b`` with different roots that may be similar by their sizes and sketches.
 
-    Members of two parts are compared across the parts, members of one part with each other.
-    """
-    part, ids, root, n = (np.array([m[k] for m in members]) for k in ("part", "doc_id", "root", "n_shingles"))
-    sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint8).reshape(len(ids), -1)
-    left = np.flatnonzero(part == part[0])
-    right = np.flatnonzero(part != part[0]) if len(left) < len(part) else left
-    found = [np.zeros((0, 2), np.int64)]
+def maybe_similar(n: np.ndarray, root: np.ndarray, part: np.ndarray, sketches: np.ndarray, threshold: float) -> np.ndarray:
+    """Which documents of a cell may, by size and sketch, be similar to another that has a different root."""
+    left, right = sides(part)
+    found = np.zeros(len(n), bool)
     for i in left:
         fits = (root[right] != root[i]) & (np.minimum(n[right], n[i]) >= (threshold - 1e-9) * np.maximum(n[right], n[i]))
-        if left is right:
-            fits &= right > i
         near = right[fits]
         near = near[(sketches[near] == sketches[i]).mean(axis=1) >= least_agreement(threshold)]
-        found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])], axis=1))
-    return np.concatenate(found)
+        found[near] = True
+        found[i] |= len(near) > 0
+    return found
 
 
-def remaining_links(nodes: DataFrame, sets: DataFrame, roots: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """Every distinct pair ``a < b`` of a node that may be similar and that ``roots`` does not join yet.
+def connect(ids: np.ndarray, root: np.ndarray, part: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Enough links to connect all documents of a cell with ``100 * intersection >= percent * union``."""
+    n, root = np.array([len(s) for s in sets]), root.copy()
+    starts = np.concatenate([[0], np.cumsum(n)[:-1]])
+    _, code = np.unique(np.concatenate(sets), return_inverse=True)
+    (left, right), links = sides(part), []
+    for i in left:
+        fits = right[(root[right] != root[i]) & (100 * np.minimum(n[right], n[i]) >= percent * np.maximum(n[right], n[i]))]
+        if not len(fits):
+            continue
+        own = np.zeros(code.max() + 1, bool)
+        own[code[starts[i] : starts[i] + n[i]]] = True
+        both = np.add.reduceat(own[code], starts, dtype=np.int64)[fits]
+        for j in fits[100 * both >= percent * (n[i] + n[fits] - both)]:
+            if root[j] != root[i]:
+                links.append((int(min(ids[i], ids[j])), int(max(ids[i], ids[j]))))
+                root[root == root[j]] = root[i]
+    return links
+
+
+def links_in_cells(cells: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links ``a < b`` that connect the similar documents of each cell.
+
+    ``cells`` has ``cell, part, doc_id, root``.  Two parts of a cell are compared across, a single one
+    with itself, and documents with equal roots are connected already.  Sketches travel to every cell,
+    full sets only to those where a document may have a partner.
+    """
+    threshold = percent / 100
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in cells_of(batches):
+            if len(rows) > 1:
+                sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+                n, root, part = (rows[c].to_numpy() for c in ("n_shingles", "root", "part"))
+                found = maybe_similar(n, root, part, sketches, threshold)
+                if found.any():
+                    yield rows[["cell", "part", "doc_id", "root"]][found]
+
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for part in slices(texts, CHUNK):
+                found = [s.tobytes() for s in shingle_sets(texts[part])]
+                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part], "shingles": found})
+
+    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in cells_of(batches):
+            rows = rows[rows["shingles"].map(len) > 0]
+            if len(rows) > 1:
+                ids, root, part = (rows[c].to_numpy() for c in ("doc_id", "root", "part"))
+                links = connect(ids, root, part, [np.frombuffer(s, np.uint64) for s in rows["shingles"]], percent)
+                if links:
+                    yield pd.DataFrame(links, columns=["a", "b"])
+
+    def by_cell(rows: DataFrame) -> DataFrame:
+        # A fixed number of tasks, as few bytes can be many comparisons.
+        return rows.repartition(tasks, "cell").sortWithinPartitions("cell")
+
+    placed = by_cell(cells.join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id"))
+    likely = keep(placed.mapInPandas(choose, "cell long, part long, doc_id long, root long"), "likely")
+    wanted = keep(likely.select("doc_id").distinct(), "wanted")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, "doc_id", "left_semi")
+    full = keep(texts.mapInPandas(shingles, "doc_id long, shingles binary"), "shingles")
+    return by_cell(likely.join(full, "doc_id")).mapInPandas(confirm, "a long, b long").distinct()
+
+
+def first_cells(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """Small nodes as they are, and large ones dealt out into small parts.
+
+    Each tree deals the documents out by another hash, so that the parts of different trees overlap.
+    """
+    parts = F.ceil(F.greatest(F.when(F.col("size") > forest.leaf, F.col("size") * 2 / forest.leaf), F.col("weight") / HEAVY))
+    return nodes.select(
+        F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), parts)).alias("cell"), F.lit(0).cast("long").alias("part"),
+        "doc_id", F.col("doc_id").alias("root"),
+    )
+
+
+def remaining_cells(nodes: DataFrame, roots: DataFrame, forest: Forest) -> DataFrame:
+    """Cells in which every two documents of a node meet that ``roots`` does not join yet.
 
     A node is cut into parts of about ``forest.block`` documents, and each part meets each other.  A
     joined group that is larger has parts of its own, which need not meet, so a large group of
     near duplicates costs no more than its few neighbours.
     """
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for members in batch["members"]:
-                yield pd.DataFrame(similar_pairs(members, threshold), columns=["a", "b"])
-
-    known = sets.select("doc_id", "n_shingles", "sketch").join(roots, "doc_id", "left")
-    known = keep(known.withColumn("root", F.coalesce("root", "doc_id")), "rooted")
-    members = nodes.select("node", "doc_id").join(known.select("doc_id", "root"), "doc_id")
-    groups = keep(members.groupBy("node", "root").agg(F.count("*").alias("n")), "node-groups")
-    mixed = groups.groupBy("node").agg(F.count("*").alias("roots"), F.sum("n").alias("size")).where("roots > 1")
-    groups = groups.join(mixed, "node")
-    large = F.col("n") > forest.block
-    own = F.xxhash64("root", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / forest.block)))
-    shared = F.pmod(F.xxhash64("root"), F.ceil(F.col("size") / forest.block))
+    members = nodes.select("node", "doc_id", "n_shingles").join(roots, "doc_id", "left")
+    members = keep(members.withColumn("root", F.coalesce("root", "doc_id")), "rooted")
+    groups = members.groupBy("node", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"))
+    groups = keep(groups, "node-groups")
+    mixed = groups.groupBy("node").agg(F.count("*").alias("roots"), F.sum("n").alias("all_n"), F.sum("weight").alias("all_weight"))
+    groups = groups.join(mixed.where("roots > 1"), "node")
+
+    def parts(n: str, weight: str) -> Column:
+        return F.ceil(F.greatest(F.col(n) / forest.block, F.col(weight) / HEAVY))
+
+    large = parts("n", "weight") > 1
+    own = F.xxhash64("root", F.pmod(F.xxhash64("doc_id"), parts("n", "weight")))
+    shared = F.pmod(F.xxhash64("root"), parts("all_n", "all_weight"))
     placed = members.join(groups, ["node", "root"]).select(
-        "node", "doc_id", F.when(large, F.col("root")).alias("owner"), F.when(large, own).otherwise(shared).alias("part")
+        "node", "doc_id", "root", F.when(large, F.col("root")).alias("owner"), F.when(large, own).otherwise(shared).alias("part")
     )
     placed = keep(placed, "node-parts")
-    parts = placed.select("node", "owner", "part").distinct()
-    other = parts.select("node", F.col("owner").alias("owner2"), F.col("part").alias("part2"))
-    meets = parts.join(other, "node").where("part <= part2 and not coalesce(owner = owner2, false)")
-    meets = meets.select("node", F.struct("part", "part2").alias("cell"), F.explode(F.array_distinct(F.array("part", "part2"))).alias("part"))
-    rows = placed.select("node", "part", "doc_id").join(meets, ["node", "part"]).join(known, "doc_id")
-    cells = rows.groupBy("node", "cell").agg(
-        F.collect_list(F.struct("part", "doc_id", "root", "n_shingles", "sketch")).alias("members")
+    both = placed.select("node", "owner", "part").distinct()
+    other = both.select("node", F.col("owner").alias("owner2"), F.col("part").alias("part2"))
+    meets = both.join(other, "node").where("part <= part2 and not coalesce(owner = owner2, false)")
+    meets = meets.select(
+        "node", F.xxhash64("node", "part", "part2").alias("cell"), F.explode(F.array_distinct(F.array("part", "part2"))).alias("part")
     )
-    return cells.where("size(members) > 1").select("members").mapInPandas(compare, "a long, b long").distinct()
-
-
-def confirm_links(docs: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """The links whose full shingle sets have ``100 * intersection >= percent * union``.
-
-    Where rows share a ``doc_id``, any of their texts may make the link.
-    """
-
-    def similar(x: np.ndarray, y: np.ndarray) -> bool:
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
-
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            good = []
-            for a, b, texts in zip(batch["a"], batch["b"], batch["texts"], strict=True):
-                ends = list({(t["doc_id"], t["text"]) for t in texts})
-                sets = list(zip(ends, shingle_sets([text for _, text in ends]), strict=True))
-                if any(similar(x, y) for (i, _), x in sets if i == a for (j, _), y in sets if j == b):
-                    good.append((a, b))
-            yield pd.DataFrame(good, columns=["a", "b"])
-
-    ends = links.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
-    texts = ends.join(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id")
-    texts = texts.groupBy("a", "b").agg(F.collect_list(F.struct("doc_id", "text")).alias("texts"))
-    return texts.mapInPandas(check, "a long, b long")
+    return placed.join(meets, ["node", "part"]).select("cell", "part", "doc_id", "root")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -320,13 +332,13 @@ def group_duplicates(docs: DataFrame, percent: int = 85, forest: Forest = Forest
     sketched = keep(sketch_documents(docs, forest), "sketches")
     full = sketched.where("n_shingles > 0")
     equal = keep(full.groupBy("mark1", "mark2", "n_shingles").agg(F.min("doc_id").alias("first_id")), "equal-sets")
-    sets = full.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    marks = ["mark1", "mark2", "n_shingles"]
+    copies = full.select("doc_id", *marks).join(equal, marks).where("doc_id != first_id").select("doc_id")
+    sets = full.join(keep(copies, "copies"), "doc_id", "left_anti")
     nodes = keep(grow(sets, forest), "nodes")
-    links = keep(candidate_links(nodes, sets, forest, percent / 100), "candidates")
-    good = keep(confirm_links(docs, links, percent), "confirmed")
-    rest = remaining_links(nodes, sets, components(good), forest, percent / 100).join(links, ["a", "b"], "left_anti")
-    more = keep(confirm_links(docs, keep(rest, "remaining"), percent), "confirmed")
-    roots = components(good.unionAll(more))
+    links = keep(links_in_cells(first_cells(nodes, forest), sets, docs, percent), "links")
+    more = links_in_cells(remaining_cells(nodes, components(links), forest), sets, docs, percent)
+    roots = components(links.unionAll(keep(more, "more-links")))
     named = equal.join(roots.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "mark1", "mark2", "n_shingles", F.coalesce("root", "first_id").alias("root")
     )

@@ -9,19 +9,15 @@ then the best of its window, so one pass over the table serves all windows.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelkit.llm.vectors import RING_ROWS, Best, Shape, past_shelves, whole_vectors
 from parcelkit.llm.work import keep
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Anchors scored at a time.
 BLOCK = 1024
 FOUND = "anchor_id long, slot int, vec_id long, score double"

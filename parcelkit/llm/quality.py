@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.llm.work import keep, let, read_table
+from parcelkit.llm.work import keep, let, read_table, salted_join
 
 SPACE = r"\x20\x09-\x0D"
 WINDOW = 5
@@ -99,10 +99,10 @@ def boilerplate_lines(docs: DataFrame, min_documents: int = 20) -> DataFrame:
     """
     lines = _lines(docs.select("doc_id", "source", "text"))
     common = keep(lines.groupBy("line").count().where(F.col("count") > min_documents).select("line"), "common-lines")
-    seen = keep(lines.join(common, "line"), "line-occurrences")
+    seen = keep(salted_join(lines, common, "line", "doc_id"), "line-occurrences")
     spread = seen.select("line", "whole").distinct().groupBy("line").agg(F.count("*").alias("n"))
     above = spread.where(F.col("n") > min_documents)
-    return seen.join(above.select("line"), "line").select("doc_id", "line", "chars")
+    return salted_join(seen, above.select("line"), "line", "doc_id").select("doc_id", "line", "chars")
 
 
 def apply_rules(docs: DataFrame, max_removed: float = 0.8) -> DataFrame:
@@ -133,7 +133,8 @@ def clean_documents(docs: DataFrame, max_removed: float = 0.8) -> DataFrame:
     found = keep(found, "boilerplate")
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.col("text").alias("text"))
     passed = rows.where(~measure_text(F.col("text"))["base_failed"]).withColumn("n_chars", F.char_length("text"))
-    joined = passed.join(found.withColumnRenamed("doc_id", "id"), "id", "left")
+    # Boilerplate grows with the documents, so it is never broadcast, however small it is at first.
+    joined = passed.join(found.withColumnRenamed("doc_id", "id").hint("merge"), "id", "left")
     joined = joined.where(F.coalesce("chars", F.lit(0)) <= max_removed * F.col("n_chars"))
     source = F.coalesce(F.col("doc.source"), F.lit(""))
     rest = F.array_join(

@@ -14,19 +14,15 @@ Results are exact.  How much is skipped depends on the data: little for vectors
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelkit.llm.vectors import RING_ROWS, Best, Shape, past_shelves, whole_vectors
 from parcelkit.llm.work import keep, read_table
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Pivots are this many of the table's own vectors.
 PIVOTS = 64
 FOUND = "array<struct<score:double,id:long>>"

@@ -7,18 +7,13 @@ one place, and no task holds more than one shelf.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Shipped with each job, so that executors don't need parcelkit on their Python path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Bytes of vectors on a shelf, and how many rows of it are scored at a time.
 SHELF_BYTES = 64 << 20
 RING_ROWS = 4096

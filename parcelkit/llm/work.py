@@ -31,6 +31,16 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def salted_join(rows: DataFrame, few: DataFrame, key: str, spread: str, parts: int = 32) -> DataFrame:
+    """Inner join on ``key`` in which the ``rows`` of one key go to up to ``parts`` tasks, by a hash of ``spread``.
+
+    ``few`` holds each key once and is repeated for every part, so it should be much smaller.
+    """
+    salted = rows.withColumn("_part", F.pmod(F.xxhash64(spread), F.lit(parts)))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    return salted.join(few.withColumn("_part", every_part), [key, "_part"]).drop("_part")
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often the body names it."""
     return F.transform(F.array(value), body)[0]
