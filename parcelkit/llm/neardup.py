@@ -153,17 +153,17 @@ def least_agreement(threshold: float) -> float:
     return threshold - 4.5 * (threshold * (1 - threshold) / SKETCH) ** 0.5
 
 
-def cells_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of each ``cell``, from batches sorted by it."""
+def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int]]]]:
+    """Rows of whole cells and where each cell starts and ends, from batches sorted by ``cell``."""
     rest = None
     for batch in batches:
         rows = batch if rest is None else pd.concat([rest, batch])
-        ends = np.flatnonzero(np.diff(rows["cell"].to_numpy())) + 1
-        for start, end in zip([0, *ends[:-1]], ends):
-            yield rows.iloc[start:end]
-        rest = rows.iloc[ends[-1] if len(ends) else 0 :]
+        ends = (np.flatnonzero(np.diff(rows["cell"].to_numpy())) + 1).tolist()
+        if ends:
+            yield rows.iloc[: ends[-1]], list(zip([0, *ends[:-1]], ends))
+        rest = rows.iloc[ends[-1] :] if ends else rows
     if rest is not None and len(rest):
-        yield rest
+        yield rest, [(0, len(rest))]
 
 
 def sides(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,13 +216,14 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, docs: DataFrame, percent:
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in cells_of(batches):
-            if len(rows) > 1:
-                sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-                n, root, part = (rows[c].to_numpy() for c in ("n_shingles", "root", "part"))
-                found = maybe_similar(n, root, part, sketches, threshold)
-                if found.any():
-                    yield rows[["cell", "part", "doc_id", "root"]][found]
+        for rows, cells in whole_cells(batches):
+            sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+            columns = [*(rows[c].to_numpy() for c in ("n_shingles", "root", "part")), sketches]
+            found = np.zeros(len(rows), bool)
+            for start, end in cells:
+                if end - start > 1:
+                    found[start:end] = maybe_similar(*(c[start:end] for c in columns), threshold)
+            yield rows[["cell", "part", "doc_id", "root"]][found]
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -232,13 +233,13 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, docs: DataFrame, percent:
                 yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part], "shingles": found})
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in cells_of(batches):
-            rows = rows[rows["shingles"].map(len) > 0]
-            if len(rows) > 1:
-                ids, root, part = (rows[c].to_numpy() for c in ("doc_id", "root", "part"))
-                links = connect(ids, root, part, [np.frombuffer(s, np.uint64) for s in rows["shingles"]], percent)
-                if links:
-                    yield pd.DataFrame(links, columns=["a", "b"])
+        for rows, cells in whole_cells(batches):
+            ids, root, part = (rows[c].to_numpy() for c in ("doc_id", "root", "part"))
+            sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+            links = []
+            for start, end in cells:
+                links += connect(*(c[start:end] for c in (ids, root, part, sets)), percent)
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     def by_cell(rows: DataFrame) -> DataFrame:
         # A fixed number of tasks, as few bytes can be many comparisons.
@@ -248,7 +249,7 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, docs: DataFrame, percent:
     likely = keep(placed.mapInPandas(choose, "cell long, part long, doc_id long, root long"), "likely")
     wanted = keep(likely.select("doc_id").distinct(), "wanted")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, "doc_id", "left_semi")
-    full = keep(texts.mapInPandas(shingles, "doc_id long, shingles binary"), "shingles")
+    full = keep(texts.mapInPandas(shingles, "doc_id long, shingles binary").where("length(shingles) > 0"), "shingles")
     return by_cell(likely.join(full, "doc_id")).mapInPandas(confirm, "a long, b long").distinct()
 
 
