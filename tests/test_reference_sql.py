@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from parcelkit.plans import explore, feeds, modelling, profiles, recipe, reports
+from parcelkit.plans import audit, explore, feeds, modelling, profiles, recipe, reports
 from tests.conftest import assert_frames_match, duck
 
 CASES = {
+    "parcel_audit": (audit.parcel_audit, audit.PARCEL_AUDIT_SQL),
+    "error_segments": (audit.error_segments, audit.ERROR_SEGMENTS_SQL),
     "acquire": (recipe.acquire_properties, recipe.ACQUIRED_SQL),
     "prepare": (recipe.prepare_properties, recipe.CLEAN_SQL),
     "sparse_column_report": (recipe.sparse_column_report_job, recipe.SPARSE_COLUMN_REPORT_SQL),
@@ -58,7 +60,7 @@ def test_small_tables(spark, small_dir, name):
     spark.catalog.clearCache()
 
 
-@pytest.mark.parametrize("name", ["acquire", "prepare", "prepare_basic", "ingest_sales", "describe", "nulls_by_row", "value_counts", "zip_value_summary",
+@pytest.mark.parametrize("name", ["acquire", "parcel_audit", "error_segments", "prepare", "prepare_basic", "ingest_sales", "describe", "nulls_by_row", "value_counts", "zip_value_summary",
                                   "census_code_parts", "iqr_filter", "split_data", "minmax_scale",
                                   "zip_error_drift"])
 def test_odd_tables(spark, odd_dir, name):
