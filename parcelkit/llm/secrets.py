@@ -8,6 +8,8 @@ names but that look random for the characters they use.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
+from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,44 +53,49 @@ ALLOWED = [
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^sha(1|256|384|512)-",
     r"(?i)example|placeholder|changeme|xxxx|0123456789|abcdefgh",
-    r"^/?([a-z0-9_]+[/-])+[a-z0-9_]*$",
+    r"^/?([a-z0-9_]++[/-])++[a-z0-9_]*$",
 ]
 
 
-def window_entropy(value: Column, width: int) -> Column:
+def window_entropy(value: Column, width: int, block: int = 256) -> Column:
     """The largest Shannon entropy, in bits a character, of any ``width`` characters in a row.
 
-    One pass over the characters.  The sum of ``c * log2(c)`` over the window's character
-    counts changes by two terms a step: the entering character's count rises by one and the
-    leaving one's falls by one.  Zero for strings shorter than the window.
+    The string is cut into blocks that overlap by a window less one character, so that a step never
+    looks far and the work grows with the length.  In a block the window slides by one character a
+    step.  The sum of ``c * log2(c)`` over the window's character counts then changes by two terms:
+    the leaving character's count falls by one and the entering one's rises by one.  Zero for strings
+    shorter than the window.
     """
-
-    def weight(count: Column) -> Column:
-        return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
-
-    def count(window: Column, char: Column) -> Column:
-        return F.char_length(window) - F.char_length(F.replace(window, char, F.lit("")))
-
-    def enter(state: Column, i: Column) -> Column:
-        # the width-1 characters that stay, with their counts already summed in state["sum"]
-        kept = F.substring(value, F.greatest(i - width + 1, F.lit(1)), F.least(i - 1, F.lit(width - 1)))
-        entering = F.substring(value, i, F.lit(1))
-        before = count(kept, entering)
-        total = state["sum"] + weight(before + 1) - weight(before)
-        leaving = F.substring(value, i - width + 1, F.lit(1))
-        full = F.concat(kept, entering)
-        left = count(full, leaving)
-        bits = F.log2(F.lit(width)) - total / width
-        return F.when(
-            i >= width,
-            F.struct(
-                (total - weight(left) + weight(left - 1)).alias("sum"), F.greatest(state["best"], bits).alias("best")
-            ),
-        ).otherwise(F.struct(total.alias("sum"), state["best"].alias("best")))
-
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
-    steps = F.sequence(F.lit(1), F.char_length(value))
-    return F.when(F.char_length(value) >= width, F.aggregate(steps, start, enter, lambda s: s["best"])).otherwise(0.0)
+    weights = [c * log2(c) if c else 0.0 for c in range(width + 1)]
+    rises = F.array(*[F.lit(after - before) for before, after in pairwise(weights)])
+
+    def rise(kept: Column, char: Column) -> Column:
+        """What one more ``char`` beside the characters of ``kept`` adds to the sum."""
+        return F.get(rises, F.char_length(kept) - F.char_length(F.replace(kept, char, F.lit(""))))
+
+    def char(part: Column, i: Column) -> Column:
+        return F.substring(part, i, F.lit(1))
+
+    def least_sum(part: Column) -> Column:
+        first = F.aggregate(
+            F.sequence(F.lit(1), F.lit(width)), F.lit(0.0),
+            lambda total, i: total + rise(F.substring(part, F.lit(1), i - 1), char(part, i)),
+        )
+
+        def slide(state: Column, i: Column) -> Column:
+            kept = F.substring(part, i, F.lit(width - 1))
+            change = rise(kept, char(part, i + width - 1)) - rise(kept, char(part, i - 1))
+            return F.struct((state["sum"] + change).alias("sum"), F.least(state["least"], state["sum"]).alias("least"))
+
+        start = F.struct(first.alias("sum"), F.lit(float("inf")).alias("least"))
+        last = F.char_length(part) - width + 1
+        steps = F.when(last > 1, F.sequence(F.lit(2), last)).otherwise(F.array().cast("array<int>"))
+        return F.aggregate(steps, start, slide, lambda s: F.least(s["least"], s["sum"]))
+
+    parts = F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{1,{block + width - 1}}})).{{1,{block}}}"), F.lit(1))
+    whole = F.filter(parts, lambda part: F.char_length(part) >= width)
+    least = F.array_min(F.transform(whole, least_sum))
+    return F.coalesce(F.lit(log2(width)) - least / width, F.lit(0.0))
 
 
 def random_strings(text: Column, width: int = 24) -> Column:

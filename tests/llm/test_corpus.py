@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -46,13 +47,29 @@ def test_secrets_keep_rule_matches_and_add_random_strings(spark):
 
 
 def test_window_entropy_matches_counting(spark):
-    value = "aabbccddeeffgghh0123456789"
-    got = spark.range(1).select(secrets.window_entropy(F.lit(value), 8)).first()[0]
-    windows = [value[i : i + 8] for i in range(len(value) - 7)]
-    want = max(-sum(w.count(c) / 8 * np.log2(w.count(c) / 8) for c in set(w)) for w in windows)
+    rng = random.Random(3)
+    values = ["aabbccddeeffgghh0123456789", "short", "a" * 8, "aaaaaaaab", "".join(rng.choices("abcde", k=700)) + "01234567"]
+    table = spark.createDataFrame([(v,) for v in values], "value string")
+    got = [r[0] for r in table.select(secrets.window_entropy(F.col("value"), 8, block=20)).collect()]
+
+    def bits(w):
+        return -sum(w.count(c) / 8 * np.log2(w.count(c) / 8) for c in set(w))
+
+    want = [max((bits(v[i : i + 8]) for i in range(len(v) - 7)), default=0) for v in values]
     assert got == pytest.approx(want)
 
 
+def test_secrets_in_very_long_strings(spark):
+    """An unbroken string of a million characters takes seconds, so it can't hold up a task."""
+    rng = random.Random(4)
+    image = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWabcdefghijklmnopqrstuvw0123456789+/", k=1_000_000))
+    texts = [image, "ab/" * 300_000, "a" * 1_000_000]
+    start = time.monotonic()
+    got = [[(s.kind, s.start, s.end) for s in r.secrets] for r in secrets.find_secrets(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [[("entropy", 0, 1_000_000)], [], [("hex", 0, 1_000_000)]]
+    assert time.monotonic() - start < 60
+
+
 def test_personal_data_is_found_and_redacted(spark):
     texts = [*ODD, f"mail a.b@mail.example.com or {CARD}.", "ip 10.0.0.255 not 10.0.0.256", "+1 (202) 555-0101", "4111 1111 1111 1112"]
     out = {r.doc_id: r for r in pii.redact(docs(spark, texts)).collect()}
