@@ -3,13 +3,15 @@
 Both texts are lower-cased and their white space evened out.  By the q-gram lemma, an item of
 ``m`` characters that appears with at most ``k`` edits shares ``m + 1 - (k + 1) * q`` character
 q-grams with the document along a narrow band of diagonals.  Shared q-grams are counted in
-overlapping bands, and only bands that reach the bound are aligned.
+overlapping bands, and only bands that reach the bound are aligned.  Short items have shorter
+q-grams, so that the bound never falls below one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache, reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,6 @@ from parcelkit.llm.work import keep, read_table
 
 GRAM = 10
 SPACE = 32
-POWERS = {n: np.uint64(pow(int(STEP), n, 1 << 64)) for n in (1, 2, 4)}
 LEAK = "doc_id long, item_id long, start long, end long, edits long"
 
 
@@ -44,13 +45,25 @@ def normalise(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return folded[places], np.searchsorted(places, offsets), places
 
 
-def gram_hashes(codes: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` characters from each position on; shorter tails have none."""
-    x = codes.astype(np.uint64) + np.uint64(1)
-    pairs = x[:-1] * POWERS[1] + x[1:]
-    fours = pairs[:-2] * POWERS[2] + pairs[2:]
-    eights = fours[:-4] * POWERS[4] + fours[4:]
-    return mix(eights[:-2] * POWERS[2] + pairs[8:])
+def gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` characters from each position on; shorter tails have none."""
+    count = max(0, len(codes) - size + 1)
+    part, total = codes.astype(np.uint64) + np.uint64(1), np.zeros(count, np.uint64)
+    width, done = 1, 0
+    while done < size and count:  # parts of 1, 2, 4, ... characters add up to ``size``
+        power = np.uint64(pow(int(STEP), width, 1 << 64))
+        if size & width:
+            total = total * power + part[done : done + count]
+            done += width
+        part = part[:-width] * power + part[width:]
+        width *= 2
+    return mix(total)
+
+
+def gram_sizes(sizes: np.ndarray, max_edits: float) -> np.ndarray:
+    """The q-gram length for items of these sizes: the whole item where no edit is allowed."""
+    edits = np.floor(sizes * max_edits).astype(np.int64)
+    return np.where(edits == 0, sizes, np.minimum(GRAM, sizes // (edits + 1)))
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray, limit: int) -> tuple[int, int] | None:
@@ -75,21 +88,22 @@ def edit_distance(item: np.ndarray, text: np.ndarray, limit: int) -> tuple[int,
 
 
 class Items:
-    """A block of benchmark items with an index of their q-grams."""
+    """Benchmark items of one q-gram length with an index of their q-grams."""
 
-    def __init__(self, ids: list[int], texts: list[str], max_edits: float):
+    def __init__(self, ids: list[int], texts: list[str], max_edits: float, gram: int):
+        self.gram = gram
         codes, offsets = encode(texts)
         codes, offsets, _ = normalise(codes, offsets)
         self.ids = ids
         self.codes = [codes[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         size = np.diff(offsets)
         self.size, self.edits = size, np.floor(size * max_edits).astype(np.int64)
-        self.need = np.maximum(1, size + 1 - (self.edits + 1) * GRAM)
+        self.need = np.maximum(1, size + 1 - (self.edits + 1) * gram)
         self.band = int(self.edits.max(initial=0)) + 1
-        grams = gram_hashes(codes) if len(codes) >= GRAM else np.zeros(0, np.uint64)
+        grams = gram_hashes(codes, gram)
         item = np.repeat(np.arange(len(ids)), size)[: len(grams)]
         place = np.arange(len(grams)) - offsets[item]
-        inside = place + GRAM <= size[item]
+        inside = place + gram <= size[item]
         order = np.argsort(grams[inside], kind="stable")
         self.grams, self.item, self.place = grams[inside][order], item[inside][order], place[inside][order]
         self.maybe = np.zeros(1 << 22, bool)
@@ -99,9 +113,7 @@ class Items:
         """Index of the text, item, start, end and edits of the best match of each item in each text."""
         raw, raw_offsets = encode(texts)
         codes, offsets, places = normalise(raw, raw_offsets)
-        if len(codes) < GRAM or not len(self.grams):
-            return
-        grams = gram_hashes(codes)
+        grams = gram_hashes(codes, self.gram)
         at = np.flatnonzero(self.maybe[grams >> np.uint64(42)])
         low = np.searchsorted(self.grams, grams[at], "left")
         count = np.searchsorted(self.grams, grams[at], "right") - low
@@ -109,9 +121,14 @@ class Items:
         entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         at = np.repeat(at, count)
         doc = np.searchsorted(offsets, at, "right") - 1
-        inside = at + GRAM <= offsets[doc + 1]
+        inside = at + self.gram <= offsets[doc + 1]
         at, doc, entry = at[inside], doc[inside], entry[inside]
         item = self.item[entry]
+        if not self.edits.any():  # the q-gram is the whole item, so its first place will do
+            for hit in np.unique(doc * len(self.ids) + item, return_index=True)[1]:
+                d, start, end = int(doc[hit]), int(at[hit]), int(at[hit]) + self.gram
+                yield d, self.ids[item[hit]], int(places[start] - raw_offsets[d]), int(places[end - 1] + 1 - raw_offsets[d]), 0
+            return
         # Each diagonal lies in two bands, so any run of ``band`` diagonals lies whole in one of them.
         band = (at - self.place[entry] + len(codes)) // self.band
         span = 2 * len(codes) // self.band + 3
@@ -138,10 +155,19 @@ class Items:
             yield d, self.ids[i], int(places[start] - raw_offsets[d]), int(places[stop - 1] + 1 - raw_offsets[d]), edits
 
 
+def index_items(ids: list[int], texts: list[str], max_edits: float) -> list[Items]:
+    """The items by q-gram length; those that allow no edit apart from the others."""
+    sizes = np.diff(normalise(*encode(texts))[1])
+    groups: dict[tuple[int, bool], list[int]] = {}
+    for i, (gram, exact) in enumerate(zip(gram_sizes(sizes, max_edits).tolist(), (sizes * max_edits < 1).tolist(), strict=True)):
+        groups.setdefault((gram, exact), []).append(i)
+    return [Items([ids[i] for i in g], [texts[i] for i in g], max_edits, gram) for (gram, _), g in groups.items()]
+
+
 def _blocks(benchmark: DataFrame, max_chars: int) -> Iterator[tuple[list[int], list[str]]]:
     """Benchmark items in blocks of bounded size, streamed to the driver one after the other."""
     ids, texts, size = [], [], 0
-    for row in benchmark.select("item_id", "text").where("length(text) > 0").distinct().toLocalIterator():
+    for row in benchmark.select("item_id", "text").where(F.col("text").rlike(r"(?U)\S")).distinct().toLocalIterator():
         if ids and size + len(row["text"]) > max_chars:
             yield ids, texts
             ids, texts, size = [], [], 0
@@ -157,18 +183,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.08, b
 
     An item counts when the whole of it appears with at most ``max_edits`` edits a character.
     Items are searched in blocks of ``block_chars``, one pass over ``docs`` each, so a task never
-    holds more than one block.  Null and empty texts hold nothing, and items shorter than
-    ten characters are never found.
+    holds more than one block.  Null and empty texts hold nothing, and blank items are never found.  Items too short for an edit must
+    appear as they are.
     """
 
     def searcher(ids: list[int], texts: list[str]):
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            items = Items(ids, texts, max_edits)
+            groups = index_items(ids, texts, max_edits)
             for batch in batches:
                 names, bodies = batch["doc_id"].tolist(), batch["text"].tolist()
                 rows = []
                 for part in slices(bodies, 1_000_000):
-                    rows += [(names[part.start + d], *rest) for d, *rest in items.search(bodies[part])]
+                    found = chain.from_iterable(items.search(bodies[part]) for items in groups)
+                    rows += [(names[part.start + d], *rest) for d, *rest in found]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"])
 
         return search
@@ -178,9 +205,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.08, b
     return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], LEAK)
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.08) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaks = keep(find_leaks(docs, benchmark, max_edits).select("doc_id").distinct(), "leaks")
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.08, min_chars: int = 10) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item of ``min_chars`` or more.
+
+    Shorter items, such as one-word answers, turn up in clean documents by chance.
+    """
+    telling = benchmark.where(F.char_length("text") >= min_chars)
+    leaks = keep(find_leaks(docs, telling, max_edits).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
