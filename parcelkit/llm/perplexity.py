@@ -1,210 +1,251 @@
 """Judge documents by a language model trained on trusted ones.
 
-The model is an interpolated character n-gram model with modified Kneser-Ney smoothing.  Spark
-counts the n-grams of all trusted text.  The counts are cut into shards by the last character of
-the history, and each shard is joined to the documents in a pass of its own, so a task holds one
-shard of bounded size.  A document's perplexity is compared with a quantile of the perplexities
-that held-out trusted documents of its language have.
+The model is an interpolated word bigram model with modified Kneser-Ney smoothing.  Its log
+probability of a text is a sum of weights, one for each word and each pair of neighbours in the
+text: a pair's weight corrects what its two words give on their own.  So scoring is a join of the
+texts' terms with the table of weights.  Both sides are cut into shards by term.  A batch of
+documents asks each shard once for all terms it holds there, so a frequent word costs no more than
+any other, and gets back one partial sum for each of its documents.
+
+A document's perplexity is compared with a quantile of the perplexities that held-out trusted
+documents of its language have.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from math import log
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelkit.llm.codepoints import encode, slices
+from parcelkit.llm.codepoints import encode, mix, prefix_hashes, slices
 from parcelkit.llm.work import keep, read_table
 
-BITS = 7
-SYMBOLS = 1 << BITS
-ORDER = 4
-HISTORY = ORDER - 1
-CHUNK = 1_000_000
+START, END = 1, 2
+QUANTILES = (0.9, 0.95, 0.98, 0.99, 0.995, 0.999)
+CHUNK = 2_000_000
+TERMS = "batch long, shard int, terms binary, docs binary, counts binary, ids array<string>, langs array<string>, sizes array<long>"
+SUMS = "batch long, docs binary, sums binary, ids array<string>, langs array<string>, sizes array<long>"
+SCORED = "doc_id string, lang string, n_scored long, total double"
+
+
+def word_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit key of each lower-cased word, every text between ``START`` and ``END``, and the text of each key."""
+    codes, offsets = encode([t.lower() for t in texts])
+    inside = np.ones(len(codes) + 2, bool)
+    inside[0] = inside[-1] = False
+    inside[1:-1] = (codes != 32) & ((codes < 9) | (codes > 13))
+    edge = np.zeros(len(codes) + 1, bool)
+    edge[offsets] = True
+    first = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
+    last = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+    total, inverse = prefix_hashes(codes)
+    words = mix((total[last] - total[first]) * inverse[first]).view(np.int64)
+    text = np.searchsorted(offsets, first, "right") - 1
+    every = np.arange(len(texts))
+    order = np.argsort(np.concatenate([every * 3, text * 3 + 1, every * 3 + 2]), kind="stable")
+    keys = np.concatenate([np.full(len(texts), START), words, np.full(len(texts), END)])
+    return keys[order], np.concatenate([every, text, every])[order]
+
+
+def pair_key(left, right):
+    """One key for two neighbours; takes arrays or columns."""
+    if isinstance(left, Column):
+        return left.bitwiseXOR(F.shiftleft(right, 1).bitwiseOR(F.shiftrightunsigned(right, 63)))
+    bits = right.view(np.uint64)
+    return left ^ ((bits << np.uint64(1)) | (bits >> np.uint64(63))).view(np.int64)
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``left``, ``right`` and ``n`` for all neighbours in the ``text`` column; texts without words have none."""
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bodies = batch["text"].tolist()
+            for part in slices(bodies, CHUNK):
+                keys, text = word_keys(bodies[part])
+                near = (text[1:] == text[:-1]) & ~((keys[:-1] == START) & (keys[1:] == END))
+                pairs = pd.DataFrame({"left": keys[:-1][near], "right": keys[1:][near]})
+                yield pairs.groupby(["left", "right"], sort=False).size().rename("n").reset_index()
+
+    counted = texts.select("text").where("text is not null").mapInPandas(count, "left long, right long, n long")
+    return counted.groupBy("left", "right").agg(F.sum("n").alias("n"))
 
-def symbols(codes: np.ndarray) -> np.ndarray:
-    """Characters as numbers below 128: printable ASCII as it is, line breaks and controls as one, others in 30 groups."""
-    return np.where(codes < 32, 96, np.where(codes < 127, codes - 31, 97 + codes % 30)).astype(np.int64)
 
+def discounts(counts: DataFrame) -> list[float]:
+    """Modified Kneser-Ney discounts of the ``n`` column for counts of 1, 2 and 3 or more."""
+    seen = {r["n"]: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}
+    n = [seen.get(k, 0) for k in range(1, 5)]
+    y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
+    found = [k - (k + 1) * y * n[k] / n[k - 1] if n[k - 1] else k * 0.5 for k in (1, 2, 3)]
+    return [min(max(d, 0.05), k - 0.05) for k, d in enumerate(found, 1)]
 
-def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each character with the three before it as one number, and the offset of each text.
 
-    Symbol 0 fills the history at the start of a text.
+def fit(texts: DataFrame) -> tuple[DataFrame, float] | None:
+    """The model of ``texts``: a table of ``term`` and ``weight``, and the log probability of an unknown word.
+
+    The log probability of a text is the sum of the weights of its words and neighbours, plus the
+    unknown word's for every word and for the end.  None if there are no words to learn from.
     """
-    codes, offsets = encode(texts)
-    current = symbols(codes)
-    place = np.arange(len(codes)) - np.repeat(offsets[:-1], np.diff(offsets))
-    key = current.copy()
-    for back in range(1, ORDER):
-        before = np.zeros_like(current)
-        before[back:] = current[:-back] if back < len(current) else current[:0]
-        key |= np.where(place >= back, before, 0) << (BITS * back)
-    return key, offsets
+    pairs = keep(count_pairs(texts), "word-pairs")
+    words = keep(pairs.groupBy("right").agg(F.count("*").alias("n")), "words-after")  # different words before each
+    size, total = words.agg(F.count("*"), F.sum("n")).first()
+    if not size:
+        return None
+
+    def taken(d: list[float]) -> Column:
+        return F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
+
+    by_word, by_pair = taken(discounts(words)), taken(discounts(pairs))
+    unknown = words.agg(F.sum(by_word)).first()[0] / total / (size + 1)
+    alone = words.select("right", ((F.col("n") - by_word) / total + unknown).alias("alone"))
+    after = pairs.groupBy("left").agg(F.sum("n").alias("total"), (F.sum(by_pair) / F.sum("n")).alias("left_over"))
+    # A frequent word has many different neighbours; adaptive execution splits its part of these joins.
+    known = pairs.join(after, "left").join(alone, "right")
+    lower = F.col("left_over") * F.col("alone")
+    correction = F.log(((F.col("n") - by_pair) / F.col("total") + lower) / lower)
+    single = alone.join(after, alone["right"] == after["left"], "full").select(
+        F.coalesce("right", "left").alias("term"),
+        (F.coalesce(F.log("alone") - log(unknown), F.lit(0.0)) + F.coalesce(F.log("left_over"), F.lit(0.0))).alias("weight"),
+    )
+    weights = known.select(pair_key(F.col("left"), F.col("right")).alias("term"), correction.alias("weight")).unionAll(single)
+    return weights.withColumn("weight", F.col("weight").cast("float")), log(unknown)
 
 
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``ngram`` and ``n`` over all rows of ``texts``."""
+def _ask(shards: int):
+    """Each batch of documents as one row for each shard: its terms there, and which documents hold them how often."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = TaskContext.get().partitionId() << 32  # the same again when a lost task is repeated
         for batch in batches:
             bodies = batch["text"].tolist()
             for part in slices(bodies, CHUNK):
-                found, n = np.unique(ngrams(bodies[part])[0], return_counts=True)
-                keys, at = np.unique(np.concatenate([total[0], found]), return_inverse=True)
-                total = keys, np.bincount(at, np.concatenate([total[1], n]), len(keys)).astype(np.int64)
-        yield pd.DataFrame({"ngram": total[0], "n": total[1]})
-
-    return texts.select("text").where("text != ''").mapInPandas(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-
-
-def continuation_counts(counts: DataFrame) -> DataFrame:
-    """All orders in one table: ``size``, ``ngram``, ``n``.
-
-    The longest n-grams keep their frequency.  A shorter one counts the different characters
-    that come before it.
+                keys, text = word_keys(bodies[part])
+                near = text[1:] == text[:-1]
+                terms = np.concatenate([keys, pair_key(keys[:-1], keys[1:])[near]])
+                held = pd.DataFrame({"term": terms, "doc": np.concatenate([text, text[1:][near]]).astype(np.int32)})
+                held = held.groupby(["term", "doc"], sort=True).size().rename("n").reset_index()
+                shard = (held["term"] % shards).to_numpy()
+                order = np.argsort(shard, kind="stable")
+                term, doc, n, shard = *(held[c].to_numpy()[order] for c in ("term", "doc", "n")), shard[order]
+                head, home = batch.iloc[part], number % shards  # one of the shards also takes what describes the batch
+                about = head["doc_id"].tolist(), head["lang"].tolist(), (np.bincount(text, minlength=len(head)) - 2).tolist()
+                rows = []
+                asked = np.union1d(shard, home)
+                for s, low, high in zip(asked, np.searchsorted(shard, asked), np.searchsorted(shard, asked, "right"), strict=True):
+                    own, repeats = np.unique(term[low:high], return_counts=True)
+                    held_by = np.stack([doc[low:high], n[low:high]]).astype(np.int32)
+                    extra = about if s == home else (None, None, None)
+                    rows.append((number, s, own.tobytes(), held_by.tobytes(), repeats.astype(np.int32).tobytes(), *extra))
+                yield pd.DataFrame(rows, columns=[c.split()[0] for c in TERMS.split(", ")])
+                number += 1
+
+    return ask
+
+
+def _answer(asked: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+    """Partial sums of the documents in each row of one shard."""
+    weights = weights.sort_values("term")
+    known, value = np.append(weights["term"].to_numpy(), 0), np.append(weights["weight"].to_numpy(), 0)
+    docs, sums = [], []
+    for terms, held, repeats in zip(asked["terms"], asked["docs"], asked["counts"], strict=True):
+        term = np.frombuffer(terms, np.int64)
+        at = np.searchsorted(known[:-1], term)
+        weight = np.where(known[at] == term, value[at], 0)
+        doc, n = np.frombuffer(held, np.int32).reshape(2, -1)
+        total = np.bincount(doc, np.repeat(weight, np.frombuffer(repeats, np.int32)) * n)
+        docs.append(np.flatnonzero(total).astype(np.int32).tobytes())
+        sums.append(total[total != 0].astype(np.float32).tobytes())
+    return asked[["batch", "ids", "langs", "sizes"]].assign(docs=docs, sums=sums)
+
+
+def _add_up(sums: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of a batch."""
+    about = sums[sums["ids"].notna()].iloc[0]
+    total = np.zeros(len(about["ids"]))
+    for docs, part in zip(sums["docs"], sums["sums"], strict=True):
+        total[np.frombuffer(docs, np.int32)] += np.frombuffer(part, np.float32)
+    return pd.DataFrame({"doc_id": list(about["ids"]), "lang": list(about["langs"]), "n_scored": list(about["sizes"]), "total": total})
+
+
+def score_documents(docs: DataFrame, weights: DataFrame, unknown: float, shard_size: int = 1_000_000) -> DataFrame:
+    """``doc_id``, ``lang``, ``n_scored`` words and ``perplexity`` a word for each row; null for a text without words.
+
+    A shard holds about ``shard_size`` weights and the terms of 20 characters of text for each of them.
     """
-    level = counts.select(F.lit(ORDER).alias("size"), "ngram", "n")
-    levels = [level]
-    for size in range(ORDER - 1, 0, -1):
-        shorter = F.col("ngram").bitwiseAND(F.lit((1 << (BITS * size)) - 1))
-        level = level.groupBy(shorter.alias("ngram")).agg(F.count("*").alias("n")).select(F.lit(size).alias("size"), "ngram", "n")
-        levels.append(level)
-    return reduce(DataFrame.unionAll, levels)
-
-
-def discounts(counts: DataFrame) -> dict[int, np.ndarray]:
-    """Modified Kneser-Ney discounts of each order for counts of 0, 1, 2 and 3 or more."""
-    rows = counts.where("n <= 4").groupBy("size", "n").count().collect()
-    seen = {(r["size"], r["n"]): r["count"] for r in rows}
-    out = {}
-    for size in range(1, ORDER + 1):
-        n = [seen.get((size, k), 0) for k in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.5
-        d = [k - (k + 1) * y * n[k] / n[k - 1] if n[k - 1] else k * 0.5 for k in (1, 2, 3)]
-        out[size] = np.array([0, *[min(max(x, 0.05), k - 0.05) for k, x in enumerate(d, 1)]])
-    return out
-
-
-class Shard:
-    """Log probabilities of every next symbol after the histories that end in some symbols."""
-
-    def __init__(self, counts: pd.DataFrame, ends: np.ndarray, discount: dict[int, np.ndarray]):
-        self.ends = np.zeros(SYMBOLS, bool)
-        self.ends[ends] = True
-        lower = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
-        lower_row = np.zeros(1, np.int64)  # row of each history one symbol shorter
-        for size in range(1, ORDER + 1):
-            own = counts[counts["size"] == size]
-            key, n = own["ngram"].to_numpy(), own["n"].to_numpy()
-            history, at = np.unique(key >> BITS, return_inverse=True)
-            count = np.zeros((len(history), SYMBOLS), np.float32)
-            count[at, key & (SYMBOLS - 1)] = n
-            taken = discount[size].astype(np.float32)[np.minimum(count, 3).astype(np.int8)]
-            shorter = lower_row[history & ((1 << (BITS * max(0, size - 2))) - 1)]
-            total = np.maximum(count.sum(axis=1, keepdims=True), 1)
-            chance = (count - taken + taken.sum(axis=1, keepdims=True) * lower[shorter]) / total
-            row = lower_row[np.arange(1 << (BITS * (size - 1))) & ((1 << (BITS * max(0, size - 2))) - 1)]
-            lower, lower_row = self._stack(lower, row, chance, history)
-        self.row, self.log = lower_row.astype(np.int32), np.log(lower).astype(np.float32)
-
-    @staticmethod
-    def _stack(lower, row, chance, history):
-        """Rows of longer histories after those of shorter ones; an unseen history keeps the shorter one's row."""
-        row = row.copy()
-        row[history] = len(lower) + np.arange(len(history))
-        return np.concatenate([lower, chance]), row
-
-    def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Sum of log probabilities and number of characters of each text within this shard."""
-        key, offsets = ngrams(texts)
-        history = key >> BITS
-        own = self.ends[history & (SYMBOLS - 1)]
-        value = np.where(own, self.log[self.row[history], key & (SYMBOLS - 1)], 0)
-        sums = np.concatenate([[0], np.cumsum(value, dtype=np.float64)])
-        sizes = np.concatenate([[0], np.cumsum(own)])
-        return sums[offsets[1:]] - sums[offsets[:-1]], sizes[offsets[1:]] - sizes[offsets[:-1]]
-
-
-def shards(counts: DataFrame, max_histories: int) -> Iterator[Shard]:
-    """The model in parts of about ``max_histories`` histories, one at a time."""
-    discount = discounts(counts)
-    end = F.when(F.col("size") > 1, F.shiftright("ngram", BITS).bitwiseAND(F.lit(SYMBOLS - 1))).otherwise(-1)
-    placed = counts.withColumn("end", end)
-    history = F.shiftright("ngram", BITS)
-    sizes = placed.where(F.col("size") == ORDER).groupBy("end").agg(F.countDistinct(history).alias("n")).collect()
-    room, groups = 0, []
-    for r in sorted(sizes, key=lambda r: r["end"]):
-        if not groups or room + r["n"] > max_histories:
-            groups.append([])
-            room = 0
-        groups[-1].append(r["end"])
-        room += r["n"]
-    unseen = sorted(set(range(SYMBOLS)) - {r["end"] for r in sizes})
-    for i, group in enumerate(groups):
-        part = placed.where(F.col("end").isin([-1, *group])).select("size", "ngram", "n").toPandas()
-        yield Shard(part, np.array(group + unseen * (i == 0)), discount)
-
-
-def score_documents(docs: DataFrame, counts: DataFrame, max_histories: int = 50_000) -> DataFrame:
-    """``doc_id``, ``n_scored`` characters and ``perplexity`` a character; null for a null or empty text."""
-
-    def scorer(shard):
-        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                bodies = batch["text"].tolist()
-                for part in slices(bodies, CHUNK):
-                    total, n = shard.value.score(bodies[part])
-                    yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part], "total": total, "n": n})
-
-        return score
-
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    context = docs.sparkSession.sparkContext
-    parts = [rows.mapInPandas(scorer(context.broadcast(s)), "doc_id long, total double, n long") for s in shards(counts, max_histories)]
-    if not parts:
-        return docs.select("doc_id", F.lit(0).cast("long").alias("n_scored"), F.lit(None).cast("double").alias("perplexity"))
-    summed = reduce(DataFrame.unionAll, parts).groupBy("doc_id").agg(F.sum("total").alias("total"), F.sum("n").alias("n_scored"))
-    return summed.select("doc_id", "n_scored", F.when(F.col("n_scored") > 0, F.exp(-F.col("total") / F.col("n_scored"))).alias("perplexity"))
+    weights = keep(weights, "word-weights")
+    chars = docs.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    shards = 1 + max(weights.count(), chars // 20) // shard_size
+    # Keys travel as text, because pandas would round long ones beside a null.
+    rows = docs.select(F.col("doc_id").cast("string"), F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    asked = rows.mapInPandas(_ask(shards), TERMS)
+    sharded = weights.withColumn("shard", F.pmod("term", F.lit(shards)).cast("int"))
+    sums = asked.groupBy("shard").cogroup(sharded.groupBy("shard")).applyInPandas(_answer, SUMS)
+    scored = sums.groupBy("batch").applyInPandas(_add_up, SCORED)
+    steps = F.col("n_scored") + 1  # the end of the text is predicted too
+    perplexity = F.when(F.col("n_scored") > 0, F.exp(-F.col("total") / steps - unknown))
+    return scored.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), "lang", "n_scored", perplexity.alias("perplexity"))
 
 
 def held_out(key: Column) -> Column:
-    """A fixed fifth of the trusted documents sets thresholds instead of training the model."""
+    """A fixed fifth of the labelled documents sets thresholds instead of training the model."""
     return F.pmod(F.xxhash64(key), F.lit(5)) == 0
 
 
-def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, max_histories: int = 50_000) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_scored``, ``perplexity``, ``threshold`` and ``kept`` for each document.
+def thresholds(judged: DataFrame, quantiles: Sequence[float] = QUANTILES) -> DataFrame:
+    """``lang`` and ``threshold`` from rows with ``lang``, ``perplexity`` and ``good``.
+
+    The threshold is the quantile of the good documents' perplexities that tells good from poor
+    best: the share of good documents kept less the share of poor ones kept is largest, and of equal
+    ones the highest counts.
+    """
+    good, poor = F.col("good"), ~F.col("good")
+    limits = judged.where(good).groupBy("lang").agg(
+        F.percentile_approx("perplexity", F.array(*map(F.lit, quantiles)), F.lit(10_000)).alias("limits")
+    )
+    kept = [F.col("perplexity") <= F.col("limits")[i] for i in range(len(quantiles))]
+    share = lambda who, k: F.coalesce(F.avg(F.when(who, k.cast("int"))), F.lit(0.0))
+    gains = judged.join(limits, "lang").groupBy("lang").agg(
+        F.first("limits").alias("limits"), F.array(*[share(good, k) - share(poor, k) for k in kept]).alias("gains")
+    )
+    choices = F.arrays_zip("gains", "limits")
+    return gains.select("lang", F.array_max(choices)["limits"].alias("threshold"))
+
+
+def classify(docs: DataFrame, trusted: DataFrame, poor: DataFrame | None = None) -> DataFrame:
+    """``doc_id``, ``lang``, ``n_scored``, ``perplexity``, ``threshold`` and ``kept`` for each row of ``docs``.
 
-    ``trusted`` lists the ``doc_id`` of documents to learn from.  A document is kept when its
-    perplexity is at most the ``quantile`` of the held-out trusted documents in its language, or in
-    all languages where its own has none.  Documents without text are not kept.  Without trusted
-    text there is no model: perplexities are null and nothing is kept.
+    ``trusted`` and ``poor`` list the ``doc_id`` of documents known as good and bad.  Four fifths of the
+    trusted ones train the model; the others and the poor ones set the threshold of their language,
+    or that of all languages where theirs has no trusted ones.  Documents without words are not kept.
+    Without trusted text there is no model: perplexities are null and nothing is kept.  Rows that share
+    a ``doc_id``, or have none, are scored one by one.
     """
-    trusted = keep(trusted.select("doc_id").distinct(), "trusted")
+    labels = trusted.select("doc_id", F.lit(True).alias("good"))
+    if poor is not None:
+        labels = labels.unionAll(poor.select("doc_id", F.lit(False).alias("good")))
+    labels = keep(labels.groupBy("doc_id").agg(F.min("good").alias("good")), "labels")
     # The list grows with the corpus, so it is shuffled at every size instead of sent to each task.
-    teachers = trusted.where(~held_out(F.col("doc_id"))).hint("merge")
-    lessons = docs.select("doc_id", "text").join(teachers, "doc_id", "left_semi")
-    counts = keep(continuation_counts(keep(count_ngrams(lessons), "ngrams")), "ngram-levels")
-    languages = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"))
-    scored = keep(score_documents(docs, counts, max_histories).join(languages, "doc_id"), "perplexity")
-    known = scored.join(trusted.where(held_out(F.col("doc_id"))), "doc_id", "left_semi").where("perplexity is not null")
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    own, common = known.groupBy("lang").agg(limit.alias("own")), known.agg(limit).first()[0]
-    out = scored.join(own, "lang", "left").withColumn("threshold", F.coalesce("own", F.lit(common).cast("double")))
-    return out.select(
-        "doc_id", "lang", "n_scored", "perplexity", "threshold",
-        F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)).alias("kept"),
+    teachers = labels.where(F.col("good") & ~held_out(F.col("doc_id"))).select("doc_id").hint("merge")
+    model = fit(docs.select("doc_id", "text").join(teachers, "doc_id", "left_semi"))
+    if model is None:
+        model = docs.sparkSession.createDataFrame([], "term long, weight float"), 0.0
+    scored = keep(score_documents(docs, *model), "perplexity")
+    judged = scored.join(labels.where(~F.col("good") | held_out(F.col("doc_id"))), "doc_id").where("perplexity is not null")
+    own = thresholds(judged)
+    common = thresholds(judged.withColumn("lang", F.lit(""))).first()
+    threshold = F.coalesce("threshold", F.lit(common and common["threshold"]).cast("double"))
+    return scored.join(own, "lang", "left").select(
+        "doc_id", "lang", "n_scored", "perplexity", threshold.alias("threshold"),
+        F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept"),
     )
 
 
 def document_perplexity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Perplexity and verdict of every document, learnt from those labelled as good."""
-    good = read_table(spark, source_dir, "labels").where("quality = 1")
-    return classify(read_table(spark, source_dir, "documents"), good)
+    """Perplexity and verdict of every document, learnt from those labelled as good or bad."""
+    labels = read_table(spark, source_dir, "labels")
+    return classify(read_table(spark, source_dir, "documents"), labels.where("quality = 1"), labels.where("quality = 0"))

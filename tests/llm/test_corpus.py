@@ -10,6 +10,8 @@ import os
 import random
 import re
 import time
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -163,12 +165,41 @@ def test_leaks_survive_edits(spark):
     item = words(40, 9)
     edited = item[:50] + "Z" + item[51:120] + item[122:]
     texts = [*ODD, f"{words(50, 2)} {item.upper()} x", f"é\n{edited}", words(300, 3), item[: len(item) // 2]]
-    bench = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "")], "item_id long, text string")
+    bench = spark.createDataFrame([(1, item), (1, item), (2, None), (3, ""), (4, " \n")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.edits for r in decontaminate.find_leaks(docs(spark, texts), bench).collect()}
     assert got == {(7, 1): 0, (8, 1): 3}
     assert decontaminate.find_leaks(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def fewest_edits(item: str, text: str) -> int:
+    """Edits between ``item`` and the part of ``text`` most like it, cell by cell."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        last, row[0] = row[0], i
+        for j, d in enumerate(text, 1):
+            last, row[j] = row[j], min(last + (c != d), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_leaks_of_every_length_match_brute_force(spark):
+    rng = random.Random(6)
+    items = [(n, words(n, n).replace(" ", "")[:n]) for n in range(1, 61)]
+    texts = []
+    for n, item in items:
+        for edits in range(4):
+            copy = list(item)
+            for at in sorted(rng.sample(range(n), min(edits, n)), reverse=True):
+                copy[at : at + 1] = rng.choice(["", "z", copy[at] + "z"])
+            texts.append(f"{words(3, 100 + n)} {''.join(copy)} {words(3, 200 + n)}")
+    found = decontaminate.find_leaks(docs(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = {(d, n): fewest_edits(item, t) for d, t in enumerate(texts) for n, item in items if abs(d // 4 + 1 - n) < 2 or n < 6}
+    got = {(r.doc_id, r.item_id): r.edits for r in found}
+    assert {k: v for k, v in got.items() if k in want} == {k: v for k, v in want.items() if v <= int(0.08 * k[1])}
+    for r in found:
+        part = texts[r.doc_id][r.start : r.end]
+        assert r.edits or part == items[r.item_id - 1][1]
+
+
 def test_tokens_decode_to_the_text_and_repeat(spark):
     texts = [*ODD, "a  b ▁ c\n\n😀 ß\x00", words(500, 4)]
     run = lambda seed: {r.doc_id: r for r in subwords.encode_documents(docs(spark, texts), subwords.default_model(), seed=seed).collect()}
@@ -201,10 +232,62 @@ def test_perplexity_prefers_trusted_language(spark):
     assert perplexity.classify(docs(spark, texts), trusted.limit(0)).where("kept").count() == 0
 
 
-def test_model_probabilities_sum_to_one(spark):
-    counts = perplexity.continuation_counts(perplexity.count_ngrams(docs(spark, [words(200, 1)])))
-    for shard in perplexity.shards(counts, 20):
-        assert np.exp(shard.log.astype(float)).sum(axis=1) == pytest.approx(1, abs=1e-3)
+def plain_words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+
+
+def kneser_ney(texts):
+    """Log probability of a text by the textbook recursion, with plain dictionaries."""
+    pairs = Counter(p for t in texts if plain_words(t) for p in pairwise(["<s>", *plain_words(t), "</s>"]))
+    before = Counter(right for _, right in pairs)
+
+    def discount(counts):
+        n = [sum(c == k for c in counts.values()) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        d = [k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3)]
+        return lambda c: [0, *(min(max(x, 0.05), k - 0.05) for k, x in enumerate(d, 1))][min(c, 3)]
+
+    of_word, of_pair = discount(before), discount(pairs)
+    total = sum(before.values())
+    rest = sum(map(of_word, before.values())) / total / (len(before) + 1)
+    follow = {}
+    for (left, right), n in pairs.items():
+        follow.setdefault(left, {})[right] = n
+
+    def chance(left, right):
+        alone = max(before[right] - of_word(before[right]), 0) / total + rest
+        if left not in follow:
+            return alone
+        seen = follow[left]
+        n, size = seen.get(right, 0), sum(seen.values())
+        return (n - of_pair(n)) / size + sum(map(of_pair, seen.values())) / size * alone
+
+    for left in [*follow, "never seen"]:
+        assert sum(chance(left, w) for w in [*before, "never seen"]) == pytest.approx(1)
+    return lambda t: [np.log(chance(*p)) for p in pairwise(["<s>", *plain_words(t), "</s>"])]
+
+
+def test_perplexity_matches_the_textbook_model(spark):
+    rng = random.Random(5)
+    vocabulary = ["The", "the", "été", *(a + b for a in "abcdefghijklmnop" for b in "aeiouxyz")]
+    prose = [" ".join(rng.choices(vocabulary, [1 / k for k in range(1, 132)], k=40)) for _ in range(40)]
+    texts = [*ODD, *prose, "unknown words only", "a\u00a0b\x0bc"]
+    table = docs(spark, texts).unionAll(docs(spark, texts[:8]).withColumn("doc_id", F.lit(None).cast("long")))
+    model = perplexity.fit(docs(spark, prose[:30]))
+    got = perplexity.score_documents(table, *model, shard_size=40).collect()
+    score = kneser_ney(prose[:30])
+    want = {i: np.exp(-np.mean(score(t))) if plain_words(t) else None for i, t in enumerate(texts)}
+    assert len(got) == len(texts) + 8
+    found = {r.doc_id: r.perplexity for r in got if r.doc_id is not None}
+    assert found.keys() == want.keys()
+    assert all(found[i] == (want[i] and pytest.approx(want[i], rel=1e-4)) for i in want)
+    assert all(r.n_scored == len(plain_words(texts[r.doc_id])) for r in got if r.doc_id is not None)
+
+
+def test_threshold_separates_good_from_poor(spark):
+    rows = [("en", float(i), True) for i in range(100)] + [("en", 96.5, False)] * 9 + [("de", 5.0, True)]
+    got = perplexity.thresholds(spark.createDataFrame(rows, "lang string, perplexity double, good boolean"), (0.5, 0.95, 0.99))
+    assert {r.lang: r.threshold for r in got.collect()} == {"en": 94.0, "de": 5.0}
 
 
 PAGE = (
