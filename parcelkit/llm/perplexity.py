@@ -28,7 +28,7 @@ from parcelkit.llm.work import keep, read_table
 START, END = 1, 2
 QUANTILES = (0.9, 0.95, 0.98, 0.99, 0.995, 0.999)
 CHUNK = 2_000_000
-TERMS = "batch long, shard int, terms binary, docs binary, counts binary, ids array<string>, langs array<string>, sizes array<long>"
+TERMS = "batch long, shard int, terms binary, repeats binary, docs binary, counts binary, ids array<string>, langs array<string>, sizes array<long>"
 SUMS = "batch long, docs binary, sums binary, ids array<string>, langs array<string>, sizes array<long>"
 SCORED = "doc_id string, lang string, n_scored long, total double"
 
@@ -116,6 +116,15 @@ def fit(texts: DataFrame) -> tuple[DataFrame, float] | None:
     return weights.withColumn("weight", F.col("weight").cast("float")), log(unknown)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers from 0 up, each in as few bytes as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def unpack(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{max(1, len(data) // max(1, size))}").astype(np.int64)
+
+
 def _ask(shards: int):
     """Each batch of documents as one row for each shard: its terms there, and which documents hold them how often."""
 
@@ -138,9 +147,9 @@ def _ask(shards: int):
                 asked = np.union1d(shard, home)
                 for s, low, high in zip(asked, np.searchsorted(shard, asked), np.searchsorted(shard, asked, "right"), strict=True):
                     own, repeats = np.unique(term[low:high], return_counts=True)
-                    held_by = np.stack([doc[low:high], n[low:high]]).astype(np.int32)
+                    packed = pack(repeats), pack(doc[low:high]), pack(n[low:high])
                     extra = about if s == home else (None, None, None)
-                    rows.append((number, s, own.tobytes(), held_by.tobytes(), repeats.astype(np.int32).tobytes(), *extra))
+                    rows.append((number, s, own.tobytes(), *packed, *extra))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in TERMS.split(", ")])
                 number += 1
 
@@ -152,12 +161,13 @@ def _answer(asked: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
     weights = weights.sort_values("term")
     known, value = np.append(weights["term"].to_numpy(), 0), np.append(weights["weight"].to_numpy(), 0)
     docs, sums = [], []
-    for terms, held, repeats in zip(asked["terms"], asked["docs"], asked["counts"], strict=True):
+    for terms, repeats, held, counts in zip(*(asked[c] for c in ("terms", "repeats", "docs", "counts")), strict=True):
         term = np.frombuffer(terms, np.int64)
+        repeats = unpack(repeats, len(term))
+        doc, n = unpack(held, repeats.sum()), unpack(counts, repeats.sum())
         at = np.searchsorted(known[:-1], term)
         weight = np.where(known[at] == term, value[at], 0)
-        doc, n = np.frombuffer(held, np.int32).reshape(2, -1)
-        total = np.bincount(doc, np.repeat(weight, np.frombuffer(repeats, np.int32)) * n)
+        total = np.bincount(doc, np.repeat(weight, repeats) * n)
         docs.append(np.flatnonzero(total).astype(np.int32).tobytes())
         sums.append(total[total != 0].astype(np.float32).tobytes())
     return asked[["batch", "ids", "langs", "sizes"]].assign(docs=docs, sums=sums)
