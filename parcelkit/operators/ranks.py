@@ -135,24 +135,23 @@ def quantiles_from_ranks(ranks: DataFrame, probs: Sequence[float], group: Sequen
     """Exact interpolated quantiles ``(group..., p, value)`` from a rank table.
 
     For sorted values ``x_0 <= ... <= x_(n-1)`` and ``h = p (n - 1)`` the result
-    is ``x_floor(h) + (h - floor(h)) (x_ceil(h) - x_floor(h))``.  The targets,
-    groups x probabilities rows, are broadcast where the groups are columns, whose
-    number the schema bounds; each rank row is probed only against the targets
-    of its own group.
+    is ``x_floor(h) + (h - floor(h)) (x_ceil(h) - x_floor(h))``.  A first aggregate
+    shows in which bucket of its group each wanted position lies, at most two for each.
+    Ranks are then joined on group and bucket, so the values of a hot group don't meet
+    in one task.  Where the groups are columns, whose number the schema bounds, the
+    wanted positions are broadcast.
     """
     g = list(group)
-    spark = ranks.sparkSession
-    p_df = spark.createDataFrame([(float(p),) for p in probs], "p double")
-    sizes = ranks.groupBy(*g).agg(F.max("n").alias("n"))
-    targets = sizes.crossJoin(p_df).select(
-        *g,
-        "p",
-        (F.col("p") * (F.col("n") - 1)).alias("h"),
+    ranks = ranks.withColumn("_bucket", value_bucket(F.col("value")))
+    buckets = ranks.groupBy(*g, "_bucket").agg(
+        F.min("cum_lt").alias("_first"), F.max(F.col("cum_lt") + F.col("cnt")).alias("_end"), F.max("n").alias("n")
     )
-    targets = targets.withColumns({"r_lo": F.floor("h"), "r_hi": F.ceil("h")})
+    every_p = F.explode(F.array(*[F.lit(float(p)) for p in probs]))
+    targets = buckets.withColumn("p", every_p).withColumn("h", F.col("p") * (F.col("n") - 1))
+    targets = targets.withColumns({"r_lo": F.floor("h"), "r_hi": F.ceil("h")}).where("r_hi >= _first and r_lo < _end")
     t = (F.broadcast(targets) if g == ["column"] else targets).alias("t")
     r = ranks.alias("r")
-    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in g]
+    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in [*g, "_bucket"]]
     last = F.col("r.cum_lt") + F.col("r.cnt") - 1
     hit_lo = (F.col("t.r_lo") >= F.col("r.cum_lt")) & (F.col("t.r_lo") <= last)
     hit_hi = (F.col("t.r_hi") >= F.col("r.cum_lt")) & (F.col("t.r_hi") <= last)
