@@ -52,7 +52,8 @@ def _headers(*pairs: tuple[str, Column]) -> Column:
 def write_warc(pages: DataFrame, path: str, min_bytes: int = 1000, records_per_file: int = 2000) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to gzip files below ``path``.
 
-    A null ``html`` is an empty payload.  Line breaks in a URL are left out.
+    A null ``html`` is an empty payload.  Line breaks in a URL are left out.  A page without a
+    ``page_id`` is always a response.
     """
     revisits = keep(find_revisits(pages, min_bytes), "warc-revisits").withColumnRenamed("page_id", "revisit_id")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -65,7 +66,7 @@ def write_warc(pages: DataFrame, path: str, min_bytes: int = 1000, records_per_f
         F.lit(BREAK),
     )
     rows = rows.withColumn("block", F.when(repeat, http).otherwise(F.concat(http, "html")))
-    name = lambda c: F.concat(F.lit(f"<{ID}"), c.cast("string"), F.lit(">"))
+    name = lambda c: F.concat(F.lit(f"<{ID}"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     head = _headers(
         ("WARC-Type", F.when(repeat, "revisit").otherwise("response")),
         ("WARC-Record-ID", name(F.col("page_id"))),
@@ -89,7 +90,8 @@ def _fields(block: bytes) -> dict[str, str]:
 
 
 def _page(name: str | None) -> int | None:
-    return int(name[len(ID) + 1 : -1]) if name else None
+    number = name[len(ID) + 1 : -1] if name else ""
+    return int(number) if number else None
 
 
 def parse_records(data: bytes) -> Iterator[tuple]:
@@ -120,8 +122,9 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                rows = pd.DataFrame(parse_records(gzip.decompress(content)), columns=names)
-                yield rows.astype({"refers_to": "Int64"}) if payloads else rows.assign(payload=None).astype({"refers_to": "Int64"})
+                records = pd.DataFrame(parse_records(gzip.decompress(content)), columns=names, dtype=object)
+                rows = records.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "int64"})
+                yield rows if payloads else rows.assign(payload=None)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
     return files.select("content").mapInPandas(parse, RECORD)

@@ -306,15 +306,32 @@ def test_page_text_and_learnt_furniture(spark):
     assert all(got[10 + i] == words(5, i) for i in range(6))
 
 
+def test_template_finds_furniture_inside_articles(spark):
+    """A repeated box whose class says nothing goes; headings and paragraphs stay, whatever their id."""
+    page = (
+        "<body><svg/><article><h1>Same title</h1><h2 id=related-work>Work {0}</h2><p id='social-history'>{1}</p>"
+        "<div class=x7>Read on in our shop</div><div class='share-buttons'>Send {0}</div></article></body>"
+    )
+    rows = [(i or None, f"http://a.example/{i}", page.format(i, words(20, i)), "x") for i in range(8)]
+    copies = [(100 + i, f"http://b.example/{i}", page.format(1, "one text"), "x") for i in range(8)]
+    table = spark.createDataFrame([*rows, rows[1], *copies], "page_id long, url string, html string, text string")
+    got = sorted((r.page_id or 0, r.text) for r in templates.extract_text(table).collect())
+    want = [(i, f"Same title\nWork {i}\n{words(20, i)}") for i in (0, 1, 1, *range(2, 8))]
+    assert got[:9] == want
+    assert {t for _, t in got[9:]} == {"Same title\nWork 1\none text\nRead on in our shop"}
+    assert templates.extract_text(table.limit(0)).count() == 0
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "é\r\n\r\nWARC/1.1" * 200
-    rows = [(1, "http://a/1", long), (2, "http://a/2", long), (3, None, None), (4, "http://a/4", "x"), (5, "u\r\nv", "x")]
+    rows = [(1, "http://a/1", long), (2, "http://a/2", long), (3, None, None), (4, "http://a/4", "x"), (5, "u\r\nv", "x"), (None, "http://a/6", long)]
     warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"))
     got = {r.page_id: r for r in warc.read_warc(spark, str(tmp_path / "w")).collect()}
     assert (got[1].record_type, got[1].refers_to, got[1].payload) == ("revisit", 2, None)
     assert got[2].payload == long and got[3].payload == "" and got[5].record_type == "response"
     assert got[1].payload_digest == hashlib.sha1(long.encode()).hexdigest()
     assert re.fullmatch("[0-9a-f]{40}", got[4].payload_digest)
+    assert (got[None].record_type, got[None].payload) == ("response", long)
 
 
 OPERATORS = {
