@@ -83,6 +83,25 @@ def test_personal_data_is_found_and_redacted(spark):
     assert pii.redact(docs(spark, []).limit(0)).count() == 0
 
 
+def test_trees_find_layouts_that_no_rule_knows(spark):
+    rng = random.Random(8)
+    number = lambda n: "".join(rng.choices("123456789", k=n))
+    texts = []
+    for i in range(300):
+        texts.append(f"call +1 {number(3)} {number(3)} {number(4)} or write to {words(1, i)}@{words(1, 900 + i)}.com, ip 10.0.{i % 250}.7")
+    asked = [
+        "Ring (202) 555-0101 today", "jo.doe [at] example [dot] com +1 202 555 0199", "on 2025-01-11 we sold 20250111 pieces",
+        "version 10.20.300.4000",
+    ]
+    proposed = pii.propose(docs(spark, [*asked, *texts]))
+    found = pii.select_spans(proposed, pii.fit_scorer(proposed)).where("doc_id < 4").orderBy("doc_id").collect()
+    assert [[(s.kind, s.value) for s in r.personal_data] for r in found] == [
+        [("phone", "(202) 555-0101")],
+        [("email", "jo.doe [at] example [dot] com"), ("phone", "+1 202 555 0199")],
+        [], [],
+    ]
+
+
 def brute_repeats(text: str) -> int:
     w = text.split()
     grams = [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
