@@ -36,15 +36,12 @@ SENTENCES = {
     "following disclaimer in the documentation and/or other materials provided with the distribution": "bsd-binary",
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission": "bsd-endorse",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v": "mpl2",
+    "Distributed under the Boost Software License, Version 1.0": "boost",
+    "This is free and unencumbered software released into the public domain": "unlicense",
     "This work is licensed under the GNU General Public License, version 3": "gpl3",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-    "option) any later version": "gpl3-later",
-    "You should have received a copy of the GNU General Public License along with this program": "gpl-copy",
-    "Licensed under CC BY-NC 4.0": "cc-by-nc4",
-    "Licensed under CC BY 4.0": "cc-by4",
-    "Licensed under CC BY-SA 4.0": "cc-by-sa4",
-    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by4",
     "All rights reserved": "reserved",
 }
 
@@ -57,17 +54,57 @@ RULES = [
     ("MIT", ["mit"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("GPL-3.0-or-later", ["gpl3-later", "gpl-copy"]),
-    ("GPL-3.0-or-later", ["gpl3-later"]),
+    ("ISC", ["isc"]),
+    ("MPL-2.0", ["mpl2"]),
+    ("BSL-1.0", ["boost"]),
+    ("Unlicense", ["unlicense"]),
     ("GPL-3.0-only", ["gpl3"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc4"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa4"]),
-    ("CC-BY-4.0", ["cc-by4"]),
-    ("all-rights-reserved", ["reserved"]),
 ]
 
+# The notices of these families differ only in the licence's name and version.
+GNU = {"General": ("gpl", ["2", "3"]), "Lesser General": ("lgpl", ["2.1", "3"]), "Affero General": ("agpl", ["3"])}
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _add_families() -> None:
+    """Add the sentences and rules of the GNU and Creative Commons families."""
+    for words, (name, versions) in GNU.items():
+        terms = (
+            f"you can redistribute it and/or modify it under the terms of the GNU {words} Public License as published "
+            "by the Free Software Foundation"
+        )
+        SENTENCES[terms] = name
+        for version in versions:
+            this, later = f"version {version} of the License", "or (at your option) any later version"
+            number = version.replace(".", "")
+            SENTENCES.update({
+                f"either {this}, {later}": f"later{number}", this: f"only{number}",
+                f"{terms}, either {this}, {later}": f"{name}{number}-later", f"{terms}, {this}": f"{name}{number}-only",
+            })
+            full = f"{name.upper()}-{version if '.' in version else version + '.0'}"
+            for ending, separate in (("or-later", "later"), ("only", "only")):
+                RULES.append((f"{full}-{ending}", [name, f"{separate}{number}"]))
+                RULES.append((f"{full}-{ending}", [f"{name}{number}-{separate}"]))
+    for code, words in CREATIVE_COMMONS.items():
+        for version, region in (("3.0", "Unported"), ("4.0", "International")):
+            known = f"cc-{code.lower()}{version[0]}"
+            SENTENCES[f"Licensed under CC {code} {version}"] = known
+            SENTENCES[f"This work is licensed under a Creative Commons {words} {version} {region} License"] = known
+            RULES.append((f"CC-{code}-{version}", [known]))
+
+
+_add_families()
+RULES.append(("all-rights-reserved", ["reserved"]))
+
 # Sentences with one of these words are about terms of use, known or not.
-TERMS = r"(?i)licen[cs]e|copyright|rights reserved|redistribut|permission is|permission notice|free software"
+TERMS = r"(?i)licen[cs]e|copyright|rights reserved|redistribut|permission is|permission notice|free software|unencumbered"
 UNKNOWN = "unknown"
 
 
@@ -77,12 +114,15 @@ def normalise(sentence: Column) -> Column:
 
 
 def sentences(text: Column) -> Column:
-    """Sentences of a text; a wrapped line goes on if the next one starts in lower case.
+    """Sentences of a text.
 
-    Comment marks at the start of lines, as in source files, are left out.
+    A wrapped line goes on if the next one starts in lower case, with a bracket or in the middle of
+    a licence's name.  An address belongs to the text before it, even after a blank line.  Comment marks at the start of lines, as in source files, are left out.
     """
-    bare = F.regexp_replace(text, r"(?m)^[ \t]*+(?:[*#;]++|//+|--++)[ \t]*+", "")
-    return F.split(bare, r"(?<=[.!?:;])\s+|\n\s*\n|\n(?=\s*[^\s\p{Ll}])")
+    bare = F.regexp_replace(text, r"(?m)^[ \t]*+(?:/?[*#;]++|//+|--++)[ \t]*+", "")
+    bare = F.regexp_replace(bare, r"(?<=[^\s.!?])\s++(?=https?://)", " ")
+    name_goes_on = r"(?!\s*(?:Public )?License(?:,| as| along| for))"
+    return F.split(bare, rf"(?<=[.!?:;])\s+|\n\s*\n|\n{name_goes_on}(?=\s*[^\s\p{{Ll}}(])")
 
 
 def sentence_ids(text: Column, known: dict[str, str] = SENTENCES) -> Column:

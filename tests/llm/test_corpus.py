@@ -145,6 +145,38 @@ def test_licenses_follow_ordered_rules(spark):
     assert got[9] == ([], ["unknown"])
 
 
+NOTICES = {
+    "Apache-2.0": """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.""",
+    "AGPL-3.0-or-later": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU Affero General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.""",
+    "LGPL-2.1-only": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; version 2.1 of the License.""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+    "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+}
+
+
+def test_standard_notices_are_recognised(spark):
+    rows = licenses.find_licenses(docs(spark, [f"Some words\n\n{t}\n" for t in NOTICES.values()])).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == [[name] for name in NOTICES]
+    assert rows[0].license_sentences[:3] == ["apache2-header", "apache2-use", "apache2-copy"]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = words(80, 1)
     near = [" ".join(w if k != 7 * i else "changed" for k, w in enumerate(base.split())) for i in range(1, 9)]
