@@ -174,21 +174,19 @@ class Scorer:
     weights: tuple[float, ...]
     thresholds: dict[str, float]
 
-    def probability(self, m: Column) -> Column:
-        def margin(x: Column) -> Column:
-            total = F.lit(0.0)
-            for tree, weight in zip(self.trees, self.weights, strict=True):
-                lines = iter([line.strip() for line in tree.splitlines()[1:] if line.strip()])
-                total = total + weight * _tree_column(lines, x)
-            return total
-
-        return let(F.array(*features(m)), lambda x: 1 / (1 + F.exp(-2 * margin(x))))
+    def probability(self, x: Column) -> Column:
+        """The chance that a mention is personal data, from the array of its features."""
+        total = F.lit(0.0)
+        for tree, weight in zip(self.trees, self.weights, strict=True):
+            lines = iter([line.strip() for line in tree.splitlines()[1:] if line.strip()])
+            total = total + weight * _tree_column(lines, x)
+        return 1 / (1 + F.exp(-2 * total))
 
     def accepts(self, m: Column) -> Column:
         limit = F.lit(2.0)
         for name, threshold in self.thresholds.items():
             limit = F.when(shape(m) == name, threshold).otherwise(limit)
-        return self.probability(m) >= limit
+        return let(F.array(*features(m)), self.probability) >= limit
 
 
 def _tree_column(lines: Iterator[str], x: Column) -> Column:
@@ -212,38 +210,39 @@ def propose(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def fit_scorer(
-    proposed: DataFrame, max_examples: int = 4000, precision: float = 0.99, trees: int = 8, depth: int = 3
-) -> Scorer | None:
-    """Trees fitted on at most ``max_examples`` rule matches, their rewritten and their damaged copies.
+def fit_scorer(proposed: DataFrame, precision: float = 0.99, trees: int = 8, depth: int = 3) -> Scorer | None:
+    """Trees fitted on all rule matches, their rewritten and their damaged copies.
 
-    The matches are those whose hash is smallest, so the same corpus gives the same trees.  A
-    quarter of them is held out: the threshold of a shape is the lowest score from which the
-    held-out examples reach ``precision``.  None without any rule match.
+    Examples with the same features count as one row with a weight, so the table that the trees
+    learn from grows with the number of layouts and not with the corpus.  A quarter of the values
+    is held out: the threshold of a shape is the lowest score from which the held-out examples
+    reach ``precision``.  None without any rule match.
     """
     found = proposed.select(F.explode("rule_mentions").alias("m"))
-    order = F.xxhash64("m.value", "m.before", "m.after")
-    good = found.orderBy(order, "m.value").limit(max_examples)
-    good = good.select(F.struct("m.kind", "m.value", "m.before", "m.after").alias("m"))
-    group = F.xxhash64("m.value").alias("group")
-    rows = good.select(group, F.lit(1.0).alias("label"), "m")
-    for label, copies in ((1.0, _rewritten), (0.0, _damaged)):
-        rows = rows.unionAll(good.select(group, F.lit(label), F.explode(copies(F.col("m")))))
+    held_out = F.pmod(F.xxhash64("m.value"), F.lit(4)) == 0
+    itself = F.array(F.struct("m.kind", "m.value", "m.before", "m.after"))
+    labelled = F.array(*[
+        F.struct(F.lit(label).alias("label"), copies.alias("examples"))
+        for label, copies in ((1.0, F.concat(itself, _rewritten(F.col("m")))), (0.0, _damaged(F.col("m"))))
+    ])
+    rows = found.select(held_out.alias("held"), F.explode(labelled).alias("made"))
+    rows = rows.select("held", "made.label", F.explode("made.examples").alias("m"))
     names = [f"x{i}" for i in range(len(features(F.col("m"))))]
-    rows = rows.select("label", "group", "m", *[f.alias(n) for n, f in zip(names, features(F.col("m")), strict=True)])
-    rows = keep(rows, "pii-examples")
+    rows = rows.select("held", "label", shape(F.col("m")).alias("shape"), *[f.alias(n) for n, f in zip(names, features(F.col("m")), strict=True)])
+    rows = keep(rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("n")), "pii-examples")
     if rows.isEmpty():
         return None
-    held = F.pmod("group", F.lit(4)) == 0
-    train = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where(~held))
+    train = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where("not held"))
     if train.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(train.select("label", "features"))
+    # Spark looks for limits between values in all rows up to the square of maxBins.
+    learner = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=1024, seed=1, weightCol="n")
+    model = learner.fit(train.select("label", "features", "n"))
     raw = Scorer(tuple(t.toDebugString for t in model.trees), tuple(map(float, model.treeWeights)), {})
-    score = F.floor(raw.probability(F.col("m")) * 100) / 100
+    score = F.floor(raw.probability(F.array(*names)) * 100) / 100
     counts = (
-        rows.where(held).groupBy(shape(F.col("m")).alias("shape"), score.alias("score"))
-        .agg(F.sum("label").alias("good"), F.count("*").alias("n")).collect()
+        rows.where("held").groupBy("shape", score.alias("score"))
+        .agg(F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n")).collect()
     )
     thresholds = {}
     for name in SHAPES:
@@ -272,14 +271,14 @@ def select_spans(proposed: DataFrame, scorer: Scorer | None) -> DataFrame:
     return proposed.withColumn("personal_data", F.sort_array(F.concat(rules, added)))
 
 
-def redact(docs: DataFrame, max_examples: int = 4000) -> DataFrame:
+def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each piece of personal data in ``text`` replaced by its kind, such as ``<EMAIL>``.
 
     ``n_chars`` follows the new text where the table has it.  Null and empty texts stay as they are.
     """
     names = docs.columns
     bare = docs.select(F.struct("*").alias("doc"), F.col("text"))
-    scorer = fit_scorer(keep(propose(docs.select("text")).select("rule_mentions"), "pii"), max_examples)
+    scorer = fit_scorer(keep(propose(docs.select("text")).select("rule_mentions"), "pii"))
     spans = select_spans(propose(bare), scorer)
     clean = replace_spans(F.col("text"), F.col("personal_data"), lambda k: F.concat(F.lit("<"), F.upper(k), F.lit(">")))
     out = spans.select("doc", clean.alias("text"))

@@ -102,6 +102,14 @@ def test_trees_find_layouts_that_no_rule_knows(spark):
     ]
 
 
+def test_trees_learn_from_every_match(spark):
+    """A few addresses of machines teach the trees their layout, however many mail addresses there are beside them."""
+    mails = [" ".join(f"u{i}.{k}@mail.example.com" for k in range(1000)) for i in range(60)]
+    rare = [f"from 10.20.{i}.7 to here" for i in range(8)]
+    scorer = pii.fit_scorer(pii.propose(docs(spark, [*mails, *rare])))
+    assert {"email", "ip"} <= scorer.thresholds.keys()
+
+
 def brute_repeats(text: str) -> int:
     w = text.split()
     grams = [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
