@@ -12,7 +12,10 @@ from parcelkit.sources.keyed import KeyedLog
 from parcelkit.sources.snapshot import publish_table, read_published
 from parcelkit.sources.tables import PROPERTY_SCHEMA, read_properties, read_sales
 
-HISTORY_SCHEMA = T.StructType(PROPERTY_SCHEMA.fields + [
+MERGE = T.StructField("merge", T.LongType())
+ASSESSMENT = ["id", "parcelid", "assessmentyear"]
+SPAN_SCHEMA = T.StructType([
+    *[PROPERTY_SCHEMA[c] for c in ASSESSMENT],
     T.StructField("valid_from", T.DateType()),
     T.StructField("valid_to", T.DateType()),
     T.StructField("is_current", T.BooleanType()),
@@ -33,9 +36,17 @@ def first_day(year: Column) -> Column:
 
 
 def history_log(spark: SparkSession, root: str) -> KeyedLog:
-    """The stored history: for each assessment the row of the last merge that changed it."""
-    schema = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("merge", T.LongType())])
-    return KeyedLog(spark, f"{root}/history", schema, ["id"], [F.col("merge").desc()])
+    """When each assessment was valid, as of the last merge that changed it.
+
+    A new assessment changes the time of others, so these rows are kept apart from the many columns of
+    an assessment, which never change.
+    """
+    return KeyedLog(spark, f"{root}/history", T.StructType([*SPAN_SCHEMA.fields, MERGE]), ["id"], [F.col("merge").desc()])
+
+
+def assessment_log(spark: SparkSession, root: str) -> KeyedLog:
+    """The assessments in the history, each written when it first arrives."""
+    return KeyedLog(spark, f"{root}/assessments", T.StructType([*PROPERTY_SCHEMA.fields, MERGE]), ["id"], [F.col("merge").desc()])
 
 
 def quarantine_log(spark: SparkSession, root: str) -> KeyedLog:
@@ -45,25 +56,28 @@ def quarantine_log(spark: SparkSession, root: str) -> KeyedLog:
 
 def parcel_history(spark: SparkSession, root: str) -> DataFrame:
     """Every assessment with the days on which it was valid: from ``valid_from`` until before ``valid_to``."""
-    return history_log(spark, root).current().drop("merge")
+    spans = history_log(spark, root).current().select("id", "valid_from", "valid_to", "is_current")
+    return assessment_log(spark, root).current().drop("merge").join(spans, "id")
 
 
 def merge_assessments(spark: SparkSession, root: str, batch: DataFrame) -> None:
     """Merge a batch of assessments, late ones included, into the history kept at ``root``.
 
     A new assessment ends the one before it, and a late one splits the time of the assessment that it
-    falls into.  The stored rows of the parcels in the batch are read, and only rows that are new or
-    whose time has changed are written.  Batches can come in any order and more than once.
+    falls into.  New assessments are written once.  Then the stored times of their parcels are read, and
+    only those that are new or have changed are written.  Batches can come in any order and more than once.
     """
     quarantine_log(spark, root).append(batch.where(~usable_year()))
-    fresh = batch.where(usable_year()).dropDuplicates(["id"])
-    history = history_log(spark, root)
+    history, assessments = history_log(spark, root), assessment_log(spark, root)
+    typed = batch.select(*[F.col(f.name).cast(f.dataType) for f in PROPERTY_SCHEMA])
+    unknown = typed.where(usable_year()).join(history.current().select("id"), "id", "left_anti").dropDuplicates(["id"])
+    seq = assessments.next_seq()
+    fresh = assessments.append(unknown.withColumn("merge", F.lit(seq).cast("long")), seq).select(*ASSESSMENT)
     # Written once, as the steps below read it several times.
     publish_table(history.current().join(fresh.select("parcelid").distinct(), "parcelid", "left_semi"), f"{root}/touched")
     stored = read_published(spark, f"{root}/touched", history.schema)
-    rows = stored.select(*PROPERTY_SCHEMA.names).unionByName(fresh.join(stored, "id", "left_anti").select(*PROPERTY_SCHEMA.names))
-    dated = with_validity(rows, "parcelid", "assessmentyear", "id").select(
-        *PROPERTY_SCHEMA.names, first_day(F.col("assessmentyear")).alias("valid_from"),
+    dated = with_validity(stored.select(*ASSESSMENT).unionByName(fresh), "parcelid", "assessmentyear", "id").select(
+        *ASSESSMENT, first_day(F.col("assessmentyear")).alias("valid_from"),
         first_day(F.col("next_time")).alias("valid_to"), F.col("is_last").alias("is_current"),
     )
     before = stored.select("id", F.struct("valid_to", "is_current").alias("_before"))

@@ -77,13 +77,14 @@ class KeyedLog:
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         return latest_per_key(rows, self.keys, self.order)
 
-    def append(self, batch: DataFrame, seq: int | None = None) -> None:
-        """Merge ``batch`` (columns of the schema) under sequence number ``seq`` (default: the next one)."""
+    def append(self, batch: DataFrame, seq: int | None = None) -> DataFrame:
+        """Merge ``batch`` (columns of the schema) under sequence number ``seq`` (default: the next one); the rows as written."""
         seq = self.next_seq() if seq is None else seq
         path = f"{self.root}/delta/s{seq:0{_WIDTH}d}-{uuid.uuid4().hex[:8]}"
         batch.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
         if len(self._live_deltas()) >= self.compact_every:
             self.compact()
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def compact(self) -> None:
         """Write the current rows as a new base covering every complete delta so far."""

@@ -63,6 +63,8 @@ def test_a_repeated_merge_writes_nothing(spark):
     }
     log = history.history_log(spark, root)
     assert [spark.read.parquet(path).count() for _, path in log._live_deltas()] == [2, 2, 0]
+    kept = history.assessment_log(spark, root)
+    assert [spark.read.parquet(path).count() for _, path in kept._live_deltas()] == [2, 1, 0]  # each assessment once
 
 
 def test_sales_get_the_assessment_of_their_day(spark, odd_dir):
