@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelkit.operators.relational import likely_in
 from parcelkit.plans import recipe
 from parcelkit.session import source_tag, work_dir
 from parcelkit.sources.keyed import KeyedLog
@@ -114,12 +115,13 @@ def merge_sale_batch(spark: SparkSession, source_dir: str, root: str, batch: Dat
     then larger sale id).
 
     The batch is written first.  Its size is then known, and a small one is
-    sent to the parcels instead of shuffling them.
+    sent to the parcels instead of shuffling them.  For a large one, parcels
+    that it can't hold are left out before the shuffle.
     """
     arrived = f"{root.rstrip('/')}/arrived"
     publish_table(batch.select(*SALE_SCHEMA.fieldNames()), arrived)
     batch = read_published(spark, arrived, SALE_SCHEMA)
-    fresh = recipe.acquire(read_properties(spark, source_dir), batch, read_lookups(spark, source_dir))
+    fresh = recipe.acquire(likely_in(read_properties(spark, source_dir), batch, "parcelid"), batch, read_lookups(spark, source_dir))
     table = acquired_table(spark, root)
     table.append(fresh)
     return table.current()

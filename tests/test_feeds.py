@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from parcelkit.operators.relational import likely_in
 from parcelkit.plans import feeds, recipe
 from parcelkit.session import work_dir
 from parcelkit.sources.snapshot import latest_version
@@ -65,6 +66,15 @@ def test_incremental_acquire_equals_full_acquire(spark, odd_dir):
     assert_frames_match(out.toPandas(), recipe.acquire_properties(spark, odd_dir).toPandas())
 
 
+def test_parcels_are_thinned_out_before_a_join(spark):
+    parcels = spark.range(100_000).withColumn("parcelid", F.col("id") * 7)
+    keys = parcels.where("id % 50 = 0").select("parcelid").unionAll(spark.createDataFrame([(None,)], "parcelid long"))
+    for slots, most in ((1 << 26, 2100), (1 << 6, 100_000)):
+        kept = likely_in(parcels, keys, "parcelid", slots)
+        assert kept.columns == parcels.columns
+        assert kept.where("id % 50 = 0").count() == 2000 and kept.count() == kept.distinct().count() <= most
+
+
 def test_csv_round_trip_and_strict_types(spark, small_dir):
     clean = recipe.prepare_properties(spark, small_dir)
     back = feeds.clean_to_csv(clean, fresh(spark, "csv"))
