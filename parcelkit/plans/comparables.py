@@ -3,6 +3,9 @@
 The search runs over distinct places, so a tower with thousands of parcels is searched once.
 A place looks at the grid cells around it.  When its neighbours lie within one cell's width, no
 nearer one can be further out and the place is settled; the others go on with cells four times as wide.
+
+The first look is made for all places, so there each home goes to the nine cells that see it, and a
+place finds all of them in its own.  Later looks are made for few places, so these go to the homes.
 """
 
 from __future__ import annotations
@@ -18,9 +21,12 @@ from parcelkit.sources.snapshot import new_version
 NORTH, EAST = 0.111, 0.092
 
 
-def first_of_each(df: DataFrame, n: int, order: list[str]) -> DataFrame:
+PLACE = ["latitude", "longitude"]
+
+
+def first_of_each(df: DataFrame, n: int, order: list[str], keys: list[str] = PLACE) -> DataFrame:
     """The first ``n`` rows of each place."""
-    rank = F.row_number().over(Window.partitionBy("latitude", "longitude").orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
 
@@ -45,31 +51,34 @@ def nearest_homes(homes: DataFrame, n: int, root: str) -> DataFrame:
         F.count("*").alias("n"), (F.max(north) - F.min(north)).alias("h"), (F.max(east) - F.min(east)).alias("w"),
         F.greatest(*[m[1] - m[0] for m in middle]).alias("middle"),
     ).first()
-    places = known.select("latitude", "longitude").distinct()
+    places = known.select(*PLACE).distinct()
     if not box["n"]:
         return places.withColumn("near", F.array().cast("array<struct<metres:double,parcelid:bigint,price:double>>"))
     extent = max(box["h"], box["w"], 1.0)
     # Where the middle half of the homes lies tells how dense they are; a few far-off ones don't count.
-    width = 2 * max(box["middle"], 1.0) / max(1.0, box["n"] ** 0.5) / 4
+    width = 3 * max(box["middle"], 1.0) / max(1.0, box["n"] ** 0.5)
 
     def cell(metres: Column) -> Column:
         return F.floor(metres / width)
 
+    def in_cell(df: DataFrame) -> DataFrame:
+        return df.withColumns({"row": cell(north), "column": cell(east)})
+
+    def in_cells_around(df: DataFrame) -> DataFrame:
+        rows, columns = (F.explode(F.sequence(cell(metres) - 1, cell(metres) + 1)) for metres in (north, east))
+        return df.withColumn("row", rows).withColumn("column", columns)
+
     settled = []
     while True:
-        rows, columns = (F.explode(F.sequence(cell(metres) - 1, cell(metres) + 1)) for metres in (north, east))
-        asked = places.withColumn("row", rows).withColumn("column", columns)
-        homes_in = known.select(
-            cell(north).alias("row"), cell(east).alias("column"),
-            F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "parcelid", "price",
-        )
+        asked, homes_in = (in_cells_around(places), in_cell(known)) if settled else (in_cell(places), in_cells_around(known))
+        # A place that stays in its own cell meets all its candidates there, so they are not shuffled again.
+        keys = PLACE if settled else ["row", "column", *PLACE]
+        homes_in = homes_in.withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"})
         up, across = (F.col("latitude") - F.col("_lat")) * NORTH, (F.col("longitude") - F.col("_lon")) * EAST
-        pairs = asked.join(homes_in, ["row", "column"]).select(
-            "latitude", "longitude", F.sqrt(up * up + across * across).alias("metres"), "parcelid", "price"
-        )
-        found = first_of_each(pairs, n, ["metres", "parcelid"]).groupBy("latitude", "longitude").agg(
+        pairs = asked.join(homes_in, ["row", "column"]).select(*keys, F.sqrt(up * up + across * across).alias("metres"), "parcelid", "price")
+        found = first_of_each(pairs, n, ["metres", "parcelid"], keys).groupBy(*keys).agg(
             F.sort_array(F.collect_list(F.struct("metres", "parcelid", "price"))).alias("near")
-        )
+        ).select(*PLACE, "near")
         found = written(found, "found")
         if width > extent:
             settled.append(found)
@@ -77,7 +86,7 @@ def nearest_homes(homes: DataFrame, n: int, root: str) -> DataFrame:
         # A little less than the width, as cell borders are rounded.
         done = (F.size("near") == n) & (F.element_at("near", -1)["metres"] < 0.999 * width)
         settled.append(found.where(done))
-        places = found.where(~done).select("latitude", "longitude")
+        places = found.where(~done).select(*PLACE)
         if places.isEmpty():
             break
         width *= 4
@@ -90,7 +99,7 @@ def nearest_homes(homes: DataFrame, n: int, root: str) -> DataFrame:
 def with_others(homes: DataFrame, n: int, root: str) -> DataFrame:
     """``homes`` with ``others``: the ``n`` homes nearest to each, as in :func:`nearest_homes`."""
     others = F.slice(F.filter("near", lambda x: x["parcelid"] != F.col("parcelid")), 1, n)
-    return homes.join(nearest_homes(homes, n + 1, root), ["latitude", "longitude"]).withColumn("others", others).drop("near")
+    return homes.join(nearest_homes(homes, n + 1, root), PLACE).withColumn("others", others).drop("near")
 
 
 def comparable_homes(clean: DataFrame, root: str, n: int = 5) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from parcelkit.plans import clusters, comparables, modelling, recipe, scoring, selection
 from parcelkit.sources.tables import table_path
@@ -96,6 +97,14 @@ def check_comparables(got, want):
         assert r.estimate == (estimate if estimate is None else pytest.approx(estimate))
 
 
+def test_most_homes_find_their_neighbours_at_the_first_look(spark, tmp_path):
+    spread = lambda seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)).cast("double")
+    homes = spark.range(2000).select(F.col("id").alias("parcelid"), spread(1).alias("latitude"), spread(2).alias("longitude"), F.lit(1.0).alias("price"))
+    assert comparables.nearest_homes(homes, 6, str(tmp_path)).count() == 2000
+    looks = [spark.read.parquet(str(p)) for p in sorted(tmp_path.glob("*-found"))]
+    assert len(looks) <= 3 and looks[1].count() < 1000
+
+
 def test_comparables_are_the_nearest_homes(spark, small_dir):
     want = brute_comparables(recipe.clean_parcels(spark, small_dir).toPandas(), 5)
     check_comparables(comparables.comparable_sales(spark, small_dir).collect(), want)
