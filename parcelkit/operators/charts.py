@@ -25,22 +25,22 @@ def equal_width_bin(x: Column, a: Column, b: Column, bins: int) -> Column:
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
     """``(column, bin, lo, hi, count)`` for equal-width bins over each column's range; empty bins included."""
-    cols = list(columns)
-    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols]))
-    long_df = df.select(stacked.alias("_v")).select("_v.*").where(F.col("x").isNotNull())
-    ranges = long_df.groupBy("column").agg(F.min("x").alias("_lo"), F.max("x").alias("_hi"))
-    a, b = _bounds(F.col("_lo"), F.col("_hi"))
-    ranges = ranges.select("column", a.alias("a"), b.alias("b"))
+    values = {c: F.col(c).cast("double") for c in columns}
+    ends = df.agg(*[f(x) for x in values.values() for f in (F.min, F.max)]).first()
+    ranges = [
+        (i, c, *((lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)))
+        for i, (c, lo, hi) in enumerate(zip(values, ends[::2], ends[1::2], strict=True)) if lo is not None
+    ]
     # One row per column and bin: columns x bins rows, sized by the schema.
-    grid = ranges.select("column", "a", "b", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    counts = (
-        long_df.join(F.broadcast(ranges), "column")
-        .select("column", equal_width_bin(F.col("x"), F.col("a"), F.col("b"), bins).alias("bin"))
-        .groupBy("column", "bin")
-        .agg(F.count("*").alias("count"))
-    )
+    grid = df.sparkSession.createDataFrame(ranges, "i int, column string, a double, b double")
+    grid = grid.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    # One number stands for the column and the bin of a value.
+    code = lambda i, bin: (i * F.lit(bins + 1) + bin).cast("int")
+    codes = [code(i, equal_width_bin(values[c], F.lit(a), F.lit(b), bins)) for i, c, a, b in ranges]
+    codes = df.select(F.explode(F.array(*codes).cast("array<int>")).alias("code"))
+    counts = codes.where("code is not null").groupBy("code").agg(F.count("*").alias("count"))
     width = (F.col("b") - F.col("a")) / bins
-    return grid.join(counts, ["column", "bin"], "left").select(
+    return grid.withColumn("code", code(F.col("i"), F.col("bin"))).join(counts, "code", "left").select(
         "column",
         F.col("bin").cast("int").alias("bin"),
         (F.col("a") + (F.col("bin") - 1) * width).alias("lo"),
