@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelkit.functions.census import padded_code
+from parcelkit.functions.census import code_tract, padded_code, tract_of
 from parcelkit.operators.features import split_data, split_sizes
 from parcelkit.operators.outliers import TrimRule, quantile_trim
 from parcelkit.operators.ranks import approx_quantiles, exact_quantiles, midrank_columns
@@ -217,3 +217,9 @@ def test_approx_iqr_filter_bounds(spark, mid_dir):
     assert set(ids[surely_kept]) <= got
     assert not (set(ids[surely_dropped]) & got)
     spark.catalog.clearCache()
+
+
+def test_tracts_read_off_the_number_equal_those_of_the_padded_code(spark):
+    codes = [None, 0.0, 0.5, 0.00009999999999999999, 1.0, 60371011.101001, 60590524.22202, 61110009.032018, 1e7, 123456789012.5, 9e18, 1e19, 3e25, -60371011.101001]
+    rows = spark.createDataFrame([(c,) for c in codes], "x double")
+    assert [r[0] for r in rows.select(tract_of(F.col("x"))).collect()] == [r[0] for r in rows.select(code_tract(padded_code(F.col("x")))).collect()]
