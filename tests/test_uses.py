@@ -105,6 +105,24 @@ def test_most_homes_find_their_neighbours_at_the_first_look(spark, tmp_path):
     assert len(looks) <= 3 and looks[1].count() < 1000
 
 
+def test_first_look_finds_neighbours_without_sorting_pairs(spark):
+    # Made-up homes in several tiles.
+    spread = lambda seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)).cast("double")
+    homes = spark.range(2000).select(
+        F.col("id").alias("parcelid"), spread(3).alias("latitude"), spread(4).alias("longitude"), F.lit(1.0).alias("price"), F.lit(1).alias("rank")
+    )
+    look = comparables.first_look(homes, 6, 3400.0, 3390.0, 3)
+    plan = look._jdf.queryExecution().toString()
+    assert "Join" not in plan and "Window" not in plan
+    got = {(r.latitude, r.longitude): [h.parcelid for h in r.near] for r in look.collect()}
+    table = homes.orderBy("parcelid").toPandas()
+    place = table[["latitude", "longitude"]].to_numpy() * [0.111, 0.092]
+    assert len(got) == len(table)
+    for i, home in table.iterrows():
+        metres = np.hypot(*(place - place[i]).T)
+        assert got[home.latitude, home.longitude] == [j for j in np.argsort(metres, kind="stable")[:6] if metres[j] < 3390]
+
+
 def test_comparables_are_the_nearest_homes(spark, small_dir):
     want = brute_comparables(recipe.clean_parcels(spark, small_dir).toPandas(), 5)
     check_comparables(comparables.comparable_sales(spark, small_dir).collect(), want)
