@@ -161,3 +161,23 @@ def test_clusters_are_tight_and_fitted_on_train(spark, small_dir):
             own = np.array([x[near == c].mean(axis=0) if (near == c).any() else own[c] for c in range(5)])
         lowest = min(lowest, distances(x, own).min(axis=1).sum())
     assert cost <= 1.1 * lowest
+
+
+def test_all_starts_share_each_pass(spark):
+    # Made-up points without clear clusters, so that the starts take long and not equally long.
+    points = np.random.default_rng(8).normal(size=(3000, 2))
+    blocks = clusters.packed(spark.createDataFrame(pd.DataFrame(points, columns=["a", "b"])), ["a", "b"]).persist()
+    starts, sc = [points[i : i + 4] for i in (0, 10, 20)], spark.sparkContext
+
+    def fit(some, name):
+        sc.setJobGroup(name, name)
+        centres = clusters.fit_centres(blocks, some)
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        cost = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()
+        return len(sc.statusTracker().getJobIdsForGroup(name)), cost
+
+    single = [fit([start], f"start-{i}") for i, start in enumerate(starts)]
+    passes, cost = fit(starts, "all-starts")
+    blocks.unpersist()
+    assert passes == max(n for n, _ in single) and passes > 3
+    assert cost == pytest.approx(min(c for _, c in single))
