@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,33 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder in the shared folder that is removed at the end of the block."""
+    made = fresh_dir(spark, name)
+    try:
+        yield made
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def write_portions(portions: Iterable[DataFrame], path: str) -> DataFrame:
+    """Write the ``portions`` of one table to ``path``, one after the other, and return the table as read back.
+
+    Spark removes the shuffle files of each before the next begins, so the disk holds those of one portion only.
+    """
+    for rows in portions:
+        spark, clean = rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        before = spark.conf.get(clean, "false")
+        spark.conf.set(clean, "true")
+        try:
+            rows.write.mode("append").parquet(path)
+        finally:
+            spark.conf.set(clean, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def salted_join(rows: DataFrame, few: DataFrame, key: str, spread: str, parts: int = 32) -> DataFrame:
     """Inner join on ``key`` in which the ``rows`` of one key go to up to ``parts`` tasks, by a hash of ``spread``.
 

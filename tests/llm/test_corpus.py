@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from parcelkit.llm import decontaminate, licenses, neardup, perplexity, pii, quality, secrets, subwords, templates, warc
+from parcelkit.llm import decontaminate, licenses, neardup, perplexity, pii, quality, secrets, subwords, templates, warc, work
 
 DOCS = "doc_id long, text string, lang string, source string, spans string"
 CARD = "4111 1111 1111 1111"
@@ -343,6 +343,34 @@ def test_perplexity_matches_the_textbook_model(spark):
     assert all(r.n_scored == len(plain_words(texts[r.doc_id])) for r in got if r.doc_id is not None)
 
 
+def test_portions_leave_no_shuffle_files(spark, tmp_path):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {f.getName() for f in (files.apply(i) for i in range(files.size())) if f.getName().startswith("shuffle_")}
+
+    def portions():
+        for k in range(3):
+            until = time.time() + 20
+            while shuffled() - before and time.time() < until:
+                time.sleep(0.1)
+            left.append(shuffled() - before)
+            yield spark.range(1000).groupBy((F.col("id") % 7 + 7 * k).alias("key")).count()
+
+    before, left = shuffled(), []
+    table = work.write_portions(portions(), str(tmp_path / "table"))
+    assert left == [set()] * 3
+    assert sorted(r.key for r in table.collect()) == list(range(21))
+
+
+def test_packed_terms_take_less_room_than_plain_ones():
+    terms = np.unique(np.random.default_rng(1).integers(0, 1 << 64, 50_000, np.uint64))
+    packed = perplexity.pack_terms(terms)
+    assert len(packed) < 6.8 * len(terms) and (perplexity.unpack_terms(packed, len(terms)) == terms).all()
+    assert perplexity.unpack_terms(perplexity.pack_terms(terms[:0]), 0).size == 0
+
+
 def test_threshold_separates_good_from_poor(spark):
     rows = [("en", float(i), True) for i in range(100)] + [("en", 96.5, False)] * 9 + [("de", 5.0, True)]
     got = perplexity.thresholds(spark.createDataFrame(rows, "lang string, perplexity double, good boolean"), (0.5, 0.95, 0.99))
